@@ -44,6 +44,11 @@ def _let(value: Column, body) -> Column:
     return F.element_at(F.transform(F.array(value), body), 1)
 
 
+def _clean(u: Column) -> Column:
+    """Drop leading control and space characters and every tab or line break, as URL parsing does."""
+    return F.regexp_replace(F.regexp_replace(u, r"^[\x00-\x20]+", ""), r"[\t\r\n]", "")
+
+
 def resolve_url(base: Column | str, ref: Column | str) -> Column:
     """Absolute URL of link ``ref`` found on a page at ``base``."""
 
@@ -99,15 +104,13 @@ def resolve_url(base: Column | str, ref: Column | str) -> Column:
         return p.withField("path", _remove_dots(cleaned))
 
     def assemble(p: Column) -> Column:
-        b, r, path = p["b"], p["r"], p["path"]
+        r, path = p["r"], p["path"]
         path = F.when(path.startswith("/"), path).otherwise(F.concat(F.lit("/"), path))
         prefix = F.concat(p["b_scheme"], F.lit("://"), p["b_netloc"])
         same_scheme = (p["r_scheme"] == "") | (F.lower(p["r_scheme"]) == F.lower(p["b_scheme"]))
         relative_ok = F.lower(p["b_scheme"]).isin(*_RELATIVE_SCHEMES)
         return (
-            F.when(r.isNull(), F.lit(None).cast("string"))
-            .when((r == "") | b.isNull() | (b == ""), F.coalesce(F.nullif(r, F.lit("")), b))
-            .when(~same_scheme | ~relative_ok, r)
+            F.when(~same_scheme | ~relative_ok, r)
             .when(p["r_rest"].startswith("//"), F.concat(p["b_scheme"], F.lit(":"), p["r_rest"]))
             .when(
                 p["r_path"] == "",
@@ -118,6 +121,11 @@ def resolve_url(base: Column | str, ref: Column | str) -> Column:
             .otherwise(F.concat(prefix, path, p["r_query"], p["r_frag"]))
         )
 
-    start = F.struct(_c(base).cast("string").alias("b"), _c(ref).cast("string").alias("r"))
+    start = F.struct(_clean(_c(base).cast("string")).alias("b"), _clean(_c(ref).cast("string")).alias("r"))
     staged = _let(_let(_let(_let(start, split_scheme), split_parts), merge_path), clean_path)
-    return _let(staged, assemble)
+    b0, r0 = _c(base).cast("string"), _c(ref).cast("string")
+    return (
+        F.when(r0.isNull(), F.lit(None).cast("string"))
+        .when((r0 == "") | b0.isNull() | (b0 == ""), F.coalesce(F.nullif(r0, F.lit("")), b0))
+        .otherwise(_let(staged, assemble))
+    )
