@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vitrina.functions.text import area_value, normalize_text, price_value
+from vitrina.functions.text import area_value, collapse_ws, price_value, repair_mojibake
 
 # The card grammar. Groups: 1 'Plano', 2 leading text, 3 units, 4 currency,
 # 5 price, 6 model, 7 area, 8 first floor, 9 last floor, 10 bedrooms,
@@ -50,41 +50,56 @@ CARD_FIELDS = [
 ]
 
 
-def _group(m: Column, i: int) -> Column:
-    return F.nullif(F.regexp_extract(m, CARD_PATTERN, i), F.lit(""))
+# One pass yields every field: the anchored grammar, extended to the end of the
+# text, is replaced by a marker and the numbered groups joined by a delimiter.
+# Neither private-use character can occur inside a captured field.
+_MARK = "\ue001"
+_SEP = "\ue000"
+_CARD_WHOLE = CARD_PATTERN + ".*"
+_FIELD_GROUPS = list(range(3, 12))
+_CARD_REPLACEMENT = _MARK + _SEP.join(f"${i}" for i in _FIELD_GROUPS)
 
 
 def with_card_fields(df: DataFrame, text_col: str, drop_text: bool = False) -> DataFrame:
     """Add the typed card fields, ``raw`` and ``parse_ok`` parsed from ``text_col``.
 
-    The normalised text and the one full match are materialised as their own
-    columns first, so each group is read from the short matched text and the
-    expensive match runs once per block.
+    Staged so each step stays small: the normalised text; then one regular
+    expression pass (skipped when a keyword is missing) that rewrites a
+    matching text into its delimited fields; then the typed values. A text the
+    grammar does not match comes out of the rewrite unchanged.
     """
-    raw = normalize_text(F.col(text_col))
-    staged = df.withColumn("raw", raw).withColumn(
-        "_card_match",
-        F.when(F.col("raw").rlike(CARD_GUARD), F.regexp_extract(F.col("raw"), CARD_PATTERN, 0)).otherwise(F.lit("")),
-    )
-    match = F.col("_card_match")
-    ok = match != F.lit("")
-    piso_min = _group(match, 8).try_cast("bigint")
+    # Normalised text is never null; saying so keeps Spark from inferring a
+    # null filter that would normalise every block a second time.
+    staged = df.withColumn("_card_ws", collapse_ws(F.col(text_col))).withColumn(
+        "raw", F.coalesce(repair_mojibake(F.col("_card_ws")), F.lit(""))
+    ).drop("_card_ws")
+    rewritten = F.when(
+        F.col("raw").rlike(CARD_GUARD), F.regexp_replace("raw", _CARD_WHOLE, _CARD_REPLACEMENT)
+    ).otherwise(F.col("raw"))
+    # Produced by a one-row generator: a later filter on parse_ok then stays
+    # above it instead of being pushed down and running the pattern twice.
+    staged = staged.select("*", F.explode(F.array(rewritten)).alias("_card_res"))
+    ok = F.col("_card_res") != F.col("raw")
+    fields = F.split(F.substring("_card_res", 2, 1 << 30), _SEP, -1)
+    staged = staged.withColumn("_card_ok", ok).withColumn("_card_f", F.when(ok, fields))
+    g = {i: F.nullif(F.col("_card_f")[k], F.lit("")) for k, i in enumerate(_FIELD_GROUPS)}
+    ok = F.col("_card_ok")
+    null_long = F.lit(None).cast("bigint")
 
     def pick(parsed: Column, rejected: Column) -> Column:
         return F.when(ok, parsed).otherwise(rejected)
 
-    null_long = F.lit(None).cast("bigint")
     out = staged.select(
         "*",
-        pick(F.coalesce(_group(match, 6), F.lit("")), F.lit("")).alias("modelo"),
-        pick(area_value(_group(match, 7)), area_value(F.col("raw"))).alias("area_m2"),
-        pick(price_value(_group(match, 5)), price_value(F.col("raw"))).alias("precio_desde"),
-        pick(_group(match, 4), F.lit(None).cast("string")).alias("moneda"),
-        pick(_group(match, 3).try_cast("bigint"), null_long).alias("unidades_disponibles"),
-        pick(piso_min, null_long).alias("piso_min"),
-        pick(F.coalesce(_group(match, 9).try_cast("bigint"), piso_min), null_long).alias("piso_max"),
-        pick(_group(match, 10).try_cast("bigint"), null_long).alias("dormitorios"),
-        pick(_group(match, 11).try_cast("bigint"), null_long).alias("banos"),
+        pick(F.coalesce(g[6], F.lit("")), F.lit("")).alias("modelo"),
+        pick(area_value(g[7], normalized=True), area_value("raw", normalized=True)).alias("area_m2"),
+        pick(price_value(g[5], normalized=True), price_value("raw", normalized=True)).alias("precio_desde"),
+        pick(g[4], F.lit(None).cast("string")).alias("moneda"),
+        pick(g[3].try_cast("bigint"), null_long).alias("unidades_disponibles"),
+        pick(g[8].try_cast("bigint"), null_long).alias("piso_min"),
+        pick(F.coalesce(g[9], g[8]).try_cast("bigint"), null_long).alias("piso_max"),
+        pick(g[10].try_cast("bigint"), null_long).alias("dormitorios"),
+        pick(g[11].try_cast("bigint"), null_long).alias("banos"),
         ok.alias("parse_ok"),
-    ).drop("_card_match")
+    ).drop("_card_res", "_card_ok", "_card_f")
     return out.drop(text_col) if drop_text and text_col != "raw" else out

@@ -210,13 +210,15 @@ def with_page_tree(pages: DataFrame, html_col: str = "html", keep_html: bool = F
     empty arrays and an error message. Select only the columns you need before
     calling this: Catalyst cannot prune through the Python step.
     """
+    from vitrina.operators.common import spread
+
     keep = [f.name for f in pages.schema.fields if keep_html or f.name != html_col]
     out_schema = T.StructType([pages.schema[name] for name in keep] + TREE_FIELDS)
 
     def run(batches):
         return _tree_batches(batches, html_col, keep)
 
-    return pages.mapInArrow(run, out_schema)
+    return spread(pages).mapInArrow(run, out_schema)
 
 
 # The parser travels with the task by value, so Python workers need nothing

@@ -48,9 +48,12 @@ def normalize_text(c: Column | str) -> Column:
     return repair_mojibake(collapse_ws(c))
 
 
-def price_value(c: Column | str) -> Column:
-    """Money text to a number: first digit run with dots and commas, separators dropped."""
-    s = normalize_text(c)
+def price_value(c: Column | str, normalized: bool = False) -> Column:
+    """Money text to a number: first digit run with dots and commas, separators dropped.
+
+    The text is normalised first unless ``normalized`` says it already is.
+    """
+    s = _col(c) if normalized else normalize_text(c)
     run = F.regexp_extract(s, r"(?U)(\d[\d.,]*)", 1)
     digits = F.regexp_replace(run, "[.,]", "")
     return F.when(_col(c).isNull(), F.lit(None).cast("double")).otherwise(
@@ -58,12 +61,13 @@ def price_value(c: Column | str) -> Column:
     )
 
 
-def area_value(c: Column | str) -> Column:
+def area_value(c: Column | str, normalized: bool = False) -> Column:
     """Measure text to a number: first number with at most one separator.
 
-    A lone comma is a decimal point; otherwise commas are dropped.
+    A lone comma is a decimal point; otherwise commas are dropped. The text is
+    normalised first unless ``normalized`` says it already is.
     """
-    s = normalize_text(c)
+    s = _col(c) if normalized else normalize_text(c)
     num = F.regexp_extract(s, r"(?U)(\d+[.,]?\d*)", 1)
     fixed = F.when(num.contains(",") & ~num.contains("."), F.regexp_replace(num, ",", ".")).otherwise(
         F.regexp_replace(num, ",", "")

@@ -49,3 +49,17 @@ def dedupe_copies(df: DataFrame, keys: list[str]) -> DataFrame:
     Only for rows the data promises to be identical when equal on ``keys``.
     """
     return df.dropDuplicates(keys)
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows over all cores before CPU-heavy per-row work, when needed.
+
+    Large inputs already arrive in many more partitions than there are cores
+    and are returned untouched; an input in fewer partitions (one big file,
+    one row group) is dealt round-robin over the default parallelism so the
+    regex and parsing work is not done by a single task.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)

@@ -12,6 +12,7 @@ from vitrina.operators import pages as P
 from vitrina.operators import silver as S
 from vitrina.operators.ledger import page_parse_stats, url_results_from_captures
 from vitrina.plans.base import table, work_dir
+from vitrina.sources.sinks import write_by_day
 
 
 def _with_html(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -134,7 +135,7 @@ def page_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
         utc_date("scraped_at").alias("capture_date"),
     )
     out = work_dir(spark, "page_archive")
-    archived.write.partitionBy("capture_date").parquet(out)
+    write_by_day(archived, out, "capture_date")
     stored = spark.read.parquet(out)
     return stored.select("capture_id", "url", "storage_key", "scraped_at", "html_bytes", "html_sha256")
 
@@ -175,12 +176,8 @@ def captures_to_silver(spark: SparkSession, tables_dir: str) -> DataFrame:
     extracted = S.extract_pages(S.fetched_pages(table(spark, tables_dir, "captures")))
     extracted.write.parquet(f"{out}/_extracted")
     staged = spark.read.parquet(f"{out}/_extracted")
-    S.with_capture_date(S.silver_projects(staged)).write.mode("append").partitionBy("capture_date").parquet(
-        f"{out}/projects"
-    )
-    S.with_capture_date(S.silver_typologies(staged)).write.mode("append").partitionBy("capture_date").parquet(
-        f"{out}/typologies"
-    )
+    write_by_day(S.with_capture_date(S.silver_projects(staged)), f"{out}/projects", "capture_date", mode="append")
+    write_by_day(S.with_capture_date(S.silver_typologies(staged)), f"{out}/typologies", "capture_date", mode="append")
     projects = spark.read.parquet(f"{out}/projects")
     typologies = spark.read.parquet(f"{out}/typologies")
     p = projects.groupBy("capture_date").agg(

@@ -9,6 +9,7 @@ from vitrina.functions.cards import with_card_fields
 from vitrina.functions.text import area_value, normalize_text, price_value
 from vitrina.operators import metrics as M
 from vitrina.operators import silver as S
+from vitrina.operators.common import spread
 from vitrina.plans.base import table, work_dir
 from vitrina.sources.silver import TYPOLOGY_SCHEMA, read_silver
 
@@ -30,7 +31,7 @@ def price_normalize(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def parsed_card_dumps(spark: SparkSession, tables_dir: str) -> DataFrame:
-    dumps = table(spark, tables_dir, "card_dumps").select("block_id", "text")
+    dumps = spread(table(spark, tables_dir, "card_dumps").select("block_id", "text"))
     return with_card_fields(dumps, "text", drop_text=True)
 
 

@@ -38,3 +38,13 @@ def write_edges_csv(edges: DataFrame, path: str) -> bool:
         .csv(path)
     )
     return True
+
+
+def write_by_day(df: DataFrame, path: str, day_col: str, mode: str = "overwrite") -> None:
+    """Write ``df`` into one folder per day.
+
+    A rebalance by day groups each day's rows into few tasks, so a day folder
+    gets few files; adaptive execution splits a day too large for one task and
+    merges small ones, with no sampling pass over the input.
+    """
+    df.hint("rebalance", day_col).write.mode(mode).partitionBy(day_col).parquet(path)
