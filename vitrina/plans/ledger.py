@@ -113,66 +113,82 @@ def capture_batch_run(
     list_name: str | None = None,
     run_id: str | None = None,
     cut: dt.datetime | None = None,
+    ledger_dir: str | None = None,
 ) -> DataFrame:
     """One batch run over a URL list, with its silver rows, ledger rows and diffs.
 
-    Writes under a fresh run folder: silver projects and typologies of the ok
-    URLs, one url_results row per URL, one typology artifact with a content
-    hash per ok URL, one diff row per ok URL against the existing ledger, and
-    the run row with its final counts. An empty list is an error.
+    Every table of the run is written under ``<ledger_dir>/<table>/run_id=<R>``
+    with overwrite, so rerunning the same run id replaces its rows: the run row
+    (opened with urls_count, closed with ok and fail counts), silver projects
+    and typologies of the ok URLs, one url_results row per URL, one typology
+    artifact with a content hash per ok URL, and one diff row per ok URL
+    against the rest of the ledger. An empty list is an error.
     """
     url_lines = table(spark, tables_dir, "url_lines")
     list_name = list_name or default_list(spark, tables_dir)
     run_id = run_id or str(uuid.uuid5(uuid.NAMESPACE_URL, f"vitrina:{list_name}"))
     cut = cut or latest_capture_time(spark, tables_dir)
-    if raw_list_urls(url_lines, list_name).isEmpty():
+    urls = raw_list_urls(url_lines, list_name)
+    if urls.isEmpty():
         raise ValueError(f"URL list {list_name!r} has no URLs")
-    out = work_dir(spark, f"batch_run/{run_id}")
+    ledger = ledger_dir or work_dir(spark, "ledger")
+
+    def path(name: str) -> str:
+        return f"{ledger}/{name}/run_id={run_id}"
+
     started = dt.datetime.now(dt.timezone.utc)
+    start_ts = F.lit(started).cast("timestamp")
+    urls.agg(F.count(F.lit(1)).alias("urls_count")).select(
+        F.lit("depaportal").alias("source"), start_ts.alias("started_at"), "urls_count",
+        F.lit(None).cast("bigint").alias("ok_count"), F.lit(None).cast("bigint").alias("fail_count"),
+        F.lit(None).cast("timestamp").alias("ended_at"),
+    ).write.mode("overwrite").parquet(path("runs"))
 
-    outcomes = batch_outcomes(url_lines, table(spark, tables_dir, "captures"), list_name, cut)
-    outcomes.write.parquet(f"{out}/_outcomes")
-    staged = spark.read.parquet(f"{out}/_outcomes")
+    captures = table(spark, tables_dir, "captures")
+    batch_outcomes(url_lines, captures, list_name, cut).write.mode("overwrite").parquet(path("_outcomes"))
+    staged = spark.read.parquet(path("_outcomes"))
 
     ok_pages = staged.filter(F.col("status") == "ok").select("capture_id", "url", "html")
-    extracted = S.extract_pages(
-        ok_pages.join(table(spark, tables_dir, "captures").select("capture_id", "scraped_at"), "capture_id")
-    )
-    S.silver_projects(extracted).write.parquet(f"{out}/silver_projects")
-    S.silver_typologies(extracted).write.parquet(f"{out}/silver_typologies")
+    extracted = S.extract_pages(ok_pages.join(captures.select("capture_id", "scraped_at"), "capture_id"))
+    S.silver_projects(extracted).write.mode("overwrite").parquet(path("silver_projects"))
+    S.silver_typologies(extracted).write.mode("overwrite").parquet(path("silver_typologies"))
 
-    now = F.lit(started).cast("timestamp")
+    now = F.current_timestamp()
     staged.select(
-        F.lit(run_id).alias("run_id"), "url", "status", F.lit(None).cast("int").alias("http_status"),
-        F.when(F.col("status") == "fail", F.lit("fetch_failed")).alias("error_type"),
+        "url", "status", "http_status",
+        F.when(F.col("status") == "ok", F.lit(None).cast("string"))
+        .when(F.col("capture_id").isNull(), F.lit("no_capture"))
+        .when(F.col("http_status").isNull(), F.lit("no_response"))
+        .when(F.col("http_status") != 200, F.lit("http_error"))
+        .otherwise(F.lit("empty_page")).alias("error_type"),
         F.lit(None).cast("string").alias("error_msg"), F.lit(None).cast("bigint").alias("duration_ms"),
-        F.lit(None).cast("string").alias("html_sha256"), F.lit(None).cast("bigint").alias("extracted_cards_count"),
+        F.when(F.col("status") == "ok", F.sha2("html", 256)).alias("html_sha256"),
+        F.lit(None).cast("bigint").alias("extracted_cards_count"),
         "tipologias_rows", "parse_ok_rows", "parse_fail_rows", now.alias("created_at"),
-    ).write.parquet(f"{out}/url_results")
-
-    typologies = spark.read.parquet(f"{out}/silver_typologies")
-    projects = spark.read.parquet(f"{out}/silver_projects")
-    prints = S.content_fingerprint(projects, typologies)
-    prints.select(
-        F.lit(run_id).alias("run_id"), "url", F.lit(L.TYPOLOGY_ARTIFACT).alias("artifact_type"),
-        F.concat(F.lit(f"{out}/silver_typologies#"), F.col("url")).alias("path"),
-        F.col("fingerprint").alias("sha256"), F.lit(0).cast("bigint").alias("bytes"),
+    ).write.mode("overwrite").parquet(path("url_results"))
+
+    typologies = spark.read.parquet(path("silver_typologies"))
+    projects = spark.read.parquet(path("silver_projects"))
+    S.content_fingerprint(projects, typologies).select(
+        "url", F.lit(L.TYPOLOGY_ARTIFACT).alias("artifact_type"),
+        F.concat(F.lit(path("silver_typologies") + "#"), F.col("url")).alias("path"),
+        F.col("fingerprint").alias("sha256"), F.lit(None).cast("bigint").alias("bytes"),
         F.col("n_rows").alias("rows"), now.alias("created_at"),
-    ).write.parquet(f"{out}/artifacts")
+    ).write.mode("overwrite").parquet(path("artifacts"))
 
-    results = _results(spark, tables_dir).unionByName(spark.read.parquet(f"{out}/url_results"))
-    artifacts = _artifacts(spark, tables_dir).unionByName(spark.read.parquet(f"{out}/artifacts"))
-    L.change_detect(results, artifacts, run_id).write.parquet(f"{out}/diffs")
+    this_run = F.lit(run_id).alias("run_id")
+    mine_results = spark.read.parquet(path("url_results")).select(this_run, "*")
+    mine_artifacts = spark.read.parquet(path("artifacts")).select(this_run, "*")
+    results = _results(spark, tables_dir).filter(F.col("run_id") != run_id).unionByName(mine_results)
+    artifacts = _artifacts(spark, tables_dir).filter(F.col("run_id") != run_id).unionByName(mine_artifacts)
+    L.change_detect(results, artifacts, run_id).drop("run_id").write.mode("overwrite").parquet(path("diffs"))
 
-    counts = staged.agg(
+    staged.agg(
         F.count(F.lit(1)).alias("urls_count"),
         F.count_if(F.col("status") == "ok").alias("ok_count"),
         F.count_if(F.col("status") == "fail").alias("fail_count"),
-    )
-    counts.select(
-        F.lit(run_id).alias("run_id"), F.lit("depaportal").alias("source"), F.lit(started).cast("timestamp")
-        .alias("started_at"), "urls_count", "ok_count", "fail_count", now.alias("ended_at"),
-    ).write.parquet(f"{out}/run")
-    return staged.select(
-        "url", "status", "capture_id", "tipologias_rows", "parse_ok_rows", "parse_fail_rows"
-    )
+    ).select(
+        F.lit("depaportal").alias("source"), start_ts.alias("started_at"), "urls_count", "ok_count", "fail_count",
+        now.alias("ended_at"),
+    ).write.mode("overwrite").parquet(path("runs"))
+    return staged.select("url", "status", "capture_id", "tipologias_rows", "parse_ok_rows", "parse_fail_rows")

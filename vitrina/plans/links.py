@@ -130,6 +130,10 @@ def frontier_expand(
             known = spark.read.parquet(known_path(h - 1))
             K.frontier_hop(edges, bank, known).write.mode("overwrite").parquet(bank_path(h))
             fresh = spark.read.parquet(bank_path(h))
+            write_url_lists(
+                fresh.select(F.lit(f"frontier_hop_{h}").alias("list_name"), F.lit(0).alias("line_no"), "url"),
+                f"{state}/lists/hop={h}",
+            )
             known.unionByName(fresh).write.mode("overwrite").parquet(known_path(h))
             _mark(spark, known_path(h))
         bank = spark.read.parquet(bank_path(h))

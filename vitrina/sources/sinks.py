@@ -13,9 +13,9 @@ def write_url_lists(lines: DataFrame, path: str) -> None:
     URLs writes nothing.
     """
     ordered = lines.select("list_name", "line_no", "url").repartition("list_name").sortWithinPartitions(
-        "list_name", "line_no"
+        "list_name", "line_no", "url"
     )
-    ordered.select("list_name", F.col("url").alias("value")).write.partitionBy("list_name").text(path)
+    ordered.select("list_name", F.col("url").alias("value")).write.mode("overwrite").partitionBy("list_name").text(path)
 
 
 def write_edges_csv(edges: DataFrame, path: str) -> bool:
