@@ -63,3 +63,42 @@ def spread(df: DataFrame) -> DataFrame:
     if df.rdd.getNumPartitions() >= cores:
         return df
     return df.repartition(cores)
+
+
+def quantiles(
+    df: DataFrame,
+    keys: list[str],
+    value: str,
+    probs: list[float],
+    names: list[str],
+    accuracy: int = 10000,
+    exact_limit: int = 10000,
+) -> DataFrame:
+    """Per group: ``n`` and, for each probability q, a value of the group at rank about q*n.
+
+    Groups of up to ``exact_limit`` values get the value at the rank nearest to
+    q*n (0-based) from a window over that group alone, so the window stays
+    bounded. Larger groups get the mergeable quantile sketch (rank error about
+    n / ``accuracy``), which combines map-side, so a dominant group is never
+    sorted in one task.
+    """
+    rows = df.filter(F.col(value).isNotNull())
+    sketch = F.percentile_approx(value, probs, accuracy)
+    agg = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"), sketch.alias("_sketch"))
+    small = agg.filter(F.col("n") <= exact_limit).select(*keys, "n")
+    # Group keys may be null (a URL without a district); null keys match each other.
+    within = rows.alias("r").join(small.alias("s"), [F.col(f"r.{k}").eqNullSafe(F.col(f"s.{k}")) for k in keys])
+    within = within.select(*[F.col(f"r.{k}").alias(k) for k in keys], F.col(f"r.{value}").alias(value), "n")
+    w = Window.partitionBy(*keys).orderBy(value)
+    ranked = within.withColumn("_rk", F.row_number().over(w) - 1)
+    picks = []
+    for q, name in zip(probs, names):
+        target = F.least(F.col("n") - 1, F.round(F.col("n") * F.lit(q)).cast("long"))
+        picks.append(F.max(F.when(F.col("_rk") == target, F.col(value))).alias(f"_exact_{name}"))
+    exact = ranked.groupBy(*keys).agg(*picks)
+    joined = agg.alias("a").join(exact.alias("e"), [F.col(f"a.{k}").eqNullSafe(F.col(f"e.{k}")) for k in keys], "left")
+    return joined.select(
+        *[F.col(f"a.{k}").alias(k) for k in keys],
+        F.col("a.n").alias("n"),
+        *[F.coalesce(F.col(f"e._exact_{name}"), F.col("a._sketch")[i]).alias(name) for i, name in enumerate(names)],
+    )

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from vitrina.operators.common import latest_per_key
+from vitrina.operators.common import latest_per_key, quantiles
 from vitrina.operators.pages import with_cards, with_parse_stats
 from vitrina.functions.html import with_page_tree
 
@@ -161,17 +161,10 @@ def run_failure_breakdown(results: DataFrame) -> DataFrame:
 
 
 def fetch_latency_quantiles(results: DataFrame, accuracy: int = 10000) -> DataFrame:
-    """Approximate median, 90th and 99th percentile fetch time per run."""
-    latest = ledger_latest(results).filter(F.col("duration_ms").isNotNull())
-    q = F.percentile_approx("duration_ms", [0.5, 0.9, 0.99], accuracy)
-    agg = latest.groupBy("run_id").agg(F.count(F.lit(1)).alias("n"), q.alias("_q"))
-    return agg.select(
-        "run_id",
-        "n",
-        F.col("_q")[0].cast("bigint").alias("p50"),
-        F.col("_q")[1].cast("bigint").alias("p90"),
-        F.col("_q")[2].cast("bigint").alias("p99"),
-    )
+    """Median, 90th and 99th percentile fetch time per run (exact for small runs, sketch for big)."""
+    latest = ledger_latest(results).select("run_id", "duration_ms")
+    q = quantiles(latest, ["run_id"], "duration_ms", [0.5, 0.9, 0.99], ["p50", "p90", "p99"], accuracy)
+    return q.select("run_id", "n", *[F.col(c).cast("bigint").alias(c) for c in ["p50", "p90", "p99"]])
 
 
 def url_current_status(results: DataFrame) -> DataFrame:

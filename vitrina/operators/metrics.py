@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from vitrina.functions.text import url_district, utc_date, utc_wall_clock
+from vitrina.operators.common import quantiles
 from vitrina.operators.silver import TYPOLOGY_KEY
 
 # Relative accuracy of the quantile sketches: rank error about n / 10000.
@@ -74,16 +75,13 @@ def district_price_m2_daily(typologies: DataFrame) -> DataFrame:
 
 
 def district_price_quantiles(deduped: DataFrame) -> DataFrame:
-    """Approximate quartiles of price/m² per district and currency (mergeable sketch)."""
+    """Quartiles of price/m² per district and currency (exact for small groups, sketch for big)."""
     rows = deduped.filter(F.col("parse_ok") & F.col("precio_desde").isNotNull() & (F.col("area_m2") > 0))
     rows = rows.withColumn("distrito", url_district("url")).withColumn(
         "value", F.col("precio_desde") / F.col("area_m2")
     )
-    q = F.percentile_approx("value", [0.25, 0.5, 0.75], QUANTILE_ACCURACY)
-    agg = rows.groupBy("distrito", "moneda").agg(F.count(F.lit(1)).alias("n"), q.alias("_q"))
-    return agg.select(
-        "distrito", "moneda", "n", F.col("_q")[0].alias("p25"), F.col("_q")[1].alias("p50"), F.col("_q")[2].alias("p75")
-    )
+    return quantiles(rows, ["distrito", "moneda"], "value", [0.25, 0.5, 0.75], ["p25", "p50", "p75"],
+                     QUANTILE_ACCURACY)
 
 
 def project_inventory_daily(typologies: DataFrame) -> DataFrame:
