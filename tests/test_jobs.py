@@ -2,7 +2,6 @@
 
 import json
 
-import duckdb
 import pyarrow.parquet as pq
 
 from tests.compare import duck
@@ -160,3 +159,166 @@ def test_snapshot_merge_is_idempotent(spark):
     cols = ["typology_day_id", "url", "scraped_at", "card_pos", "updated_at"]
     assert sorted(map(tuple, once.select(*cols).collect())) == sorted(map(tuple, twice.select(*cols).collect()))
     assert once.select("typology_day_id").distinct().count() == once.count()
+
+
+def test_csv_and_url_list_round_trips(spark):
+    import csv
+    import glob
+
+    from vitrina.operators.links import url_list_lines
+    from vitrina.sources.sinks import write_edges_csv, write_url_lists
+
+    out = spark.conf.get("spark.checkpoint.dir") + "/roundtrip"
+    # Made-up edges for the test: commas, quotes, line breaks, nulls and empty text.
+    rows = [("s1", "o1", None, 'a "quoted", title', "S/ 1,000", ""), ("s1", "o1", "7", "two\nlines", None, "x")]
+    edges = spark.createDataFrame(rows, "seed_url string, other_url string, other_project_id string, "
+                                        "other_title string, other_price_text string, other_badge string")
+    assert write_edges_csv(edges, out + "/edges")
+    files = glob.glob(out + "/edges/*.csv")
+    assert len(files) == 1
+    with open(files[0], newline="", encoding="utf-8") as f:
+        back = list(csv.reader(f))
+    assert back[0] == edges.columns
+    assert back[1:] == [[v or "" for v in r] for r in rows]
+    assert not write_edges_csv(edges.limit(0), out + "/none")
+    assert not glob.glob(out + "/none*")
+
+    lines = url_list_lines(spark.read.parquet(f"{data_dir('sf0.01')}/url_lines.parquet"))
+    write_url_lists(lines, out + "/lists")
+    for name in [r[0] for r in lines.select("list_name").distinct().collect()]:
+        expected = [r["url"] for r in lines.filter(lines.list_name == name).orderBy("line_no").collect()]
+        written = []
+        for path in sorted(glob.glob(f"{out}/lists/list_name={name}/part-*")):
+            written += open(path, encoding="utf-8").read().splitlines()
+        assert written == expected
+
+
+def test_page_archive_hashes_and_sizes(spark):
+    import hashlib
+
+    from vitrina.plans import pages
+
+    tables = data_dir("sf0.01")
+    caps = {c["capture_id"]: c for c in pq.read_table(f"{tables}/captures.parquet").to_pylist() if c["html"]}
+    got = pages.page_archive(spark, tables).collect()
+    assert len(got) == len(caps)
+    for g in got:
+        raw = caps[g["capture_id"]]["html"].encode("utf-8")
+        assert (g["html_bytes"], g["html_sha256"]) == (len(raw), hashlib.sha256(raw).hexdigest())
+
+
+def test_frontier_matches_breadth_first_search(spark):
+    from tests.page_reference import normalize_url
+    from vitrina.plans import links
+
+    tables = data_dir("sf0.01")
+    rel = pq.read_table(f"{tables}/related_links.parquet").to_pylist()
+    edges = {(normalize_url(r["seed_url"]), normalize_url(r["other_url"])) for r in rel}
+    seeds = sorted({s for s, _ in edges})[:2]
+    known, bank, expected = set(seeds), set(seeds), {}
+    for hop in range(1, 4):
+        bank = {o for s, o in edges if s in bank} - known
+        if not bank:
+            break
+        expected.update({u: hop for u in bank})
+        known |= bank
+    got = {r["url"]: r["hop"] for r in links.frontier_expand(spark, tables, seeds=seeds, hops=3).collect()}
+    assert got == expected
+
+
+def test_discovery_from_seed_pages(spark):
+    from tests import page_reference as R
+    from vitrina.plans import links
+
+    tables = data_dir("sf0.01")
+    lines = pq.read_table(f"{tables}/url_lines.parquet").to_pylist()
+    name = min(r["list_name"] for r in lines)
+    seeds = {}
+    for r in sorted(lines, key=lambda r: r["line_no"]):
+        if r["list_name"] != name:
+            continue
+        e = r["line"].strip()
+        if e and not e.startswith("#") and R.normalize_url(e) and R.normalize_url(e) not in seeds:
+            seeds[R.normalize_url(e)] = r["line_no"]
+    caps = [c for c in pq.read_table(f"{tables}/captures.parquet").to_pylist()
+            if c["capture_mode"] == "static" and c["http_status"] == 200 and c["html"] is not None]
+    expected, order = [], []
+    for seed, pos in seeds.items():
+        mine = [c for c in caps if R.normalize_url(c["url"]) == seed]
+        if not mine:
+            continue
+        page = max(mine, key=lambda c: (c["scraped_at"], c["capture_id"]))
+        for link_pos, (url, pid, title, price, badge) in enumerate(R.related(R.parse(page["html"]))):
+            expected.append((seed, url, pid, title, price, badge))
+            order.append(((pos, link_pos), url, seed))
+    got = sorted(tuple(r) for r in links.link_edges(spark, tables, name).collect())
+    assert got == sorted(expected)
+    first = {}
+    for key, url, seed in sorted(order):
+        first.setdefault(url, seed)
+    ranked = [r for r in links.discovered_urls(spark, tables, name).orderBy("rank").collect()]
+    assert [r["url"] for r in ranked] == list(first)
+    assert [r["rank"] for r in ranked] == list(range(1, len(first) + 1))
+    assert all(r["first_seed_url"] == first[r["url"]] for r in ranked)
+
+
+def test_url_outcomes_from_captures(spark):
+    import hashlib
+
+    from tests import page_reference as R
+    from vitrina.plans import pages
+
+    tables = data_dir("sf0.01")
+    caps = [c for c in pq.read_table(f"{tables}/captures.parquet").to_pylist() if c["capture_mode"] == "static"]
+    newest = {}
+    for c in caps:
+        k = (c["run_id"], c["url"])
+        if k not in newest or (c["scraped_at"], c["capture_id"]) > (newest[k]["scraped_at"], newest[k]["capture_id"]):
+            newest[k] = c
+    got = {(r["run_id"], r["url"]): r for r in pages.url_results(spark, tables).collect()}
+    assert set(got) == set(newest)
+    for k, c in newest.items():
+        g = got[k]
+        ok = c["http_status"] == 200 and c["html"] is not None
+        assert g["status"] == ("ok" if ok else "fail")
+        if ok:
+            _, texts = R.cards(R.parse(c["html"]))
+            n_ok = sum(1 for t in texts if R.parse_card(t)["parse_ok"])
+            assert (g["tipologias_rows"], g["parse_ok_rows"], g["parse_fail_rows"]) == (len(texts), n_ok,
+                                                                                      len(texts) - n_ok)
+            assert g["html_sha256"] == hashlib.sha256(c["html"].encode("utf-8")).hexdigest()
+            assert g["error_type"] is None
+        else:
+            assert g["error_type"] == ("no_response" if c["http_status"] is None else
+                                       "http_error" if c["http_status"] != 200 else "empty_page")
+            assert g["tipologias_rows"] is None
+
+
+def test_capture_summary_and_batch_run(spark):
+    import datetime as dt
+
+    from tests import page_reference as R
+    from vitrina.plans import ledger, pages
+
+    tables = data_dir("sf0.01")
+    caps = pq.read_table(f"{tables}/captures.parquet").to_pylist()
+    summary = {}
+    for c in caps:
+        if c["http_status"] == 200 and c["html"] is not None:
+            _, texts = R.cards(R.parse(c["html"]))
+            d = summary.setdefault(c["scraped_at"].astimezone(dt.timezone.utc).date(), [0, 0, 0, 0])
+            d[0] += 1
+            d[1] += len(texts)
+            d[2] += sum(1 for t in texts if R.parse_card(t)["parse_ok"])
+            d[3] += 0 if texts else 1
+    got = {r["capture_date"]: [r["n_captures"], r["n_typologies"], r["n_parse_ok"], r["n_no_cards"]]
+           for r in pages.captures_to_silver(spark, tables).collect()}
+    assert got == summary
+
+    out = spark.conf.get("spark.checkpoint.dir") + "/ledger"
+    first = sorted(map(tuple, ledger.capture_batch_run(spark, tables, run_id="r1", ledger_dir=out).collect()))
+    again = sorted(map(tuple, ledger.capture_batch_run(spark, tables, run_id="r1", ledger_dir=out).collect()))
+    assert first == again
+    assert spark.read.parquet(f"{out}/url_results").count() == len(first)
+    run = spark.read.parquet(f"{out}/runs").first()
+    assert run["ok_count"] + run["fail_count"] == run["urls_count"] == len(first)
