@@ -102,3 +102,15 @@ def quantiles(
         F.col("a.n").alias("n"),
         *[F.coalesce(F.col(f"e._exact_{name}"), F.col("a._sketch")[i]).alias(name) for i, name in enumerate(names)],
     )
+
+
+def explode_positions(df: DataFrame, keep: list, array: Column | str, pos: str, value: str) -> DataFrame:
+    """One row per element of ``array`` with its 0-based position; empty or null arrays give none.
+
+    Written as an outer explode followed by a filter on the position: for a
+    plain explode Spark infers a non-empty filter on the array and pushes it
+    below the projection that computes the array, evaluating it twice.
+    """
+    arr = F.col(array) if isinstance(array, str) else array
+    rows = df.select(*keep, F.posexplode_outer(arr).alias(pos, value))
+    return rows.filter(F.col(pos).isNotNull())

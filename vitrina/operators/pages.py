@@ -16,6 +16,7 @@ from vitrina.functions.cards import CARD_GUARD, CARD_PATTERN
 from vitrina.functions.html import element_text, first_element, has_class, is_descendant, page_text
 from vitrina.functions.text import normalize_text, price_value, strip_ws
 from vitrina.functions.urls import resolve_url
+from vitrina.operators.common import explode_positions
 
 # Card containers, tried in this order; the first matching two or more elements wins.
 CARD_SELECTORS = [
@@ -148,21 +149,17 @@ def with_parse_stats(carded: DataFrame) -> DataFrame:
 
 def explode_elements(pages: DataFrame) -> DataFrame:
     """One row per element: capture_id, idx, tag, parent_idx, attrs, text."""
-    rows = pages.select(
-        "capture_id",
-        F.explode(
-            F.transform(
-                "elements",
-                lambda e: F.struct(
-                    e["idx"].alias("idx"),
-                    e["tag"].alias("tag"),
-                    e["parent_idx"].alias("parent_idx"),
-                    e["attrs"].alias("attrs"),
-                    element_text(e).alias("text"),
-                ),
-            )
-        ).alias("e"),
+    elements = F.transform(
+        "elements",
+        lambda e: F.struct(
+            e["idx"].alias("idx"),
+            e["tag"].alias("tag"),
+            e["parent_idx"].alias("parent_idx"),
+            e["attrs"].alias("attrs"),
+            element_text(e).alias("text"),
+        ),
     )
+    rows = explode_positions(pages, ["capture_id"], elements, "_pos", "e")
     return rows.select("capture_id", "e.*")
 
 
@@ -191,7 +188,7 @@ def json_ld_blocks(pages: DataFrame) -> DataFrame:
         ),
         lambda s: F.coalesce(s, F.lit("")) != "",
     )
-    rows = pages.select("capture_id", F.posexplode(blocks).alias("block_pos", "_content"))
+    rows = explode_positions(pages, ["capture_id"], blocks, "block_pos", "_content")
     parsed = F.try_parse_json("_content")
     return rows.select(
         "capture_id",
@@ -274,7 +271,7 @@ def text_locator(pages: DataFrame, needle: str = "precio", max_matches: int = 20
             F.substring(x["text"], 1, 160).alias("preview"),
         )
 
-    rows = pages.select("capture_id", F.posexplode(F.transform(hits, with_path)).alias("match_pos", "h"))
+    rows = explode_positions(pages, ["capture_id"], F.transform(hits, with_path), "match_pos", "h")
     return rows.select("capture_id", F.col("match_pos").cast("int"), "h.tag", "h.path", "h.preview")
 
 
@@ -298,7 +295,7 @@ def page_links(pages: DataFrame, max_links: int = 30) -> DataFrame:
         ),
     )
     kept = F.slice(F.transform(first_only, lambda x: x["a"]), 1, max_links)
-    return staged.select("capture_id", F.posexplode(kept).alias("link_pos", "l")).select(
+    return explode_positions(staged, ["capture_id"], kept, "link_pos", "l").select(
         "capture_id", F.col("link_pos").cast("int"), "l.text", "l.href", "l.full_url"
     )
 
@@ -363,9 +360,7 @@ def related_projects(pages: DataFrame, base_url: str = SITE_BASE, keep: tuple[st
     first_only = F.filter(
         indexed, lambda x: ~F.exists(F.slice(F.col("_c"), 1, x["i"]), lambda y: y["url"] == x["c"]["url"])
     )
-    rows = staged.select(
-        "capture_id", *keep, F.posexplode(F.transform(first_only, lambda x: x["c"])).alias("link_pos", "r")
-    )
+    rows = explode_positions(staged, ["capture_id", *keep], F.transform(first_only, lambda x: x["c"]), "link_pos", "r")
     return rows.select(
         "capture_id",
         *keep,

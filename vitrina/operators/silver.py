@@ -9,7 +9,7 @@ from vitrina import SOURCE_NAME
 from vitrina.functions.cards import with_card_fields
 from vitrina.functions.html import with_page_tree
 from vitrina.functions.text import utc_date
-from vitrina.operators.common import latest_per_key
+from vitrina.operators.common import explode_positions, latest_per_key
 from vitrina.operators.pages import with_cards, with_page_price, with_project_header
 
 TYPOLOGY_KEY = ["url", "modelo", "dormitorios", "banos", "area_m2", "piso_min", "piso_max"]
@@ -64,12 +64,12 @@ def silver_projects(extracted: DataFrame, source: str = SOURCE_NAME) -> DataFram
 
 def silver_typologies(extracted: DataFrame, source: str = SOURCE_NAME) -> DataFrame:
     """One typology row per card of each extracted page, parsed or rejected."""
-    cards = extracted.select(
-        "capture_id",
-        "url",
-        "scraped_at",
-        F.col("nombre").alias("proyecto"),
-        F.posexplode("card_texts").alias("card_pos", "card_text"),
+    cards = explode_positions(
+        extracted.withColumnRenamed("nombre", "proyecto"),
+        ["capture_id", "url", "scraped_at", "proyecto"],
+        "card_texts",
+        "card_pos",
+        "card_text",
     )
     parsed = with_card_fields(cards, "card_text")
     return parsed.select(

@@ -10,6 +10,7 @@ from vitrina.functions.html import with_page_tree
 from vitrina.functions.text import storage_key, utc_date
 from vitrina.operators import pages as P
 from vitrina.operators import silver as S
+from vitrina.operators.common import explode_positions
 from vitrina.operators.ledger import page_parse_stats, url_results_from_captures
 from vitrina.plans.base import table, work_dir
 from vitrina.sources.sinks import write_by_day
@@ -42,14 +43,14 @@ def _carded(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def cards_by_selector(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows = _carded(spark, tables_dir).filter(F.col("card_selector") != "keyword")
-    return rows.select("capture_id", "card_selector", F.posexplode("card_texts").alias("card_pos", "text")).select(
+    return explode_positions(rows, ["capture_id", "card_selector"], "card_texts", "card_pos", "text").select(
         "capture_id", F.col("card_pos").cast("int"), F.col("card_selector").alias("selector"), "text"
     )
 
 
 def cards_by_keyword(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows = _carded(spark, tables_dir).filter(F.col("card_selector") == "keyword")
-    return rows.select("capture_id", F.posexplode("card_texts").alias("card_pos", "text")).select(
+    return explode_positions(rows, ["capture_id"], "card_texts", "card_pos", "text").select(
         "capture_id", F.col("card_pos").cast("int"), "text"
     )
 
