@@ -322,3 +322,27 @@ def test_capture_summary_and_batch_run(spark):
     assert spark.read.parquet(f"{out}/url_results").count() == len(first)
     run = spark.read.parquet(f"{out}/runs").first()
     assert run["ok_count"] + run["fail_count"] == run["urls_count"] == len(first)
+
+
+def test_silver_scan_reads_drifted_files(spark):
+    import pyarrow as pa
+    import pytest as _pytest
+
+    from vitrina.sources.silver import TYPOLOGY_SCHEMA, read_silver
+
+    folder = spark.conf.get("spark.checkpoint.dir") + "/drifted"
+    import os
+
+    os.makedirs(folder, exist_ok=True)
+    # Made-up silver files for the test: one with whole doubles in integer columns, one missing columns.
+    pq.write_table(pa.table({"url": ["u1", "u1"], "modelo": ["A", ""], "piso_min": [3.0, None],
+                             "dormitorios": [2.0, 2.5], "parse_ok": [True, False], "card_pos": [0, 1]}),
+                   f"{folder}/a__tipologias.parquet")
+    pq.write_table(pa.table({"url": ["u2"], "modelo": ["B"], "piso_min": [4], "parse_ok": [True], "card_pos": [0]}),
+                   f"{folder}/b__tipologias.parquet")
+    rows = read_silver(spark, [f"{folder}/*__tipologias.parquet"], TYPOLOGY_SCHEMA)
+    assert rows.schema == TYPOLOGY_SCHEMA
+    got = sorted((r["url"], r["modelo"], r["piso_min"], r["dormitorios"], r["banos"]) for r in rows.collect())
+    assert got == [("u1", "", None, None, None), ("u1", "A", 3, 2, None), ("u2", "B", 4, None, None)]
+    with _pytest.raises(FileNotFoundError):
+        read_silver(spark, [f"{folder}/none-*.parquet"], TYPOLOGY_SCHEMA)
