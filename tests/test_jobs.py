@@ -346,3 +346,49 @@ def test_silver_scan_reads_drifted_files(spark):
     assert got == [("u1", "", None, None, None), ("u1", "A", 3, 2, None), ("u2", "B", 4, None, None)]
     with _pytest.raises(FileNotFoundError):
         read_silver(spark, [f"{folder}/none-*.parquet"], TYPOLOGY_SCHEMA)
+
+
+def test_loose_pages_and_file_manifest(spark):
+    import hashlib
+    import os
+
+    from vitrina.sources.files import file_manifest, loose_pages
+
+    folder = spark.conf.get("spark.checkpoint.dir") + "/loose"
+    os.makedirs(folder, exist_ok=True)
+    # Made-up archived pages for the test, one with non-ASCII text.
+    pages = {"https-site-a-1__raw.html": "<h1>Ágata</h1>", "https-site-b-2.html": "<p>x</p>"}
+    for name, html in pages.items():
+        with open(f"{folder}/{name}", "w", encoding="utf-8") as f:
+            f.write(html)
+    got = {r["storage_key"]: r for r in loose_pages(spark, folder).collect()}
+    assert set(got) == {"https-site-a-1", "https-site-b-2"}
+    assert got["https-site-a-1"]["html"] == "<h1>Ágata</h1>"
+    assert got["https-site-a-1"]["html_sha256"] == hashlib.sha256("<h1>Ágata</h1>".encode()).hexdigest()
+
+    spark.range(5).write.parquet(folder + "/table")
+    manifest = file_manifest(spark, folder + "/table").collect()
+    assert sum(r["rows"] for r in manifest) == 5
+    for r in manifest:
+        local = r["path"].replace("file://", "").replace("file:", "")
+        data = open(local, "rb").read()
+        assert (r["bytes"], r["sha256"]) == (len(data), hashlib.sha256(data).hexdigest())
+
+
+def test_options_valid_only_and_innermost(spark):
+    from vitrina.functions.html import with_page_tree
+    from vitrina.operators import metrics, pages as P
+    from vitrina.plans import silver
+
+    tables = data_dir("sf0.01")
+    rows = silver.typology_dedupe(spark, tables)
+    valid = metrics.global_metrics(rows, valid_only=True).first()
+    assert valid["n_parse_fail"] == 0 and valid["n_rows"] == rows.filter("parse_ok").count()
+    # Made-up page for the test: one wrapper holding two offers, each with an inner block.
+    html = ("<div>Intro <div>Modelo A Desde S/ 1 m² <span>x</span></div>"
+            "<div>Modelo B Desde S/ 2 m² <li>Modelo B Desde S/ 2 m² inner</li></div></div>")
+    df = with_page_tree(spark.createDataFrame([(1, html)], "capture_id long, html string"))
+    every = P.with_cards(df).first()["card_texts"]
+    inner = P.with_cards(df, innermost_only=True).first()["card_texts"]
+    assert len(every) == 4
+    assert inner == ["Modelo A Desde S/ 1 m² x", "Modelo B Desde S/ 2 m² inner"]

@@ -40,13 +40,19 @@ def _measures() -> list[Column]:
     ]
 
 
-def project_metrics(rows: DataFrame) -> DataFrame:
-    """Per project name (null its own group): counts, units, price and price/m² ranges."""
+def project_metrics(rows: DataFrame, valid_only: bool = False) -> DataFrame:
+    """Per project name (null its own group): counts, units, price and price/m² ranges.
+
+    Rejected rows count by default (their price is usually the unit count);
+    ``valid_only`` measures parsed rows only.
+    """
+    rows = rows.filter(F.col("parse_ok")) if valid_only else rows
     return with_price_m2(rows).groupBy("proyecto").agg(*_measures())
 
 
-def global_metrics(rows: DataFrame) -> DataFrame:
+def global_metrics(rows: DataFrame, valid_only: bool = False) -> DataFrame:
     """The same measures over all rows plus the exact number of distinct project names."""
+    rows = rows.filter(F.col("parse_ok")) if valid_only else rows
     return with_price_m2(rows).agg(*_measures(), F.count_distinct("proyecto").alias("n_proyectos"))
 
 

@@ -86,13 +86,15 @@ def with_page_price(pages: DataFrame) -> DataFrame:
     ).drop("_page_text")
 
 
-def with_cards(pages: DataFrame) -> DataFrame:
+def with_cards(pages: DataFrame, innermost_only: bool = False) -> DataFrame:
     """Add ``card_selector`` and ``card_texts``: the unit-type card texts of each page.
 
     The first card selector matching at least two elements gives the cards, in
     document order, texts not deduplicated. Without one, every div, section,
     article or li whose text holds all card keywords is a card, ancestors
-    included, first occurrence of each text kept.
+    included, first occurrence of each text kept. ``innermost_only`` keeps
+    only keyword blocks with no other keyword block inside them, so an offer
+    is not repeated by its ancestors.
     """
     counts = [F.size(F.filter(F.col("elements"), _selector_pred(k, v))).alias(f"_n{i}")
               for i, (k, v, _) in enumerate(CARD_SELECTORS)]
@@ -109,9 +111,6 @@ def with_cards(pages: DataFrame) -> DataFrame:
         return pred
 
     by_selector = F.transform(F.filter(F.col("elements"), chosen_pred), lambda e: element_text(e))
-    keyword_texts = F.transform(
-        F.filter(F.col("elements"), lambda e: e["tag"].isin(*KEYWORD_TAGS)), lambda e: element_text(e)
-    )
 
     def has_keywords(t: Column) -> Column:
         cond = t != F.lit("")
@@ -119,7 +118,21 @@ def with_cards(pages: DataFrame) -> DataFrame:
             cond = cond & t.contains(word)
         return cond
 
-    by_keyword = F.array_distinct(F.filter(keyword_texts, has_keywords))
+    blocks = F.filter(
+        F.transform(
+            F.filter(F.col("elements"), lambda e: e["tag"].isin(*KEYWORD_TAGS)),
+            lambda e: F.struct(e["idx"].alias("idx"), e["last_idx"].alias("last_idx"), element_text(e).alias("t")),
+        ),
+        lambda b: has_keywords(b["t"]),
+    )
+    staged = staged.withColumn("_blocks", F.when(F.col("_sel").isNull(), blocks))
+    kept = F.col("_blocks")
+    if innermost_only:
+        kept = F.filter(
+            kept,
+            lambda b: ~F.exists(F.col("_blocks"), lambda c: (c["idx"] > b["idx"]) & (c["idx"] <= b["last_idx"])),
+        )
+    by_keyword = F.array_distinct(F.transform(kept, lambda b: b["t"]))
     selector_name = F.lit(None).cast("string")
     for i, (_, _, name) in enumerate(CARD_SELECTORS):
         selector_name = F.when(F.col("_sel") == i, F.lit(name)).otherwise(selector_name)
@@ -128,7 +141,7 @@ def with_cards(pages: DataFrame) -> DataFrame:
     ).withColumn(
         "card_texts", F.when(F.col("_sel").isNotNull(), by_selector).otherwise(by_keyword)
     )
-    return out.drop("_sel", *[f"_n{i}" for i in range(len(CARD_SELECTORS))])
+    return out.drop("_sel", "_blocks", *[f"_n{i}" for i in range(len(CARD_SELECTORS))])
 
 
 def card_matches(t: Column) -> Column:
