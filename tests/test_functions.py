@@ -93,3 +93,15 @@ def test_day_ids_spell_null_parts(spark):
                                "url string, modelo string, d date")
     got = [r["t"] for r in df.select(T.typology_day_id("url", "modelo", "d").alias("t")).collect()]
     assert got == [hashlib.sha1(b"u|None|2026-02-03").hexdigest(), hashlib.sha1(b"u||2026-02-03").hexdigest()]
+
+
+def test_everyday_values(spark):
+    # Made-up listing snippets for the test, including text decoded with the wrong charset.
+    df = spark.createDataFrame(
+        [("Desde S/ 327,550", "57.04 m²", "NÃ¡poles"), ("US$ 120,500", "44,63 m²", "Ã")],
+        "price string, area string, name string",
+    )
+    got = df.select(T.price_value("price").alias("p"), T.area_value("area").alias("a"),
+                    T.normalize_text("name").alias("n")).collect()
+    assert [(r["p"], r["a"]) for r in got] == [(327550.0, 57.04), (120500.0, 44.63)]
+    assert got[0]["n"] == "Nápoles" and got[1]["n"] == "Ã"
