@@ -58,3 +58,24 @@ def test_grammar_cases(spark):
     assert (got[1]["unidades_disponibles"], got[1]["modelo"], got[1]["piso_max"]) == (5, "TIPO", 6)
     assert got[2]["parse_ok"] is False and got[3]["parse_ok"] is False
     assert got[4]["precio_desde"] == 1234567.0 and got[4]["banos"] == 2
+
+
+def test_extended_grammar(spark):
+    from vitrina.functions.cards import with_card_fields
+
+    # Made-up card texts for the test.
+    cases = [
+        "6 unidades disponibles Desde S/ 200,000 Modelo TIPO 5 61.25 m² Pisos 9 y 10 2 dorms 1 baño",
+        "Plano Y 2 unidades disponibles Desde $ 150,000 Modelo A1 50 m² Pisos 5, 7, 9 2 dorms 1 baño",
+        "Plano Z 3 unidades disponibles Desde US$ 99 Modelo DUPLEX K 64,74 m² Pisos 3 al 8 2 dorms. 1 baño",
+        "Cotizar ahora 48215",
+    ]
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(cases)], "block_id long, text string")
+    got = {r["block_id"]: r for r in with_card_fields(df, "text", extended=True).collect()}
+    assert (got[0]["unidades_disponibles"], got[0]["modelo"], got[0]["area_m2"], got[0]["piso_min"],
+            got[0]["piso_max"]) == (6, "TIPO 5", 61.25, 9, 10)
+    assert (got[1]["moneda"], got[1]["precio_desde"], got[1]["piso_min"], got[1]["piso_max"]) == ("US$", 150000.0, 5, 9)
+    assert (got[2]["modelo"], got[2]["area_m2"], got[2]["piso_min"], got[2]["piso_max"]) == ("DUPLEX K", 64.74, 3, 8)
+    assert got[3]["parse_ok"] is False
+    plain = {r["block_id"]: r for r in with_card_fields(df, "text").collect()}
+    assert plain[0]["parse_ok"] is False and plain[1]["parse_ok"] is False and plain[2]["modelo"] == "DUPLEX"

@@ -28,6 +28,21 @@ CARD_PATTERN = (
     r".*?(\d+)\s*ba(?:ñ|Ã±)os?\s*"
 )
 
+# The extended card grammar, an option: the leading text may be empty, a bare
+# '$' is a dollar price, the model runs up to the area number (so 'TIPO 5'
+# stays whole), and floors may be a list ('9 y 10', '5, 7, 9') read as its range.
+# Groups: 1 'Plano', 2 leading text, 3 units, 4 currency, 5 price, 6 model,
+# 7 area, 8 floor list, 9 last floor, 10 bedrooms, 11 bathrooms.
+EXTENDED_CARD_PATTERN = (
+    r"(?isU)^(Plano)?\s*(.*?)\s*(\d+)\s+unidad(?:es)?\s+disponible(?:s)?\s*"
+    r".*?Desde\s*(S/|US\$|\$)\s*([\d.,]+)\s*"
+    r".*?Modelo\s*([A-Za-z0-9_\-]+(?:\s+[A-Za-z0-9_\-]+)*?)\s*"
+    r"([\d.,]+)\s*m(?:²|2|Â²)\s*"
+    r".*?Pisos?\s*(\d+(?:\s*(?:,|y)\s*\d+)*)(?:\s*al\s*(\d+))?\s*"
+    r".*?(\d+)\s*dorms?\s*"
+    r".*?(\d+)\s*ba(?:ñ|Ã±)os?\s*"
+)
+
 # Cheap necessary condition: every keyword of the grammar occurs somewhere.
 # Blocks failing it skip the backtracking match entirely.
 CARD_GUARD = (
@@ -55,26 +70,27 @@ CARD_FIELDS = [
 # Neither private-use character can occur inside a captured field.
 _MARK = "\ue001"
 _SEP = "\ue000"
-_CARD_WHOLE = CARD_PATTERN + ".*"
 _FIELD_GROUPS = list(range(3, 12))
 _CARD_REPLACEMENT = _MARK + _SEP.join(f"${i}" for i in _FIELD_GROUPS)
 
 
-def with_card_fields(df: DataFrame, text_col: str, drop_text: bool = False) -> DataFrame:
+def with_card_fields(df: DataFrame, text_col: str, drop_text: bool = False, extended: bool = False) -> DataFrame:
     """Add the typed card fields, ``raw`` and ``parse_ok`` parsed from ``text_col``.
 
     Staged so each step stays small: the normalised text; then one regular
     expression pass (skipped when a keyword is missing) that rewrites a
     matching text into its delimited fields; then the typed values. A text the
-    grammar does not match comes out of the rewrite unchanged.
+    grammar does not match comes out of the rewrite unchanged. ``extended``
+    uses the extended grammar above.
     """
+    pattern = (EXTENDED_CARD_PATTERN if extended else CARD_PATTERN) + ".*"
     # Normalised text is never null; saying so keeps Spark from inferring a
     # null filter that would normalise every block a second time.
     staged = df.withColumn("_card_ws", collapse_ws(F.col(text_col))).withColumn(
         "raw", F.coalesce(repair_mojibake(F.col("_card_ws")), F.lit(""))
     ).drop("_card_ws")
     rewritten = F.when(
-        F.col("raw").rlike(CARD_GUARD), F.regexp_replace("raw", _CARD_WHOLE, _CARD_REPLACEMENT)
+        F.col("raw").rlike(CARD_GUARD), F.regexp_replace("raw", pattern, _CARD_REPLACEMENT)
     ).otherwise(F.col("raw"))
     # Produced by a one-row generator: a later filter on parse_ok then stays
     # above it instead of being pushed down and running the pattern twice.
@@ -85,6 +101,13 @@ def with_card_fields(df: DataFrame, text_col: str, drop_text: bool = False) -> D
     g = {i: F.nullif(F.col("_card_f")[k], F.lit("")) for k, i in enumerate(_FIELD_GROUPS)}
     ok = F.col("_card_ok")
     null_long = F.lit(None).cast("bigint")
+    floors_min, floors_max = g[8].try_cast("bigint"), F.coalesce(g[9], g[8]).try_cast("bigint")
+    currency = g[4]
+    if extended:
+        floor_list = F.transform(F.split(g[8], r"\s*(?:,|y)\s*"), lambda x: x.try_cast("bigint"))
+        floors_min = F.array_min(floor_list)
+        floors_max = F.coalesce(g[9].try_cast("bigint"), F.array_max(floor_list))
+        currency = F.when(g[4] == "$", F.lit("US$")).otherwise(g[4])
 
     def pick(parsed: Column, rejected: Column) -> Column:
         return F.when(ok, parsed).otherwise(rejected)
@@ -94,10 +117,10 @@ def with_card_fields(df: DataFrame, text_col: str, drop_text: bool = False) -> D
         pick(F.coalesce(g[6], F.lit("")), F.lit("")).alias("modelo"),
         pick(area_value(g[7], normalized=True), area_value("raw", normalized=True)).alias("area_m2"),
         pick(price_value(g[5], normalized=True), price_value("raw", normalized=True)).alias("precio_desde"),
-        pick(g[4], F.lit(None).cast("string")).alias("moneda"),
+        pick(currency, F.lit(None).cast("string")).alias("moneda"),
         pick(g[3].try_cast("bigint"), null_long).alias("unidades_disponibles"),
-        pick(g[8].try_cast("bigint"), null_long).alias("piso_min"),
-        pick(F.coalesce(g[9], g[8]).try_cast("bigint"), null_long).alias("piso_max"),
+        pick(floors_min, null_long).alias("piso_min"),
+        pick(floors_max, null_long).alias("piso_max"),
         pick(g[10].try_cast("bigint"), null_long).alias("dormitorios"),
         pick(g[11].try_cast("bigint"), null_long).alias("banos"),
         ok.alias("parse_ok"),
