@@ -5,7 +5,7 @@ import math
 import pyarrow.parquet as pq
 import pytest
 
-from tests import page_reference as R
+from tests import plain_reading as R
 from tests.conftest import data_dir
 from vitrina.plans import silver
 

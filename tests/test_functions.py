@@ -4,7 +4,7 @@ from urllib.parse import urljoin
 
 import pytest
 
-from tests import page_reference as R
+from tests import plain_reading as R
 from vitrina.functions import text as T
 from vitrina.functions.urls import resolve_url
 

@@ -208,7 +208,7 @@ def test_page_archive_hashes_and_sizes(spark):
 
 
 def test_frontier_matches_breadth_first_search(spark):
-    from tests.page_reference import normalize_url
+    from tests.plain_reading import normalize_url
     from vitrina.plans import links
 
     tables = data_dir("sf0.01")
@@ -227,7 +227,7 @@ def test_frontier_matches_breadth_first_search(spark):
 
 
 def test_discovery_from_seed_pages(spark):
-    from tests import page_reference as R
+    from tests import plain_reading as R
     from vitrina.plans import links
 
     tables = data_dir("sf0.01")
@@ -265,7 +265,7 @@ def test_discovery_from_seed_pages(spark):
 def test_url_outcomes_from_captures(spark):
     import hashlib
 
-    from tests import page_reference as R
+    from tests import plain_reading as R
     from vitrina.plans import pages
 
     tables = data_dir("sf0.01")
@@ -297,7 +297,7 @@ def test_url_outcomes_from_captures(spark):
 def test_capture_summary_and_batch_run(spark):
     import datetime as dt
 
-    from tests import page_reference as R
+    from tests import plain_reading as R
     from vitrina.plans import ledger, pages
 
     tables = data_dir("sf0.01")

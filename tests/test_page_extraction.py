@@ -5,7 +5,7 @@ import json
 import pyarrow.parquet as pq
 import pytest
 
-from tests import page_reference as R
+from tests import plain_reading as R
 from tests.conftest import data_dir
 from vitrina.plans import pages
 
@@ -159,3 +159,17 @@ def test_silver_rows_from_pages(spark, scale_pages):
             assert (g["proyecto"], g["url"], g["fuente"]) == (nombre, cap["url"], "depaportal")
             n += 1
     assert n == len(typ)
+
+
+def test_empty_page_diagnosis(spark, scale_pages):
+    scale, caps, trees = scale_pages
+    got = {r["capture_id"]: r for r in pages.empty_page_diagnosis(spark, data_dir(scale)).collect()}
+    expected = set()
+    for c in caps:
+        if c["http_status"] == 200 and not R.cards(trees[c["capture_id"]])[1]:
+            expected.add(c["capture_id"])
+            flags = R.signals(trees[c["capture_id"]], c["html"])
+            g = got[c["capture_id"]]
+            assert {k: g[k] for k in flags} == flags
+            assert g["likely_dynamic"] == any(flags.values())
+    assert set(got) == expected

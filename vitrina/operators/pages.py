@@ -240,12 +240,13 @@ def page_profile(pages: DataFrame) -> DataFrame:
     )
 
 
-def dynamic_page_signals(pages: DataFrame) -> DataFrame:
+def dynamic_page_signals(pages: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Client-side rendering hints; needs the raw ``html`` column kept."""
     low = F.lower("html")
     scripts = F.size(F.filter("elements", lambda e: e["tag"] == "script"))
     return pages.select(
         "capture_id",
+        *keep,
         (low.contains("react") | low.contains("__next_data__")).alias("has_react"),
         F.col("html").contains("__NEXT_DATA__").alias("has_nextjs_data"),
         (low.contains("__nuxt__") | low.contains("vue")).alias("has_vue"),

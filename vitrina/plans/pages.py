@@ -75,6 +75,23 @@ def dynamic_page_signals(spark: SparkSession, tables_dir: str) -> DataFrame:
     return P.dynamic_page_signals(_tree(spark, tables_dir, keep_html=True))
 
 
+def empty_page_diagnosis(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fetched pages where no unit-type card was found, with their client-side rendering hints.
+
+    Such pages usually load their offers with a script framework; the hints
+    tell which of them to queue for a rendered capture.
+    """
+    fetched = S.fetched_pages(table(spark, tables_dir, "captures")).select("capture_id", "url", "capture_mode", "html")
+    carded = P.with_cards(with_page_tree(fetched, keep_html=True))
+    empty = carded.filter(F.coalesce(F.size("card_texts"), F.lit(0)) == 0)
+    flags = P.dynamic_page_signals(empty, keep=("url", "capture_mode"))
+    hints = ["has_react", "has_nextjs_data", "has_vue", "has_angular", "many_scripts", "few_text"]
+    likely = F.lit(False)
+    for h in hints:
+        likely = likely | F.col(h)
+    return flags.withColumn("likely_dynamic", likely)
+
+
 def text_locator(spark: SparkSession, tables_dir: str, needle: str = "precio") -> DataFrame:
     return P.text_locator(_tree(spark, tables_dir), needle)
 

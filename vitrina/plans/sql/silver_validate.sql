@@ -1,4 +1,4 @@
--- Silver typology rows that break their parse contract, with the first failing reason.
+-- Silver typology rows that break their parse rules, with the first failing reason.
 WITH r AS (
   SELECT url, scraped_at, card_pos,
          CASE WHEN parse_ok AND modelo = '' THEN 'no_model'
