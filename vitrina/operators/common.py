@@ -59,8 +59,13 @@ def spread(df: DataFrame) -> DataFrame:
     one row group) is dealt round-robin over the default parallelism so the
     regex and parsing work is not done by a single task.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        partitions = df.rdd.getNumPartitions()
+    except (AttributeError, NotImplementedError):
+        # Sessions without the RDD view (remote clients) keep their input layout.
+        return df
+    if partitions >= cores:
         return df
     return df.repartition(cores)
 

@@ -207,6 +207,7 @@ def page_parse_stats(pages: DataFrame) -> DataFrame:
 
 
 def outcome_columns():
+    """Outcome of a fetch: (ok flag, error type: no_response, http_error or empty_page)."""
     ok = (F.col("http_status") == 200) & F.col("html").isNotNull()
     error_type = (
         F.when(ok, F.lit(None).cast("string"))

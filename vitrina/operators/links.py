@@ -51,10 +51,12 @@ def url_normalize_table(texts: DataFrame) -> DataFrame:
 
 
 def url_storage_keys(urls: DataFrame, n: int = 80) -> DataFrame:
+    """Storage key (last ``n`` chars of the dashed URL) of each distinct URL."""
     return urls.select("url").distinct().select("url", storage_key("url", n).alias("storage_key"))
 
 
 def url_attributes(urls: DataFrame) -> DataFrame:
+    """District, slug and project id of each distinct URL, null for shapes without them."""
     return urls.select("url").distinct().select(
         "url",
         url_district("url").alias("distrito"),

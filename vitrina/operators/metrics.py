@@ -22,6 +22,7 @@ def price_m2(price: Column | str = "precio_desde", area: Column | str = "area_m2
 
 
 def with_price_m2(df: DataFrame) -> DataFrame:
+    """Add ``precio_m2``, the price per square metre."""
     return df.withColumn("precio_m2", price_m2())
 
 

@@ -150,6 +150,7 @@ def content_fingerprint(projects: DataFrame, typologies: DataFrame) -> DataFrame
 
 # Silver checks in the order they are applied; the first failing reason wins.
 def silver_check_reason():
+    """First silver check a typology row fails, or null when it passes."""
     ok = F.col("parse_ok")
     area, price = F.col("area_m2"), F.col("precio_desde")
     return (
@@ -168,6 +169,7 @@ def silver_validate(typologies: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def capture_check_reason():
+    """First reason a capture cannot be parsed, or null when it can."""
     html_blank = F.col("html").isNull() | ~F.col("html").rlike(r"(?U)[^\s\x{1c}-\x{1f}]")
     return (
         F.when(html_blank, F.lit("no_html"))
@@ -187,4 +189,5 @@ def captures_validate(captures: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def with_capture_date(df: DataFrame, ts: str = "scraped_at", name: str = "capture_date") -> DataFrame:
+    """Add the UTC calendar date of ``ts`` as ``name``."""
     return df.withColumn(name, utc_date(ts))

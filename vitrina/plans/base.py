@@ -18,6 +18,7 @@ from vitrina.session import checkpoint_root
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """The input table ``name`` of ``tables_dir``."""
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
@@ -38,4 +39,5 @@ def default_run(spark: SparkSession, tables_dir: str) -> str:
 
 
 def latest_capture_time(spark: SparkSession, tables_dir: str) -> dt.datetime:
+    """Time of the newest capture, the default cut of a batch run."""
     return table(spark, tables_dir, "captures").agg(F.max("scraped_at")).first()[0]

@@ -25,6 +25,7 @@ def _artifacts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def ledger_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current outcome per (run_id, url): the newest write of the append-only results log."""
     rows = L.ledger_latest(_results(spark, tables_dir))
     return rows.select(
         "run_id", "url", "status", "error_type", "error_msg", "duration_ms", "tipologias_rows",
@@ -33,35 +34,43 @@ def ledger_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per run: its metadata, ok/fail/pending counts and the span of its outcomes."""
     return L.run_summary(table(spark, tables_dir, "runs"), _results(spark, tables_dir))
 
 
 def artifact_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per run and artifact type: files written, bytes, rows and files without a hash."""
     return L.artifact_manifest(_artifacts(spark, tables_dir))
 
 
 def last_success(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per URL: run and content hash of its newest successful outcome that wrote a typology file."""
     return L.last_success(_results(spark, tables_dir), _artifacts(spark, tables_dir))
 
 
 def change_detect(spark: SparkSession, tables_dir: str, run_id: str | None = None) -> DataFrame:
+    """For one run (default: the latest started): each successful URL as new, unchanged or changed."""
     run_id = run_id or default_run(spark, tables_dir)
     return L.change_detect(_results(spark, tables_dir), _artifacts(spark, tables_dir), run_id)
 
 
 def change_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every successful outcome of every URL labelled against its previous successful outcome."""
     return L.change_history(_results(spark, tables_dir), _artifacts(spark, tables_dir))
 
 
 def run_failure_breakdown(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per run and error type: failed URLs and their share of the run's outcomes."""
     return L.run_failure_breakdown(_results(spark, tables_dir))
 
 
 def fetch_latency_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per run: median, 90th and 99th percentile fetch time of its current outcomes."""
     return L.fetch_latency_quantiles(_results(spark, tables_dir))
 
 
 def url_current_status(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per URL: latest outcome, last success and the failures since that success."""
     return L.url_current_status(_results(spark, tables_dir))
 
 
@@ -80,6 +89,7 @@ def pending_urls(url_lines: DataFrame, results: DataFrame, list_name: str, run_i
 def batch_resume_pending(
     spark: SparkSession, tables_dir: str, list_name: str | None = None, run_id: str | None = None
 ) -> DataFrame:
+    """URLs of a list still lacking an ok outcome in a run, in list order, to resume it."""
     list_name = list_name or default_list(spark, tables_dir)
     run_id = run_id or default_run(spark, tables_dir)
     return pending_urls(table(spark, tables_dir, "url_lines"), _results(spark, tables_dir), list_name, run_id)

@@ -11,6 +11,7 @@ from vitrina.sources.sinks import write_edges_csv, write_url_lists
 
 
 def url_list_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every URL list as ordered, normalised, duplicate-free (list_name, pos, url) rows."""
     return K.url_list_scan(table(spark, tables_dir, "url_lines"))
 
 
@@ -23,6 +24,7 @@ def url_list_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def url_normalize(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each distinct URL text of the lists and link graph with its normalised form."""
     lines = table(spark, tables_dir, "url_lines").select(F.col("line").alias("input"))
     links = table(spark, tables_dir, "related_links")
     inputs = lines.unionByName(links.select(F.col("seed_url").alias("input"))).unionByName(
@@ -32,10 +34,12 @@ def url_normalize(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def url_storage_keys(spark: SparkSession, tables_dir: str, n: int = 80) -> DataFrame:
+    """Storage key of each captured URL (last ``n`` characters, 80 for batches, 120 for discovery)."""
     return K.url_storage_keys(table(spark, tables_dir, "captures"), n)
 
 
 def url_attributes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """District, slug and project id of every URL seen in silver, captures and the link graph."""
     urls = (
         table(spark, tables_dir, "project_rows").select("url")
         .unionByName(table(spark, tables_dir, "captures").select("url"))
@@ -55,10 +59,12 @@ def _edges(spark: SparkSession, tables_dir: str, list_name: str | None) -> DataF
 
 
 def link_edges(spark: SparkSession, tables_dir: str, list_name: str | None = None) -> DataFrame:
+    """One discovery hop from a seed list: the related-project cards of each seed's page as edges."""
     return _edges(spark, tables_dir, list_name).select(*K.EDGE_COLUMNS)
 
 
 def discovered_urls(spark: SparkSession, tables_dir: str, list_name: str | None = None) -> DataFrame:
+    """Distinct URLs discovered from a seed list, ranked in order of first discovery."""
     return K.discovered_urls(_edges(spark, tables_dir, list_name))
 
 
@@ -83,6 +89,7 @@ def edges_csv_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def related_in_degree(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per target URL: distinct seed pages linking to it and the smallest title seen."""
     return K.related_in_degree(table(spark, tables_dir, "related_links"))
 
 

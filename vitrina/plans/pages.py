@@ -30,10 +30,12 @@ def page_elements(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def project_header(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Project name and address of each captured page, by the ordered header selectors."""
     return P.project_header(_tree(spark, tables_dir))
 
 
 def page_price(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Currency and amount of the first 'Desde' price in each page's text."""
     return P.with_page_price(_tree(spark, tables_dir)).select("capture_id", "moneda", "precio_desde")
 
 
@@ -42,6 +44,7 @@ def _carded(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def cards_by_selector(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Card texts of pages where a card selector matches at least two elements."""
     rows = _carded(spark, tables_dir).filter(F.col("card_selector") != "keyword")
     return explode_positions(rows, ["capture_id", "card_selector"], "card_texts", "card_pos", "text").select(
         "capture_id", F.col("card_pos").cast("int"), F.col("card_selector").alias("selector"), "text"
@@ -49,6 +52,7 @@ def cards_by_selector(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def cards_by_keyword(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Card texts of pages without selector cards: blocks holding the card keywords."""
     rows = _carded(spark, tables_dir).filter(F.col("card_selector") == "keyword")
     return explode_positions(rows, ["capture_id"], "card_texts", "card_pos", "text").select(
         "capture_id", F.col("card_pos").cast("int"), "text"
@@ -56,22 +60,27 @@ def cards_by_keyword(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def page_parse_stats_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per page: card blocks found, parsed and rejected, as the run log reports them."""
     return page_parse_stats(_with_html(spark, tables_dir))
 
 
 def embedded_json(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The embedded application state of each page and the project id inside it."""
     return P.embedded_json(_tree(spark, tables_dir))
 
 
 def json_ld_blocks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every non-empty JSON-LD block of each page; invalid ones kept as raw text."""
     return P.json_ld_blocks(_tree(spark, tables_dir))
 
 
 def page_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Title, first heading, meta description and element counts of each page."""
     return P.page_profile(_tree(spark, tables_dir))
 
 
 def dynamic_page_signals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hints that a page is rendered by a client-side framework."""
     return P.dynamic_page_signals(_tree(spark, tables_dir, keep_html=True))
 
 
@@ -93,18 +102,22 @@ def empty_page_diagnosis(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def text_locator(spark: SparkSession, tables_dir: str, needle: str = "precio") -> DataFrame:
+    """Elements whose text contains ``needle``, with a preview and a readable path."""
     return P.text_locator(_tree(spark, tables_dir), needle)
 
 
 def page_links(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each page's anchors with text, raw href and absolute URL; first per URL, 30 per page."""
     return P.page_links(_tree(spark, tables_dir, cols=("capture_id", "url", "html")))
 
 
 def related_projects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The related-projects carousel of each page: target URL, id, title, price text, badge."""
     return P.related_projects(_tree(spark, tables_dir))
 
 
 def developer_project_links(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sorted distinct project links in the search results of developer pages."""
     pages = _with_html(spark, tables_dir).filter(
         F.regexp_replace("url", r"^[A-Za-z][A-Za-z0-9+.\-]*://[^/]*", "").startswith("/inmobiliaria/")
     )
@@ -175,11 +188,13 @@ def url_results(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def silver_projects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One silver project row per fetched page."""
     extracted = S.extract_pages(S.fetched_pages(table(spark, tables_dir, "captures")))
     return S.silver_projects(extracted)
 
 
 def silver_typologies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One silver typology row per card of each fetched page, parsed or rejected."""
     extracted = S.extract_pages(S.fetched_pages(table(spark, tables_dir, "captures")))
     return S.silver_typologies(extracted)
 

@@ -15,27 +15,32 @@ from vitrina.sources.silver import TYPOLOGY_SCHEMA, read_silver
 
 
 def text_normalize(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each card block's text cleaned: white space collapsed, encoding repaired."""
     dumps = table(spark, tables_dir, "card_dumps")
     return dumps.select("block_id", normalize_text("text").alias("text"))
 
 
 def area_normalize(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each card block's text read as a measure (first number, lone comma as decimal point)."""
     dumps = table(spark, tables_dir, "card_dumps")
     return dumps.select("block_id", area_value("text").alias("area"))
 
 
 def price_normalize(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each distinct related-project price text read as a money amount."""
     links = table(spark, tables_dir, "related_links")
     texts = links.select(F.col("other_price_text").alias("price_text")).distinct()
     return texts.select("price_text", price_value("price_text").alias("price"))
 
 
 def parsed_card_dumps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every card block parsed by the card grammar, rejects included."""
     dumps = spread(table(spark, tables_dir, "card_dumps").select("block_id", "text"))
     return with_card_fields(dumps, "text", drop_text=True)
 
 
 def card_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Card blocks that match the card grammar, with their typed fields."""
     parsed = parsed_card_dumps(spark, tables_dir).filter("parse_ok")
     return parsed.select(
         "block_id", "modelo", "area_m2", "precio_desde", "moneda", "unidades_disponibles",
@@ -44,6 +49,7 @@ def card_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def card_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Card blocks that do not match the card grammar, with the first-number fallback."""
     parsed = parsed_card_dumps(spark, tables_dir).filter(~F.col("parse_ok"))
     return parsed.select("block_id", "raw", "modelo", "area_m2", "precio_desde", "parse_ok")
 
@@ -63,19 +69,23 @@ def silver_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def typology_dedupe(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The newest silver row per typology key."""
     return S.typology_dedupe(_typologies(spark, tables_dir))
 
 
 def silver_latest_view(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typology rows of each URL's newest capture."""
     rows = S.silver_latest_view(_projects(spark, tables_dir), _typologies(spark, tables_dir))
     return rows.select("url", "scraped_at", "card_pos", "modelo", "precio_desde", "area_m2", "parse_ok")
 
 
 def silver_duplicate_captures(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Captures stored more than once among silver project rows."""
     return S.duplicate_captures(_projects(spark, tables_dir))
 
 
 def content_fingerprint(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One content hash per silver capture from its parsed typology fields."""
     return S.content_fingerprint(_projects(spark, tables_dir), _typologies(spark, tables_dir))
 
 
@@ -88,15 +98,18 @@ def silver_validate(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def price_per_m2(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Price per square metre of every stored typology row."""
     rows = M.with_price_m2(_typologies(spark, tables_dir))
     return rows.select("url", "scraped_at", "card_pos", "precio_desde", "area_m2", "precio_m2")
 
 
 def project_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per project name: counts, units, price and price/m2 ranges over deduplicated rows."""
     return M.project_metrics(S.typology_dedupe(_typologies(spark, tables_dir)))
 
 
 def global_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The project measures over all deduplicated rows, plus the number of projects."""
     return M.global_metrics(S.typology_dedupe(_typologies(spark, tables_dir)))
 
 
@@ -120,24 +133,30 @@ def report_tables(spark: SparkSession, tables_dir: str, per_project: bool = Fals
 
 
 def district_price_m2_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per district, day and currency: average price/m2 and its coverage."""
     return M.district_price_m2_daily(_typologies(spark, tables_dir))
 
 
 def district_price_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quartiles of price/m2 per district and currency over deduplicated rows."""
     return M.district_price_quantiles(S.typology_dedupe(_typologies(spark, tables_dir)))
 
 
 def project_inventory_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Units available per project and day and the change since the previous day."""
     return M.project_inventory_daily(_typologies(spark, tables_dir))
 
 
 def typology_price_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily price per unit type and its change from the previous captured day."""
     return M.typology_price_history(_typologies(spark, tables_dir))
 
 
 def reject_rate_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rejected share of silver rows per project and day."""
     return M.reject_rate_daily(_typologies(spark, tables_dir))
 
 
 def distinct_projects_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily rows and approximate distinct projects and unit types."""
     return M.distinct_projects_approx(_typologies(spark, tables_dir))

@@ -15,6 +15,7 @@ def _stream(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def captures_stream_to_silver(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Captures streamed into silver typology rows; the rows once the table has drained."""
     out = work_dir(spark, "captures_stream")
     J.wait(J.captures_to_silver_stream(_stream(spark, tables_dir, "captures"), out, f"{out}/_checkpoint", True))
     rows = spark.read.parquet(f"{out}/typologies")
@@ -22,6 +23,7 @@ def captures_stream_to_silver(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def card_dumps_stream_parse(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Card dumps streamed through the card grammar; the parsed rows once drained."""
     out = work_dir(spark, "card_dumps_stream")
     J.wait(J.card_dumps_parse_stream(_stream(spark, tables_dir, "card_dumps"), f"{out}/rows", f"{out}/_checkpoint",
                                      True))
@@ -29,6 +31,7 @@ def card_dumps_stream_parse(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def url_results_stream_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Outcomes streamed into the current row per (run_id, url); the result once drained."""
     out = work_dir(spark, "ledger_stream")
     J.wait(J.ledger_latest_stream(_stream(spark, tables_dir, "url_results"), out, f"{out}/_checkpoint", True))
     return J.current_from_updates(spark, out).select(
