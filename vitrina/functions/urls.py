@@ -76,6 +76,7 @@ def resolve_url(base: Column | str, ref: Column | str) -> Column:
             p["r_scheme"].alias("r_scheme"),
             r_rest.alias("r_rest"),
             F.regexp_extract(b_rest, r"^//([^/?#]*)", 1).alias("b_netloc"),
+            F.regexp_extract(r_rest, r"^//([^/?#]*)", 1).alias("r_netloc"),
             b_path.alias("b_path"),
             F.regexp_extract(b_rest, r"^(?://[^/?#]*)?[^?#]*(\?[^#]*)?", 1).alias("b_query"),
             F.regexp_extract(r_rest, r"^(?://[^/?#]*)?([^?#]*)", 1).alias("r_path"),
@@ -111,7 +112,10 @@ def resolve_url(base: Column | str, ref: Column | str) -> Column:
         relative_ok = F.lower(p["b_scheme"]).isin(*_RELATIVE_SCHEMES)
         return (
             F.when(~same_scheme | ~relative_ok, r)
-            .when(p["r_rest"].startswith("//"), F.concat(p["b_scheme"], F.lit(":"), p["r_rest"]))
+            .when(
+                p["r_netloc"] != "",
+                F.concat(p["b_scheme"], F.lit("://"), p["r_netloc"], p["r_path"], p["r_query"], p["r_frag"]),
+            )
             .when(
                 p["r_path"] == "",
                 F.concat(
