@@ -56,3 +56,29 @@ def test_results_ignore_partitioning(spark):
     assert one == many
     again = sorted(map(tuple, silver.typology_dedupe(silver.typology_dedupe(rows)).collect()), key=repr)
     assert again == one
+
+
+TOKENS = ["<div>", "</div>", '<div class="card x">', "<li>", "</li>", "<p>", "</p>", "</span>", "<br>", "<img src=a>",
+          "<script>var a = '<p>';</script>", "<style>p{}</style>", "<!-- note -->", "Modelo", " Desde ", "m²", "text",
+          " ", "&amp;", "<h1>", "</h1>", "<section>", "<b/>", "<meta name=description content=x>"]
+PAGES = st.lists(st.lists(st.sampled_from(TOKENS), max_size=25).map("".join), min_size=1, max_size=15)
+
+
+@SETTINGS
+@given(PAGES)
+def test_page_tree_matches_node_tree(spark, htmls):
+    from vitrina.functions.html import with_page_tree
+    from vitrina.operators import pages as P
+
+    df = with_page_tree(spark.createDataFrame(list(enumerate(htmls)), "capture_id long, html string"))
+    elements = {}
+    for r in P.explode_elements(df).collect():
+        elements.setdefault(r["capture_id"], []).append((r["idx"], r["tag"], r["parent_idx"], r["text"]))
+    cards = {r["capture_id"]: r["card_texts"] for r in P.with_cards(df).collect()}
+    for cid, html in enumerate(htmls):
+        root = R.parse(html)
+        nodes = R.elements(root)
+        index = {id(e): i for i, e in enumerate(nodes)}
+        expected = [(i, e.tag, index.get(id(e.parent)), R.text(e)) for i, e in enumerate(nodes)]
+        assert sorted(elements.get(cid, [])) == expected, html
+        assert cards[cid] == R.cards(root)[1], html
