@@ -245,6 +245,16 @@ def is_descendant(d: Column, a: Column) -> Column:
     return (d["idx"] > a["idx"]) & (d["idx"] <= a["last_idx"])
 
 
+def descendants(e: Column) -> Column:
+    """The elements inside ``e``: a contiguous slice, as elements are stored in document order."""
+    return F.slice(F.col("elements"), e["idx"] + 2, e["last_idx"] - e["idx"])
+
+
+def element_by_idx(i: Column) -> Column:
+    """The element with index ``i`` (null when ``i`` is null)."""
+    return F.try_element_at(F.col("elements"), i + 1)
+
+
 def first_element(pred) -> Column:
     """The first element (document order) satisfying ``pred``, or null."""
     return F.try_element_at(F.filter(F.col("elements"), pred), F.lit(1))

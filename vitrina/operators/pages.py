@@ -13,7 +13,15 @@ from pyspark.sql import functions as F
 
 from vitrina import SITE_BASE
 from vitrina.functions.cards import CARD_GUARD, CARD_PATTERN
-from vitrina.functions.html import element_text, first_element, has_class, is_descendant, page_text
+from vitrina.functions.html import (
+    descendants,
+    element_by_idx,
+    element_text,
+    first_element,
+    has_class,
+    is_descendant,
+    page_text,
+)
 from vitrina.functions.text import normalize_text, price_value, strip_ws
 from vitrina.functions.urls import resolve_url
 from vitrina.operators.common import explode_positions
@@ -56,9 +64,22 @@ def _selector_pred(kind: str, value):
     raise ValueError(kind)
 
 
+def _first_descendant_match(outer: str, inner: str) -> Column:
+    """First element (document order) with tag ``inner`` inside an element with tag ``outer``."""
+    inside_outer = F.flatten(
+        F.transform(
+            F.filter("elements", lambda a: a["tag"] == F.lit(outer)),
+            lambda a: F.transform(F.filter(descendants(a), lambda d: d["tag"] == F.lit(inner)), lambda d: d["idx"]),
+        )
+    )
+    return element_by_idx(F.try_element_at(F.array_sort(inside_outer), F.lit(1)))
+
+
 def _first_by_selectors(selectors) -> Column:
     """Element text of the first element of the first selector that matches any."""
-    found = [first_element(_selector_pred(k, v)) for k, v in selectors]
+    found = [
+        _first_descendant_match(*v) if k == "desc" else first_element(_selector_pred(k, v)) for k, v in selectors
+    ]
     return F.coalesce(*[F.when(f.isNotNull(), element_text(f)) for f in found])
 
 
@@ -332,9 +353,7 @@ def related_projects(pages: DataFrame, base_url: str = SITE_BASE, keep: tuple[st
     from vitrina.functions.text import normalize_url, url_project_id
 
     def inside(card: Column, pred) -> Column:
-        return F.try_element_at(
-            F.filter("elements", lambda d: is_descendant(d, card) & pred(d)), F.lit(1)
-        )
+        return F.try_element_at(F.filter(descendants(card), pred), F.lit(1))
 
     def card_struct(c: Column) -> Column:
         btn = inside(c, lambda d: (d["tag"] == "a") & has_class(d, CAROUSEL_BTN)
@@ -408,16 +427,24 @@ def developer_project_links(pages: DataFrame, base_url: str = SITE_BASE) -> Data
         "elements", lambda d: (d["tag"] == "a") & F.map_contains_key(d["attrs"], "href") & in_scope(d)
     )
 
-    def in_result_heading(a: Column) -> Column:
-        return F.exists(
-            "elements",
-            lambda h: (h["tag"] == "h2") & is_descendant(a, h) & F.exists(
-                "elements",
-                lambda c: (c["tag"] == "div") & has_class(c, RESULT_CARD) & is_descendant(h, c),
+    # Anchors with href inside an h2 inside a result card, found by walking down
+    # from each card; an anchor reached twice only repeats a link, which the
+    # final distinct removes.
+    heading_anchors = F.flatten(
+        F.transform(
+            F.filter("elements", lambda c: (c["tag"] == "div") & has_class(c, RESULT_CARD)),
+            lambda c: F.flatten(
+                F.transform(
+                    F.filter(descendants(c), lambda h: h["tag"] == "h2"),
+                    lambda h: F.filter(
+                        descendants(h),
+                        lambda a: (a["tag"] == "a") & F.map_contains_key(a["attrs"], "href") & in_scope(a),
+                    ),
+                )
             ),
         )
-
-    heading_hrefs = F.transform(F.filter(anchors_in_scope, in_result_heading), lambda a: strip_ws(a["attrs"]["href"]))
+    )
+    heading_hrefs = F.transform(heading_anchors, lambda a: strip_ws(a["attrs"]["href"]))
     counted = F.filter(
         F.transform(
             heading_hrefs,
