@@ -4,7 +4,9 @@ Timestamps are UTC instants; every date the jobs derive is computed in UTC
 regardless of the session zone, but pinning the session to UTC keeps printed
 values readable. Arrow batches carry whole HTML pages into the one Python step,
 so the batch size is kept small enough that a batch of the largest pages stays
-well inside a Python worker's memory.
+well inside a Python worker's memory. Streaming state (the current outcome per
+run and URL, kept without a watermark so late results still count) lives in the
+RocksDB state store, which keeps large state on local disk instead of the heap.
 """
 
 from __future__ import annotations
@@ -17,6 +19,8 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.execution.arrow.maxRecordsPerBatch": "256",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.ui.enabled": "false",
     "spark.driver.memory": "8g",
 }
