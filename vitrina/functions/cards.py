@@ -50,19 +50,6 @@ CARD_GUARD = (
     r"(?=.*?m(?:²|2|Â²))(?=.*?piso)(?=.*?dorm)(?=.*?ba(?:ñ|Ã±)o)"
 )
 
-CARD_FIELDS = [
-    "modelo",
-    "area_m2",
-    "precio_desde",
-    "moneda",
-    "unidades_disponibles",
-    "piso_min",
-    "piso_max",
-    "dormitorios",
-    "banos",
-    "raw",
-    "parse_ok",
-]
 
 
 # One pass yields every field: the anchored grammar, extended to the end of the

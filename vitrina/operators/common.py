@@ -43,14 +43,6 @@ def global_rank(df: DataFrame, order: list[Column], name: str = "rank") -> DataF
     )
 
 
-def dedupe_copies(df: DataFrame, keys: list[str]) -> DataFrame:
-    """Keep one of each group of rows that are copies of each other on ``keys``.
-
-    Only for rows the data promises to be identical when equal on ``keys``.
-    """
-    return df.dropDuplicates(keys)
-
-
 def spread(df: DataFrame) -> DataFrame:
     """Spread rows over all cores before CPU-heavy per-row work, when needed.
 

@@ -56,11 +56,6 @@ def _selector_pred(kind: str, value):
         return lambda e: F.coalesce(e["attrs"]["data-testid"] == F.lit(value), F.lit(False))
     if kind == "tag":
         return lambda e: e["tag"] == F.lit(value)
-    if kind == "desc":
-        outer, inner = value
-        return lambda e: (e["tag"] == F.lit(inner)) & F.exists(
-            F.col("elements"), lambda a: (a["tag"] == F.lit(outer)) & is_descendant(e, a)
-        )
     raise ValueError(kind)
 
 
