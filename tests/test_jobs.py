@@ -392,3 +392,26 @@ def test_options_valid_only_and_innermost(spark):
     inner = P.with_cards(df, innermost_only=True).first()["card_texts"]
     assert len(every) == 4
     assert inner == ["Modelo A Desde S/ 1 m² x", "Modelo B Desde S/ 2 m² inner"]
+
+
+def test_resume_processes_only_pending_urls(spark):
+    from vitrina.plans import ledger
+
+    tables = data_dir("sf0.01")
+    out = spark.conf.get("spark.checkpoint.dir") + "/resume-ledger"
+    full = {r["url"]: r for r in ledger.capture_batch_run(spark, tables, run_id="r9", ledger_dir=out).collect()}
+    # A run stopped midway: keep the outcomes of only two of its URLs, as a fresh ledger.
+    stopped = out + "-stopped"
+    kept = sorted(full)[:2]
+    results = spark.read.parquet(f"{out}/url_results/run_id=r9")
+    results.filter(results.url.isin(kept)).write.parquet(f"{stopped}/url_results/run_id=r9")
+    spark.read.parquet(f"{out}/runs/run_id=r9").write.parquet(f"{stopped}/runs/run_id=r9")
+    resumed = {r["url"]: r for r in ledger.resume_batch_run(spark, tables, "r9", stopped).collect()}
+    ok_kept = {u for u in kept if full[u]["status"] == "ok"}
+    assert set(resumed) == set(full) - ok_kept
+    assert all(resumed[u]["status"] == full[u]["status"] for u in resumed)
+    results = spark.read.parquet(f"{stopped}/url_results/run_id=r9")
+    assert {r["url"] for r in results.collect()} == set(full)
+    run = spark.read.parquet(f"{stopped}/runs/run_id=r9").first()
+    if all(r["status"] == "ok" for r in full.values()):
+        assert run["ok_count"] == len(full)

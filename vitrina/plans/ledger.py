@@ -95,13 +95,15 @@ def batch_resume_pending(
     return pending_urls(table(spark, tables_dir, "url_lines"), _results(spark, tables_dir), list_name, run_id)
 
 
-def batch_outcomes(url_lines: DataFrame, captures: DataFrame, list_name: str, cut: dt.datetime) -> DataFrame:
+def batch_outcomes(url_lines: DataFrame, captures: DataFrame, list_name: str, cut: dt.datetime,
+                   urls: DataFrame | None = None) -> DataFrame:
     """One outcome per listed URL from its newest static capture at or before ``cut``.
 
     Returns url, status, capture_id, card counts and the page columns needed
-    to write silver rows for the ok ones.
+    to write silver rows for the ok ones. ``urls`` (pos, url) restricts the
+    list, as when a stopped run resumes.
     """
-    urls = raw_list_urls(url_lines, list_name)
+    urls = raw_list_urls(url_lines, list_name) if urls is None else urls
     static = captures.filter((F.col("capture_mode") == "static") & (F.col("scraped_at") <= F.lit(cut)))
     candidates = static.select("capture_id", "url", "scraped_at").join(urls.select("url"), "url", "left_semi")
     chosen = L.newest_capture_per(candidates, ["url"])
@@ -202,3 +204,59 @@ def capture_batch_run(
         now.alias("ended_at"),
     ).write.mode("overwrite").parquet(path("runs"))
     return staged.select("url", "status", "capture_id", "tipologias_rows", "parse_ok_rows", "parse_fail_rows")
+
+
+def resume_batch_run(
+    spark: SparkSession,
+    tables_dir: str,
+    run_id: str,
+    ledger_dir: str,
+    list_name: str | None = None,
+    cut: dt.datetime | None = None,
+) -> DataFrame:
+    """Resume a stopped batch run: process only the URLs still lacking an ok outcome.
+
+    New outcomes are appended to the run's own url_results folder (no new run
+    is opened); the run row gets its final ok and fail counts only when no URL
+    of the list is pending afterwards. Returns the outcomes of this resume.
+    """
+    url_lines = table(spark, tables_dir, "url_lines")
+    list_name = list_name or default_list(spark, tables_dir)
+    cut = cut or latest_capture_time(spark, tables_dir)
+    results_path = f"{ledger_dir}/url_results/run_id={run_id}"
+    run_results = spark.read.parquet(results_path).select(F.lit(run_id).alias("run_id"), "*")
+    pending = pending_urls(url_lines, run_results, list_name, run_id).select("pos", "url")
+    outcomes = batch_outcomes(url_lines, table(spark, tables_dir, "captures"), list_name, cut, urls=pending)
+    staged_path = f"{ledger_dir}/_resume/run_id={run_id}"
+    outcomes.write.mode("overwrite").parquet(staged_path)
+    staged = spark.read.parquet(staged_path)
+    staged.select(
+        "url", "status", "http_status",
+        F.when(F.col("status") == "ok", F.lit(None).cast("string"))
+        .when(F.col("capture_id").isNull(), F.lit("no_capture"))
+        .when(F.col("http_status").isNull(), F.lit("no_response"))
+        .when(F.col("http_status") != 200, F.lit("http_error"))
+        .otherwise(F.lit("empty_page")).alias("error_type"),
+        F.lit(None).cast("string").alias("error_msg"), F.lit(None).cast("bigint").alias("duration_ms"),
+        F.when(F.col("status") == "ok", F.sha2("html", 256)).alias("html_sha256"),
+        F.lit(None).cast("bigint").alias("extracted_cards_count"),
+        "tipologias_rows", "parse_ok_rows", "parse_fail_rows", F.current_timestamp().alias("created_at"),
+    ).write.mode("append").parquet(results_path)
+
+    after = spark.read.parquet(results_path).select(F.lit(run_id).alias("run_id"), "*")
+    if pending_urls(url_lines, after, list_name, run_id).isEmpty():
+        latest = L.ledger_latest(after)
+        runs_path = f"{ledger_dir}/runs/run_id={run_id}"
+        opened = spark.read.parquet(runs_path).select("source", "started_at", "urls_count")
+        counts = latest.agg(
+            F.count_if(F.col("status") == "ok").alias("ok_count"),
+            F.count_if(F.col("status") == "fail").alias("fail_count"),
+        ).first()
+        row = opened.first()
+        spark.createDataFrame(
+            [(row["source"], row["started_at"], row["urls_count"], counts["ok_count"], counts["fail_count"],
+              dt.datetime.now(dt.timezone.utc))],
+            "source string, started_at timestamp, urls_count bigint, ok_count bigint, fail_count bigint, "
+            "ended_at timestamp",
+        ).write.mode("overwrite").parquet(runs_path)
+    return staged.select("url", "status", "capture_id", "tipologias_rows", "parse_ok_rows", "parse_fail_rows")
