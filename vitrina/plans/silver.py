@@ -90,11 +90,13 @@ def content_fingerprint(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def silver_validate(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Quarantine inconsistent silver rows; the quarantine is returned."""
-    _, bad = S.silver_validate(_typologies(spark, tables_dir))
-    out = work_dir(spark, "silver_quarantine")
-    bad.write.parquet(out)
-    return spark.read.parquet(out).select("url", "scraped_at", "card_pos", "reason")
+    """Split silver rows: passing rows stay in silver, inconsistent ones go to quarantine (returned)."""
+    out = work_dir(spark, "silver_validate")
+    checked = _typologies(spark, tables_dir).withColumn("reason", S.silver_check_reason())
+    destination = F.when(F.col("reason").isNull(), F.lit("silver")).otherwise(F.lit("quarantine"))
+    checked.withColumn("destination", destination).write.partitionBy("destination").parquet(out)
+    stored = spark.read.parquet(out)
+    return stored.filter(F.col("destination") == "quarantine").select("url", "scraped_at", "card_pos", "reason")
 
 
 def price_per_m2(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -128,7 +130,8 @@ def report_tables(spark: SparkSession, tables_dir: str, per_project: bool = Fals
     M.project_metrics(consolidated.drop("precio_m2")).write.parquet(f"{out}/project_metrics")
     M.global_metrics(consolidated.drop("precio_m2")).write.parquet(f"{out}/global_metrics")
     if per_project:
-        consolidated.filter(F.col("proyecto").isNotNull()).write.partitionBy("proyecto").parquet(f"{out}/by_project")
+        split = consolidated.filter(F.col("proyecto").isNotNull()).hint("rebalance", "proyecto")
+        split.write.partitionBy("proyecto").parquet(f"{out}/by_project")
     return consolidated
 
 
