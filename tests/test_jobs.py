@@ -415,3 +415,40 @@ def test_resume_processes_only_pending_urls(spark):
     run = spark.read.parquet(f"{stopped}/runs/run_id=r9").first()
     if all(r["status"] == "ok" for r in full.values()):
         assert run["ok_count"] == len(full)
+
+
+def test_ledger_stream_survives_restart_with_late_rows(spark):
+    import os
+
+    from pyspark.sql import functions as F
+
+    from vitrina.operators.ledger import ledger_latest
+    from vitrina.streaming import jobs as J
+
+    tables = data_dir("sf0.01")
+    results = spark.read.parquet(f"{tables}/url_results.parquet")
+    folder = spark.conf.get("spark.checkpoint.dir") + "/stream-restart"
+    inbox, out = f"{folder}/inbox", f"{folder}/out"
+    os.makedirs(inbox, exist_ok=True)
+    import datetime as dt
+
+    import pyarrow as pa
+    import pyarrow.compute as pc
+
+    table = pq.read_table(f"{tables}/url_results.parquet")
+    median = results.agg(F.percentile_approx("created_at", 0.5)).first()[0].replace(tzinfo=dt.timezone.utc)
+    cut = pa.scalar(median, type=table.schema.field("created_at").type)
+    # Newer rows arrive first; older (late) rows arrive after the restart.
+    pq.write_table(table.filter(pc.greater_equal(table["created_at"], cut)), f"{inbox}/a.parquet")
+    schema = results.schema
+
+    def run_once():
+        stream = J.read_stream(spark, inbox, schema, max_files=1)
+        J.wait(J.ledger_latest_stream(stream, out, f"{folder}/checkpoint", available_now=True))
+
+    run_once()
+    pq.write_table(table.filter(pc.less(table["created_at"], cut)), f"{inbox}/b.parquet")
+    run_once()
+    got = sorted((r["run_id"], r["url"], r["created_at"]) for r in J.current_from_updates(spark, out).collect())
+    expected = sorted((r["run_id"], r["url"], r["created_at"]) for r in ledger_latest(results).collect())
+    assert got == expected
