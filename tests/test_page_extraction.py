@@ -173,3 +173,26 @@ def test_empty_page_diagnosis(spark, scale_pages):
             assert {k: g[k] for k in flags} == flags
             assert g["likely_dynamic"] == any(flags.values())
     assert set(got) == expected
+
+
+def test_rendered_capture_queue(spark, scale_pages):
+    scale, caps, trees = scale_pages
+    all_caps = pq.read_table(f"{data_dir(scale)}/captures.parquet").to_pylist()
+    newest = {}
+    for c in all_caps:
+        if c["capture_mode"] == "static" and c["http_status"] == 200 and c["html"] is not None:
+            k = c["url"]
+            if k not in newest or (c["scraped_at"], c["capture_id"]) > (newest[k]["scraped_at"], newest[k]["capture_id"]):
+                newest[k] = c
+    rendered = {}
+    for c in all_caps:
+        if c["capture_mode"] == "rendered" and c["html"] is not None:
+            rendered[c["url"]] = max(rendered.get(c["url"], c["scraped_at"]), c["scraped_at"])
+    expected = set()
+    for url, c in newest.items():
+        root = trees[c["capture_id"]]
+        if not R.cards(root)[1] and any(R.signals(root, c["html"]).values()):
+            if url not in rendered or rendered[url] < c["scraped_at"]:
+                expected.add((url, c["capture_id"]))
+    got = {(r["url"], r["capture_id"]) for r in pages.rendered_capture_queue(spark, data_dir(scale)).collect()}
+    assert got == expected

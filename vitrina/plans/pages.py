@@ -11,7 +11,7 @@ from vitrina.functions.text import storage_key, utc_date
 from vitrina.operators import pages as P
 from vitrina.operators import silver as S
 from vitrina.operators.common import explode_positions
-from vitrina.operators.ledger import page_parse_stats, url_results_from_captures
+from vitrina.operators.ledger import newest_capture_per, page_parse_stats, url_results_from_captures
 from vitrina.plans.base import table, work_dir
 from vitrina.sources.sinks import write_by_day
 
@@ -101,6 +101,34 @@ def empty_page_diagnosis(spark: SparkSession, tables_dir: str) -> DataFrame:
     return flags.withColumn("likely_dynamic", likely)
 
 
+def rendered_capture_queue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """URLs to capture rendered next: the newest fetched static page found no cards and looks
+    client-rendered, and no rendered capture of the URL is newer than it.
+
+    Only each URL's newest static page is parsed; the newest rendered time per
+    URL is an aggregate, so a URL with many captures costs one row per task.
+    """
+    captures = table(spark, tables_dir, "captures")
+    static = S.fetched_pages(captures).filter(F.col("capture_mode") == "static")
+    newest = newest_capture_per(static.select("capture_id", "url", "scraped_at"), ["url"])
+    pages = static.join(newest.select("capture_id"), "capture_id", "left_semi").select(
+        "capture_id", "url", "scraped_at", "html"
+    )
+    carded = P.with_cards(with_page_tree(pages, keep_html=True))
+    empty = carded.filter(F.coalesce(F.size("card_texts"), F.lit(0)) == 0)
+    flags = P.dynamic_page_signals(empty, keep=("url", "scraped_at"))
+    hints = ["has_react", "has_nextjs_data", "has_vue", "has_angular", "many_scripts", "few_text"]
+    likely = F.lit(False)
+    for h in hints:
+        likely = likely | F.col(h)
+    rendered = captures.filter((F.col("capture_mode") == "rendered") & F.col("html").isNotNull()).groupBy("url").agg(
+        F.max("scraped_at").alias("last_rendered_at")
+    )
+    queue = flags.filter(likely).join(rendered, "url", "left")
+    queue = queue.filter(F.col("last_rendered_at").isNull() | (F.col("last_rendered_at") < F.col("scraped_at")))
+    return queue.select("url", "capture_id", "scraped_at", *hints, "last_rendered_at")
+
+
 def text_locator(spark: SparkSession, tables_dir: str, needle: str = "precio") -> DataFrame:
     """Elements whose text contains ``needle``, with a preview and a readable path."""
     return P.text_locator(_tree(spark, tables_dir), needle)
