@@ -1,9 +1,10 @@
 import os
 import tempfile
+import uuid
 
 import pytest
 
-from vitrina.session import build_session
+from vitrina.session import build_session, checkpoint_root
 
 
 def data_dir(scale: str) -> str:
@@ -14,17 +15,23 @@ def data_dir(scale: str) -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    # Tests own their session, so they may name their own checkpoint folder.
-    checkpoints = tempfile.mkdtemp(prefix="vitrina-test-")
     session = build_session(
         "local[4]",
         "vitrina-tests",
-        **{
-            "spark.sql.shuffle.partitions": "8",
-            "spark.checkpoint.dir": checkpoints,
-            "spark.ui.showConsoleProgress": "false",
-        },
+        **{"spark.sql.shuffle.partitions": "8", "spark.ui.showConsoleProgress": "false"},
     )
     session.sparkContext.setLogLevel("ERROR")
+    # Keep the checkpoint folder the environment names; only when none is set
+    # do the tests take a fresh temporary one.
+    if not session.conf.get("spark.checkpoint.dir", None) and session.sparkContext.getCheckpointDir() is None:
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="vitrina-test-"))
     yield session
     session.stop()
+
+
+def scratch_dir(spark) -> str:
+    """A fresh local folder for one test's own files, under the session's checkpoint folder."""
+    root = checkpoint_root(spark)
+    if root.startswith("file:"):
+        root = "/" + root[len("file:"):].lstrip("/")
+    return f"{root}/tests/{uuid.uuid4().hex}"

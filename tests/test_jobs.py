@@ -5,7 +5,7 @@ import json
 import pyarrow.parquet as pq
 
 from tests.compare import duck
-from tests.conftest import data_dir
+from tests.conftest import data_dir, scratch_dir
 from vitrina.plans import gold
 
 
@@ -168,7 +168,7 @@ def test_csv_and_url_list_round_trips(spark):
     from vitrina.operators.links import url_list_lines
     from vitrina.sources.sinks import write_edges_csv, write_url_lists
 
-    out = spark.conf.get("spark.checkpoint.dir") + "/roundtrip"
+    out = scratch_dir(spark) + "/roundtrip"
     # Made-up edges for the test: commas, quotes, line breaks, nulls and empty text.
     rows = [("s1", "o1", None, 'a "quoted", title', "S/ 1,000", ""), ("s1", "o1", "7", "two\nlines", None, "x")]
     edges = spark.createDataFrame(rows, "seed_url string, other_url string, other_project_id string, "
@@ -315,7 +315,7 @@ def test_capture_summary_and_batch_run(spark):
            for r in pages.captures_to_silver(spark, tables).collect()}
     assert got == summary
 
-    out = spark.conf.get("spark.checkpoint.dir") + "/ledger"
+    out = scratch_dir(spark) + "/ledger"
     first = sorted(map(tuple, ledger.capture_batch_run(spark, tables, run_id="r1", ledger_dir=out).collect()))
     again = sorted(map(tuple, ledger.capture_batch_run(spark, tables, run_id="r1", ledger_dir=out).collect()))
     assert first == again
@@ -330,7 +330,7 @@ def test_silver_scan_reads_drifted_files(spark):
 
     from vitrina.sources.silver import TYPOLOGY_SCHEMA, read_silver
 
-    folder = spark.conf.get("spark.checkpoint.dir") + "/drifted"
+    folder = scratch_dir(spark) + "/drifted"
     import os
 
     os.makedirs(folder, exist_ok=True)
@@ -354,7 +354,7 @@ def test_loose_pages_and_file_manifest(spark):
 
     from vitrina.sources.files import file_manifest, loose_pages
 
-    folder = spark.conf.get("spark.checkpoint.dir") + "/loose"
+    folder = scratch_dir(spark) + "/loose"
     os.makedirs(folder, exist_ok=True)
     # Made-up archived pages for the test, one with non-ASCII text.
     pages = {"https-site-a-1__raw.html": "<h1>Ágata</h1>", "https-site-b-2.html": "<p>x</p>"}
@@ -398,7 +398,7 @@ def test_resume_processes_only_pending_urls(spark):
     from vitrina.plans import ledger
 
     tables = data_dir("sf0.01")
-    out = spark.conf.get("spark.checkpoint.dir") + "/resume-ledger"
+    out = scratch_dir(spark) + "/resume-ledger"
     full = {r["url"]: r for r in ledger.capture_batch_run(spark, tables, run_id="r9", ledger_dir=out).collect()}
     # A run stopped midway: keep the outcomes of only two of its URLs, as a fresh ledger.
     stopped = out + "-stopped"
@@ -427,7 +427,7 @@ def test_ledger_stream_survives_restart_with_late_rows(spark):
 
     tables = data_dir("sf0.01")
     results = spark.read.parquet(f"{tables}/url_results.parquet")
-    folder = spark.conf.get("spark.checkpoint.dir") + "/stream-restart"
+    folder = scratch_dir(spark) + "/stream-restart"
     inbox, out = f"{folder}/inbox", f"{folder}/out"
     os.makedirs(inbox, exist_ok=True)
     import datetime as dt
