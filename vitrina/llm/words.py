@@ -47,11 +47,22 @@ class Words:
     start: np.ndarray  #: where each word begins and ends in data
     end: np.ndarray
     first: np.ndarray
+    values: np.ndarray  #: a random number for each byte
 
     def texts(self) -> np.ndarray:
         """The text that each word belongs to."""
         return np.repeat(np.arange(len(self.first) - 1), np.diff(self.first))
 
+    def beginnings(self, size: int) -> np.ndarray:
+        """Hashes of the words' first ``size`` bytes; a shorter word has its own hash."""
+        out = self.hash.copy()
+        long = np.flatnonzero(self.end - self.start >= size)
+        part = np.full(len(long), size, np.uint64)
+        for i in range(size):
+            part = mixed(part + self.values[self.data[self.start[long] + i]])
+        out[long] = part
+        return out
+
     def shingles(self, size: int) -> tuple[np.ndarray, np.ndarray]:
         """Hashes of all runs of ``size`` words inside a text, and the index of each one's first word."""
         n = len(self.hash) - size + 1
@@ -90,4 +101,4 @@ def words(texts: list[str | None], separators: bytes = WHITE_SPACE, lower: bool
         np.cumsum(values[data[low:high]] * power[: high - low], out=sums[1:])
         hashed[i:k] = (sums[end[i:k] - low] - sums[start[i:k] - low]) * inverse[start[i:k] - low]
         i = k
-    return Words(data, text_at, mixed(hashed), start, end, np.searchsorted(start, text_at))
+    return Words(data, text_at, mixed(hashed), start, end, np.searchsorted(start, text_at), values)
