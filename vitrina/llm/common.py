@@ -26,6 +26,19 @@ def settled(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+#: Rows of ids that every task may be sent, at most: some tens of megabytes.
+SENT_ROWS = 1_000_000
+
+
+def join_ids(df: DataFrame, ids: DataFrame, on: str, how: str = "inner") -> DataFrame:
+    """``df`` joined with a table of ids, which goes to every task if it has at most `SENT_ROWS` rows.
+
+    Wide rows of ``df`` then stay where they are. A longer table is joined by shuffling both.
+    """
+    ids = settled(ids)
+    return df.join(F.broadcast(ids) if ids.limit(SENT_ROWS + 1).count() <= SENT_ROWS else ids, on, how)
+
+
 def slices(batches: Iterable[pa.RecordBatch], column: str = "text", limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cuts Arrow batches so that each holds about ``limit`` bytes of ``column`` at most.
 
