@@ -24,32 +24,54 @@ from vitrina.llm.common import slices
 from vitrina.llm.tokens import encoder, tokenizer_json
 from vitrina.plans.base import table, work_dir
 
-BLOCK_IDS = 1 << 17
+BLOCK_IDS = 1 << 16
 END_ID = 1
 
 #: (ids in a word, bits of each) by selector; selector 0 marks an escape.
 LAYOUTS = [(1, 60), (60, 1), (30, 2), (20, 3), (15, 4), (12, 5), (10, 6), (8, 7), (7, 8), (6, 10), (5, 12), (4, 15), (3, 20), (2, 30), (1, 60)]
 
+_COUNTS = np.array([n for n, _ in LAYOUTS])
+
 BLOCK = "shard int, block int, n_ids int, ids binary, doc_ids array<bigint>, doc_starts array<int>"
 
 
+def sizes(values: np.ndarray) -> np.ndarray:
+    """The fewest bits of a layout that hold each value, and 64 where none does."""
+    out = np.full(len(values), 64, np.uint8)
+    for bits in sorted({b for _, b in LAYOUTS}, reverse=True):
+        np.copyto(out, bits, where=values < np.uint64(1 << bits))
+    return out
+
+
+#: `sizes` of the ids that vocabularies mostly have.
+_SIZES = sizes(np.arange(1 << 16, dtype=np.uint64))
+
+
 def pack_words(values: np.ndarray) -> bytes:
     """Codes unsigned 64-bit integers; each word takes as many as fit."""
     values = np.asarray(values, np.uint64)
     n = len(values)
     padded = np.concatenate([values, np.zeros(60, np.uint64)])
-    step, chosen = np.ones(n, np.int64), np.zeros(n, np.int64)
+    size = _SIZES[padded] if n and values.max() < len(_SIZES) else sizes(padded)
+    chosen = np.zeros(n, np.uint8)
     for selector in range(len(LAYOUTS) - 1, 0, -1):
         count, bits = LAYOUTS[selector]
-        wide = np.concatenate([[0], np.cumsum(padded >> np.uint64(bits) != 0)])
-        fits = wide[count : count + n] == wide[:n]
-        step[fits], chosen[fits] = count, selector
+        fits = size <= bits
+        if not fits[:n].any():
+            continue
+        have = 1  # fits[i] tells of the next `have` values
+        while have < count:
+            more = min(have, count - have)
+            fits = fits[:-more] & fits[more:]
+            have += more
+        np.copyto(chosen, selector, where=fits[:n])
+    step = _COUNTS[chosen]
     starts, at, steps = [], 0, step.tolist()
     while at < n:
         starts.append(at)
         at += steps[at]
     starts = np.array(starts, np.int64)
-    selectors = chosen[starts]
+    selectors = chosen[starts].astype(np.int64)
     out = selectors.astype(np.uint64) << np.uint64(60)
     for selector in np.unique(selectors):
         mine = np.flatnonzero(selectors == selector)
@@ -67,7 +89,7 @@ def unpack_words(coded: bytes, n: int) -> np.ndarray:
     data = np.frombuffer(coded, "<u8")
     coded_words, escapes = data[1 : 1 + int(data[0])], data[1 + int(data[0]) :]
     selectors = (coded_words >> np.uint64(60)).astype(np.int64)
-    counts = np.array([x for x, _ in LAYOUTS])[selectors]
+    counts = _COUNTS[selectors]
     at = np.cumsum(counts) - counts
     out = np.zeros(n + 60, np.uint64)
     for selector in np.unique(selectors):

@@ -6,8 +6,8 @@ import os
 
 import numpy as np
 
-#: Words whose ids a worker keeps; then it starts anew.
-KEPT_WORDS = 400_000
+#: Words whose ids a worker keeps, in about 200 MB; then it starts anew.
+KEPT_WORDS = 1_000_000
 _ENCODERS: dict[bytes, "WordEncoder"] = {}
 
 
