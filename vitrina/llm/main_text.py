@@ -115,7 +115,9 @@ def layout(r: random.Random) -> str:
     middle = _article(r)
     if r.random() < 0.3:
         middle = f'<div class="{r.choice(("wrapper", "container", "page", "row"))}">{middle}{after.pop(0) if after else ""}</div>'
-    html = f"<html><head><title>{_sentence(r, 6)}</title></head><body>{''.join(before)}{middle}{''.join(after)}</body></html>"
+    html = f"{''.join(before)}{middle}{''.join(after)}"
+    if r.random() < 0.75:
+        html = f"<html><head><title>{_sentence(r, 6)}</title></head><body>{html}</body></html>"
     return html[: r.randint(len(html) // 2, len(html))] if r.random() < 0.1 else html
 
 
