@@ -35,3 +35,11 @@ def scratch_dir(spark) -> str:
     if root.startswith("file:"):
         root = "/" + root[len("file:"):].lstrip("/")
     return f"{root}/tests/{uuid.uuid4().hex}"
+
+
+def parsed_cards(spark, texts) -> dict[str, dict]:
+    """What the card grammar reads in each text."""
+    from vitrina.functions.cards import with_card_fields
+
+    rows = spark.createDataFrame([(t, t) for t in set(texts)] or [("", "")], "key string, text string")
+    return {r["key"]: {k: v for k, v in r.asDict().items() if k != "key"} for r in with_card_fields(rows, "text", drop_text=True).collect()}

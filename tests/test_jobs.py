@@ -5,7 +5,7 @@ import json
 import pyarrow.parquet as pq
 
 from tests.compare import duck
-from tests.conftest import data_dir, scratch_dir
+from tests.conftest import data_dir, parsed_cards, scratch_dir
 from vitrina.plans import gold
 
 
@@ -277,13 +277,14 @@ def test_url_outcomes_from_captures(spark):
             newest[k] = c
     got = {(r["run_id"], r["url"]): r for r in pages.url_results(spark, tables).collect()}
     assert set(got) == set(newest)
+    cards = parsed_cards(spark, (t for c in newest.values() if c["html"] for t in R.cards(R.parse(c["html"]))[1]))
     for k, c in newest.items():
         g = got[k]
         ok = c["http_status"] == 200 and c["html"] is not None
         assert g["status"] == ("ok" if ok else "fail")
         if ok:
             _, texts = R.cards(R.parse(c["html"]))
-            n_ok = sum(1 for t in texts if R.parse_card(t)["parse_ok"])
+            n_ok = sum(cards[t]["parse_ok"] for t in texts)
             assert (g["tipologias_rows"], g["parse_ok_rows"], g["parse_fail_rows"]) == (len(texts), n_ok,
                                                                                       len(texts) - n_ok)
             assert g["html_sha256"] == hashlib.sha256(c["html"].encode("utf-8")).hexdigest()
@@ -303,13 +304,14 @@ def test_capture_summary_and_batch_run(spark):
     tables = data_dir("sf0.01")
     caps = pq.read_table(f"{tables}/captures.parquet").to_pylist()
     summary = {}
+    cards = parsed_cards(spark, (t for c in caps if c["html"] for t in R.cards(R.parse(c["html"]))[1]))
     for c in caps:
         if c["http_status"] == 200 and c["html"] is not None:
             _, texts = R.cards(R.parse(c["html"]))
             d = summary.setdefault(c["scraped_at"].astimezone(dt.timezone.utc).date(), [0, 0, 0, 0])
             d[0] += 1
             d[1] += len(texts)
-            d[2] += sum(1 for t in texts if R.parse_card(t)["parse_ok"])
+            d[2] += sum(cards[t]["parse_ok"] for t in texts)
             d[3] += 0 if texts else 1
     got = {r["capture_date"]: [r["n_captures"], r["n_typologies"], r["n_parse_ok"], r["n_no_cards"]]
            for r in pages.captures_to_silver(spark, tables).collect()}

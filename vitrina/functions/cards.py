@@ -13,60 +13,49 @@ from pyspark.sql import functions as F
 
 from vitrina.functions.text import area_value, collapse_ws, price_value, repair_mojibake
 
-# The card grammar. Groups: 1 'Plano', 2 leading text, 3 units, 4 currency,
-# 5 price, 6 model, 7 area, 8 first floor, 9 last floor, 10 bedrooms,
-# 11 bathrooms. Flags: ignore case (Unicode), dot matches all, Unicode classes.
-# The pattern is anchored at the start: a match found from a later position
-# would also be found from the start, because the leading text absorbs anything.
-CARD_PATTERN = (
-    r"(?isU)^(Plano)?\s*(.+?)\s*(\d+)\s+unidad(?:es)?\s+disponible(?:s)?\s*"
-    r".*?Desde\s*(S/|US\$)\s*([\d.,]+)\s*"
-    r".*?Modelo\s*([A-Za-z0-9_\-]+)\s*"
-    r".*?([\d.,]+)\s*m(?:²|2|Â²)\s*"
-    r".*?Pisos?\s*(\d+)(?:\s*al\s*(\d+))?\s*"
-    r".*?(\d+)\s*dorms?\s*"
-    r".*?(\d+)\s*ba(?:ñ|Ã±)os?\s*"
-)
-
-# The extended card grammar, an option: the leading text may be empty, a bare
-# '$' is a dollar price, the model runs up to the area number (so 'TIPO 5'
-# stays whole), and floors may be a list ('9 y 10', '5, 7, 9') read as its range.
-# Groups: 1 'Plano', 2 leading text, 3 units, 4 currency, 5 price, 6 model,
-# 7 area, 8 floor list, 9 last floor, 10 bedrooms, 11 bathrooms.
-EXTENDED_CARD_PATTERN = (
-    r"(?isU)^(Plano)?\s*(.*?)\s*(\d+)\s+unidad(?:es)?\s+disponible(?:s)?\s*"
-    r".*?Desde\s*(S/|US\$|\$)\s*([\d.,]+)\s*"
-    r".*?Modelo\s*([A-Za-z0-9_\-]+(?:\s+[A-Za-z0-9_\-]+)*?)\s*"
-    r"([\d.,]+)\s*m(?:²|2|Â²)\s*"
-    r".*?Pisos?\s*(\d+(?:\s*(?:,|y)\s*\d+)*)(?:\s*al\s*(\d+))?\s*"
-    r".*?(\d+)\s*dorms?\s*"
-    r".*?(\d+)\s*ba(?:ñ|Ã±)os?\s*"
-)
-
-# Cheap necessary condition: every keyword of the grammar occurs somewhere.
-# Blocks failing it skip the backtracking match entirely.
-CARD_GUARD = (
-    r"(?isU)^(?=.*?unidad)(?=.*?disponible)(?=.*?desde)(?=.*?modelo)"
-    r"(?=.*?m(?:²|2|Â²))(?=.*?piso)(?=.*?dorm)(?=.*?ba(?:ñ|Ã±)o)"
-)
+# What a card says, in its order. Each part is an atomic group: once found at its first
+# place, it isn't sought again when a later part is missing, since a later place would
+# leave that part even less text. So a text is read about once, however many cards it
+# holds. Parts whose characters can overlap (model and area, floors and bedrooms) share one group.
+_AREA_UNIT = "m(?:²|2|Â²)"
+_NUMBER = r"[\d.,]+"
+_MODEL = r"[A-Za-z0-9_\-]+"
 
+_BEDROOMS = r".*?(\d+)\s*dorm)"
+_BATHROOMS = r"(?>.*?(\d+)\s*bañ(?:Ã±)?o)"
+CARD_PATTERN = "(?isU)^" + "".join([
+    r"(?>(?:Plano)?\s*.+?(\d+)\s+unidad(?:es)?\s+disponible)",
+    rf"(?>.*?Desde\s*(S/|US\$)\s*({_NUMBER}))",
+    rf"(?>.*?Modelo\s*(?={_MODEL}))(?>({_MODEL}).*?({_NUMBER})\s*{_AREA_UNIT})",
+    r"(?>.*?Pisos?\s*(?=\d))(?>(\d+)(?:\s*al\s*(\d+))?" + _BEDROOMS,
+    _BATHROOMS,
+])
 
+# An option for looser cards: nothing need stand before the units, a bare '$' is a dollar
+# price, the model has up to eight words and ends at the area, and floors may be a list
+# ('9 y 10', '5, 7, 9') read as its range.
+EXTENDED_CARD_PATTERN = "(?isU)^" + "".join([
+    r"(?>(?:Plano)?.*?(\d+)\s+unidad(?:es)?\s+disponible)",
+    rf"(?>.*?Desde\s*(S/|US\$|\$)\s*({_NUMBER}))",
+    rf"(?>.*?Modelo\s*({_MODEL}(?:\s+{_MODEL}){{0,7}}?)\s*({_NUMBER})\s*{_AREA_UNIT})",
+    r"(?>.*?Pisos?\s*(?=\d))(?>(\d+(?:\s*(?:,|y)\s*\d+)*)(?:\s*al\s*(\d+))?" + _BEDROOMS,
+    _BATHROOMS,
+])
 
 # One pass yields every field: the anchored grammar, extended to the end of the
-# text, is replaced by a marker and the numbered groups joined by a delimiter.
+# text, is replaced by a marker and the groups joined by a delimiter.
 # Neither private-use character can occur inside a captured field.
 _MARK = "\ue001"
 _SEP = "\ue000"
-_FIELD_GROUPS = list(range(3, 12))
-_CARD_REPLACEMENT = _MARK + _SEP.join(f"${i}" for i in _FIELD_GROUPS)
+_FIELDS = ["units", "currency", "price", "model", "area", "floor", "last_floor", "bedrooms", "bathrooms"]
+_CARD_REPLACEMENT = _MARK + _SEP.join(f"${i}" for i in range(1, len(_FIELDS) + 1))
 
 
 def with_card_fields(df: DataFrame, text_col: str, drop_text: bool = False, extended: bool = False) -> DataFrame:
     """Add the typed card fields, ``raw`` and ``parse_ok`` parsed from ``text_col``.
 
     Staged so each step stays small: the normalised text; then one regular
-    expression pass (skipped when a keyword is missing) that rewrites a
-    matching text into its delimited fields; then the typed values. A text the
+    expression pass that rewrites a matching text into its delimited fields; then the typed values. A text the
     grammar does not match comes out of the rewrite unchanged. ``extended``
     uses the extended grammar above.
     """
@@ -76,40 +65,38 @@ def with_card_fields(df: DataFrame, text_col: str, drop_text: bool = False, exte
     staged = df.withColumn("_card_ws", collapse_ws(F.col(text_col))).withColumn(
         "raw", F.coalesce(repair_mojibake(F.col("_card_ws")), F.lit(""))
     ).drop("_card_ws")
-    rewritten = F.when(
-        F.col("raw").rlike(CARD_GUARD), F.regexp_replace("raw", pattern, _CARD_REPLACEMENT)
-    ).otherwise(F.col("raw"))
+    rewritten = F.regexp_replace("raw", pattern, _CARD_REPLACEMENT)
     # Produced by a one-row generator: a later filter on parse_ok then stays
     # above it instead of being pushed down and running the pattern twice.
     staged = staged.select("*", F.explode(F.array(rewritten)).alias("_card_res"))
     ok = F.col("_card_res") != F.col("raw")
     fields = F.split(F.substring("_card_res", 2, 1 << 30), _SEP, -1)
     staged = staged.withColumn("_card_ok", ok).withColumn("_card_f", F.when(ok, fields))
-    g = {i: F.nullif(F.col("_card_f")[k], F.lit("")) for k, i in enumerate(_FIELD_GROUPS)}
+    g = {i: F.nullif(F.col("_card_f")[k], F.lit("")) for k, i in enumerate(_FIELDS)}
     ok = F.col("_card_ok")
     null_long = F.lit(None).cast("bigint")
-    floors_min, floors_max = g[8].try_cast("bigint"), F.coalesce(g[9], g[8]).try_cast("bigint")
-    currency = g[4]
+    floors_min, floors_max = g["floor"].try_cast("bigint"), F.coalesce(g["last_floor"], g["floor"]).try_cast("bigint")
+    currency = g["currency"]
     if extended:
-        floor_list = F.transform(F.split(g[8], r"\s*(?:,|y)\s*"), lambda x: x.try_cast("bigint"))
+        floor_list = F.transform(F.split(g["floor"], r"\s*(?:,|y)\s*"), lambda x: x.try_cast("bigint"))
         floors_min = F.array_min(floor_list)
-        floors_max = F.coalesce(g[9].try_cast("bigint"), F.array_max(floor_list))
-        currency = F.when(g[4] == "$", F.lit("US$")).otherwise(g[4])
+        floors_max = F.coalesce(g["last_floor"].try_cast("bigint"), F.array_max(floor_list))
+        currency = F.when(g["currency"] == "$", F.lit("US$")).otherwise(g["currency"])
 
     def pick(parsed: Column, rejected: Column) -> Column:
         return F.when(ok, parsed).otherwise(rejected)
 
     out = staged.select(
         "*",
-        pick(F.coalesce(g[6], F.lit("")), F.lit("")).alias("modelo"),
-        pick(area_value(g[7], normalized=True), area_value("raw", normalized=True)).alias("area_m2"),
-        pick(price_value(g[5], normalized=True), price_value("raw", normalized=True)).alias("precio_desde"),
+        pick(F.coalesce(g["model"], F.lit("")), F.lit("")).alias("modelo"),
+        pick(area_value(g["area"], normalized=True), area_value("raw", normalized=True)).alias("area_m2"),
+        pick(price_value(g["price"], normalized=True), price_value("raw", normalized=True)).alias("precio_desde"),
         pick(currency, F.lit(None).cast("string")).alias("moneda"),
-        pick(g[3].try_cast("bigint"), null_long).alias("unidades_disponibles"),
+        pick(g["units"].try_cast("bigint"), null_long).alias("unidades_disponibles"),
         pick(floors_min, null_long).alias("piso_min"),
         pick(floors_max, null_long).alias("piso_max"),
-        pick(g[10].try_cast("bigint"), null_long).alias("dormitorios"),
-        pick(g[11].try_cast("bigint"), null_long).alias("banos"),
+        pick(g["bedrooms"].try_cast("bigint"), null_long).alias("dormitorios"),
+        pick(g["bathrooms"].try_cast("bigint"), null_long).alias("banos"),
         ok.alias("parse_ok"),
     ).drop("_card_res", "_card_ok", "_card_f")
     return out.drop(text_col) if drop_text and text_col != "raw" else out

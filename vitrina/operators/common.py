@@ -20,85 +20,50 @@ def latest_per_key(df: DataFrame, keys: list[str], order: list[Column]) -> DataF
     return picked.select("_row.*")
 
 
-def global_rank(df: DataFrame, order: list[Column], name: str = "rank") -> DataFrame:
-    """Add a 1-based position over a total order without a single-task window.
+def global_rank(df: DataFrame, position: str, within: list[Column], name: str = "rank", block: int = 1 << 14) -> DataFrame:
+    """Add a 1-based rank by ``position`` (a whole number from 0 on), then by ``within``.
 
-    The rows are range-partitioned by the sort; within each sorted partition the
-    monotonically increasing id carries the local position, and the per-partition
-    row counts (one small row per partition) give each partition's offset.
+    A row's rank is the number of rows at earlier positions plus its place at its own. The
+    earlier ones are summed within blocks of ``block`` positions and over the blocks, so no
+    task sees all positions. Ranks follow from the values alone, not from how rows are partitioned.
     """
-    sorted_df = df.orderBy(*order).withColumn("_mid", F.monotonically_increasing_id())
-    sorted_df = sorted_df.withColumn("_pid", F.shiftright("_mid", 33)).withColumn(
-        "_local", F.col("_mid").bitwiseAND(F.lit((1 << 33) - 1))
-    )
-    counts = sorted_df.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = counts.select(
-        "_pid",
-        (F.sum("_n").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1))).alias("_off"),
-    ).fillna(0, subset=["_off"])
-    # One row per partition of the sorted data: bounded by the partition count.
-    ranked = sorted_df.join(F.broadcast(offsets), "_pid")
-    return ranked.withColumn(name, (F.col("_off") + F.col("_local") + 1).cast("bigint")).drop(
-        "_mid", "_pid", "_local", "_off"
-    )
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Spread rows over all cores before CPU-heavy per-row work, when needed.
-
-    Large inputs already arrive in many more partitions than there are cores
-    and are returned untouched; an input in fewer partitions (one big file,
-    one row group) is dealt round-robin over the default parallelism so the
-    regex and parsing work is not done by a single task.
-    """
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        partitions = df.rdd.getNumPartitions()
-    except (AttributeError, NotImplementedError):
-        # Sessions without the RDD view (remote clients) keep their input layout.
-        return df
-    if partitions >= cores:
-        return df
-    return df.repartition(cores)
-
-
-def quantiles(
-    df: DataFrame,
-    keys: list[str],
-    value: str,
-    probs: list[float],
-    names: list[str],
-    accuracy: int = 10000,
-    exact_limit: int = 10000,
-) -> DataFrame:
-    """Per group: ``n`` and, for each probability q, a value of the group at rank about q*n.
-
-    Groups of up to ``exact_limit`` values get the value at the rank nearest to
-    q*n (0-based) from a window over that group alone, so the window stays
-    bounded. Larger groups get the mergeable quantile sketch (rank error about
-    n / ``accuracy``), which combines map-side, so a dominant group is never
-    sorted in one task.
+    counts = df.groupBy(position).agg(F.count("*").alias("_n")).withColumn("_block", F.floor(F.col(position) / block))
+    earlier = (Window.unboundedPreceding, -1)
+    blocks = counts.groupBy("_block").agg(F.sum("_n").alias("_n"))
+    blocks = blocks.select("_block", F.coalesce(F.sum("_n").over(Window.orderBy("_block").rowsBetween(*earlier)), F.lit(0)).alias("_before"))
+    inside = F.coalesce(F.sum("_n").over(Window.partitionBy("_block").orderBy(position).rowsBetween(*earlier)), F.lit(0))
+    offsets = counts.withColumn("_inside", inside).join(blocks, "_block").select(position, (F.col("_before") + F.col("_inside")).alias("_offset"))
+    own = F.row_number().over(Window.partitionBy(position).orderBy(*within))
+    return df.withColumn("_own", own).join(offsets, position).withColumn(name, (F.col("_offset") + F.col("_own")).cast("bigint")).drop("_own", "_offset")
+
+
+def quantiles(df: DataFrame, keys: list[str], value: str, probs: list[float], names: list[str], parts: int = 200) -> DataFrame:
+    """Per group: ``n`` and, for each probability q, the value at the rank nearest to q*n (from 0).
+
+    Equal values are counted first. A sketch divides each group's values into ``parts`` ranges of
+    about as many rows; running counts over the ranges, and inside each range, then give
+    exact ranks. So a dominant group is sorted range by range in many tasks.
     """
-    rows = df.filter(F.col(value).isNotNull())
-    sketch = F.percentile_approx(value, probs, accuracy)
-    agg = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"), sketch.alias("_sketch"))
-    small = agg.filter(F.col("n") <= exact_limit).select(*keys, "n")
-    # Group keys may be null (a URL without a district); null keys match each other.
-    within = rows.alias("r").join(small.alias("s"), [F.col(f"r.{k}").eqNullSafe(F.col(f"s.{k}")) for k in keys])
-    within = within.select(*[F.col(f"r.{k}").alias(k) for k in keys], F.col(f"r.{value}").alias(value), "n")
-    w = Window.partitionBy(*keys).orderBy(value)
-    ranked = within.withColumn("_rk", F.row_number().over(w) - 1)
+    counted = df.filter(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count("*").alias("_c"))
+    cuts = df.groupBy(*keys).agg(F.percentile_approx(value, [i / parts for i in range(1, parts)], 10 * parts).alias("_cuts"), F.count(value).alias("n"))
+
+    def same_group(a: DataFrame, b: DataFrame) -> DataFrame:
+        """Group keys may be null (a URL without a district); null keys match each other."""
+        b = b.select(*[F.col(k).alias(f"_{k}") for k in keys], *[c for c in b.columns if c not in keys])
+        return a.join(b, [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys]).drop(*[f"_{k}" for k in keys])
+
+    ranged = same_group(counted, cuts).withColumn("_part", F.size(F.filter("_cuts", lambda c: c < F.col(value)))).drop("_cuts")
+    earlier = (Window.unboundedPreceding, -1)
+    sums = ranged.groupBy(*keys, "_part").agg(F.sum("_c").alias("_s"))
+    before = F.coalesce(F.sum("_s").over(Window.partitionBy(*keys).orderBy("_part").rowsBetween(*earlier)), F.lit(0))
+    sums = sums.select(*keys, F.col("_part").alias("_of"), before.alias("_before"))
+    own = F.coalesce(F.sum("_c").over(Window.partitionBy(*keys, "_part").orderBy(value).rowsBetween(*earlier)), F.lit(0))
+    ranked = same_group(ranged.withColumn("_own", own), sums).where("_part = _of").withColumn("_first", F.col("_before") + F.col("_own"))
     picks = []
     for q, name in zip(probs, names):
         target = F.least(F.col("n") - 1, F.round(F.col("n") * F.lit(q)).cast("long"))
-        picks.append(F.max(F.when(F.col("_rk") == target, F.col(value))).alias(f"_exact_{name}"))
-    exact = ranked.groupBy(*keys).agg(*picks)
-    joined = agg.alias("a").join(exact.alias("e"), [F.col(f"a.{k}").eqNullSafe(F.col(f"e.{k}")) for k in keys], "left")
-    return joined.select(
-        *[F.col(f"a.{k}").alias(k) for k in keys],
-        F.col("a.n").alias("n"),
-        *[F.coalesce(F.col(f"e._exact_{name}"), F.col("a._sketch")[i]).alias(name) for i, name in enumerate(names)],
-    )
+        picks.append(F.max(F.when((F.col("_first") <= target) & (target < F.col("_first") + F.col("_c")), F.col(value))).alias(name))
+    return ranked.groupBy(*keys).agg(F.max("n").alias("n"), *picks)
 
 
 def explode_positions(df: DataFrame, keep: list, array: Column | str, pos: str, value: str) -> DataFrame:

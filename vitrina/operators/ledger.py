@@ -160,10 +160,10 @@ def run_failure_breakdown(results: DataFrame) -> DataFrame:
     )
 
 
-def fetch_latency_quantiles(results: DataFrame, accuracy: int = 10000) -> DataFrame:
-    """Median, 90th and 99th percentile fetch time per run (exact for small runs, sketch for big)."""
+def fetch_latency_quantiles(results: DataFrame) -> DataFrame:
+    """Median, 90th and 99th percentile fetch time per run."""
     latest = ledger_latest(results).select("run_id", "duration_ms")
-    q = quantiles(latest, ["run_id"], "duration_ms", [0.5, 0.9, 0.99], ["p50", "p90", "p99"], accuracy)
+    q = quantiles(latest, ["run_id"], "duration_ms", [0.5, 0.9, 0.99], ["p50", "p90", "p99"])
     return q.select("run_id", "n", *[F.col(c).cast("bigint").alias(c) for c in ["p50", "p90", "p99"]])
 
 

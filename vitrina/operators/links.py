@@ -107,7 +107,8 @@ def discovered_urls(edges: DataFrame) -> DataFrame:
     first = edges.groupBy(F.col("other_url").alias("url")).agg(
         F.min(F.struct("seed_pos", "link_pos", "seed_url")).alias("_f")
     )
-    ranked = global_rank(first, [F.col("_f.seed_pos"), F.col("_f.link_pos"), F.col("url")])
+    first = first.withColumn("_position", F.col("_f.seed_pos"))
+    ranked = global_rank(first, "_position", [F.col("_f.link_pos"), F.col("url")])
     return ranked.select("url", "rank", F.col("_f.seed_url").alias("first_seed_url"))
 
 

@@ -10,9 +10,6 @@ from vitrina.functions.text import url_district, utc_date, utc_wall_clock
 from vitrina.operators.common import quantiles
 from vitrina.operators.silver import TYPOLOGY_KEY
 
-# Relative accuracy of the quantile sketches: rank error about n / 10000.
-QUANTILE_ACCURACY = 10000
-
 
 def price_m2(price: Column | str = "precio_desde", area: Column | str = "area_m2") -> Column:
     """Price per square metre; null when either is null or the area is 0."""
@@ -82,13 +79,12 @@ def district_price_m2_daily(typologies: DataFrame) -> DataFrame:
 
 
 def district_price_quantiles(deduped: DataFrame) -> DataFrame:
-    """Quartiles of price/m² per district and currency (exact for small groups, sketch for big)."""
+    """Quartiles of price/m² per district and currency."""
     rows = deduped.filter(F.col("parse_ok") & F.col("precio_desde").isNotNull() & (F.col("area_m2") > 0))
     rows = rows.withColumn("distrito", url_district("url")).withColumn(
         "value", F.col("precio_desde") / F.col("area_m2")
     )
-    return quantiles(rows, ["distrito", "moneda"], "value", [0.25, 0.5, 0.75], ["p25", "p50", "p75"],
-                     QUANTILE_ACCURACY)
+    return quantiles(rows, ["distrito", "moneda"], "value", [0.25, 0.5, 0.75], ["p25", "p50", "p75"])
 
 
 def project_inventory_daily(typologies: DataFrame) -> DataFrame:

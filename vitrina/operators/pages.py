@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vitrina import SITE_BASE
-from vitrina.functions.cards import CARD_GUARD, CARD_PATTERN
+from vitrina.functions.cards import CARD_PATTERN
 from vitrina.functions.html import (
     descendants,
     element_by_idx,
@@ -163,7 +163,7 @@ def with_cards(pages: DataFrame, innermost_only: bool = False) -> DataFrame:
 def card_matches(t: Column) -> Column:
     """True when a card text (before normalisation) matches the card grammar."""
     raw = normalize_text(t)
-    return F.when(raw.rlike(CARD_GUARD), raw.rlike(CARD_PATTERN)).otherwise(F.lit(False))
+    return raw.rlike(CARD_PATTERN)
 
 
 def with_parse_stats(carded: DataFrame) -> DataFrame:

@@ -10,7 +10,11 @@ from vitrina.streaming import jobs as J
 
 
 def _stream(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    schema = table(spark, tables_dir, name).schema
+    """The table as a stream: its own folder, or for a table in a single file the folder that holds it."""
+    rows = table(spark, tables_dir, name)
+    schema = rows.schema
+    if any(not f.endswith(f"/{name}.parquet") for f in rows.inputFiles()):
+        return J.read_stream(spark, f"{tables_dir.rstrip('/')}/{name}.parquet", schema, max_files=1)
     return J.read_stream(spark, tables_dir, schema, max_files=1, file_glob=f"{name}.parquet")
 
 
