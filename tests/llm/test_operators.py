@@ -68,8 +68,17 @@ def test_packing_places_every_token_once(spark, documents):
         held[row["sequence_id"]] = row["offset"] + row["length"]
         assert zlib.crc32(row["ids"]) == row["ids_crc32"]
     assert max(held.values()) <= packing.CAPACITY
-    apart = sum(row["length"] > packing.CAPACITY / 2 for row in rows)  # no two of these fit together
-    assert len(held) <= max(sum(held.values()) / packing.CAPACITY, apart) + 2
+    assert len(held) == fewest([row["length"] for row in rows], packing.CAPACITY)
+
+
+def fewest(lengths: list[int], capacity: int) -> int:
+    """Sequences that any packing needs: for each length k, those over capacity - k share with none of k or more."""
+    needs = []
+    for k in {1, *(x for x in lengths if 2 * x <= capacity)}:
+        alone = sum(x > capacity - k for x in lengths)
+        others = [x for x in lengths if k <= x <= capacity - k]
+        needs.append(alone + max(-(-sum(others) // capacity), sum(2 * x > capacity for x in others)))
+    return max(needs)
 
 
 def test_words_keep_every_integer():

@@ -4,7 +4,8 @@ A document longer than a sequence is cut into full pieces and a rest. How many
 pieces there are of each length is all that the choice of a packing needs, and that is
 one number per length however many documents there are. `plan` fills sequences exactly
 where it can: the gap beside a long piece is looked up among the sums of one, two and
-three lengths still available. What finds no exact complement is placed best-fit.
+three lengths still available. A gap without an exact complement is filled best-fit, by
+the sum that leaves the least of it.
 The plan names, for each length, which sequences take the first pieces, the next ones
 and so on; each piece then finds its place by its rank among those of its length.
 """
@@ -53,54 +54,49 @@ def complement(gap: int, left: np.ndarray) -> tuple[int, ...] | None:
     return None
 
 
+def nearest(gap: int, left: np.ndarray) -> tuple[int, ...]:
+    """One to three available lengths whose sum is ``gap`` or as little below it as possible; none if none fits."""
+    lengths = [int(x) for x in np.flatnonzero(left[: gap + 1])]
+    within = (1 << gap + 1) - 1
+    one = two = three = 0  # bit n is set if so many lengths may sum up to n
+    for length in lengths:
+        one |= 1 << length
+    for length in lengths:
+        two |= one << length & within
+    for length in lengths:
+        three |= two << length & within
+    sums = one | two | three
+    while sums:
+        total = sums.bit_length() - 1
+        if found := complement(total, left):
+            return found
+        sums ^= 1 << total  # it would take a length more often than there are pieces
+    return ()
+
+
 def plan(counts: dict[int, int], capacity: int = CAPACITY) -> list[tuple[tuple[int, ...], int]]:
     """How to fill sequences with ``counts[length]`` pieces of each length: (lengths, number of such sequences).
 
-    Every piece is used once, and no sequence exceeds ``capacity``.
+    Every piece is used once, and no sequence exceeds ``capacity``. The longest pieces
+    choose first, so that short ones don't fill sequences among themselves while a long
+    one still has room for them.
     """
     left = np.zeros(capacity + 1, np.int64)
     for length, n in counts.items():
         left[length] = n
-    filled, rest = [], {}
+    filled = []
     for length in range(capacity, 0, -1):
         while left[length]:
-            left[length] -= 1
-            others = complement(capacity - length, left) if length < capacity else ()
-            left[length] += 1
-            if others is None:
-                rest[length] = int(left[length])
-                left[length] = 0
-                break
-            used = {x: (length, *others).count(x) for x in (length, *others)}
-            n = min(int(left[x]) // k for x, k in used.items())
-            for x, k in used.items():
-                left[x] -= n * k
-            filled.append(((length, *others), n))
-    return filled + best_fit(rest, capacity)
-
-
-def best_fit(counts: dict[int, int], capacity: int) -> list[tuple[tuple[int, ...], int]]:
-    """Longest first, each piece into the fullest open sequence that still takes it; equal sequences move together."""
-    open_by_gap: dict[int, list[tuple[tuple[int, ...], int]]] = {}
-    for length in sorted(counts, reverse=True):
-        n = counts[length]
-        while n:
-            gap = min((g for g in open_by_gap if g >= length), default=None)
-            if gap is None:
-                each = min(n, capacity // length)
-                took, opened = (length,) * each, n // each
-                n -= opened * each
-                open_by_gap.setdefault(capacity - length * each, []).append((took, opened))
-                continue
-            held, k = open_by_gap[gap].pop()
-            if k > n:
-                open_by_gap[gap].append((held, k - n))
-            elif not open_by_gap[gap]:
-                del open_by_gap[gap]
-            k = min(k, n)
-            n -= k
-            open_by_gap.setdefault(gap - length, []).append(((*held, length), k))
-    return [x for group in open_by_gap.values() for x in group]
+            rest, held = left.copy(), [length]
+            rest[length] -= 1
+            while others := nearest(capacity - sum(held), rest):
+                held += others
+                np.subtract.at(rest, list(others), 1)
+            used = left - rest
+            n = int((left[used > 0] // used[used > 0]).min())
+            left -= n * used
+            filled.append((tuple(held), n))
+    return filled
 
 
 def cut(documents: DataFrame, tokenizer: bytes, capacity: int = CAPACITY, end_id: int = END_ID, keep_ids: bool = False) -> DataFrame:
