@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from vitrina.llm import chat_format, decontaminate, jaccard_join, main_text, packing, quality_rules, text_stats, token_files, toxicity, url_filter
-from vitrina.llm.tokens import tokenizer_json
+from vitrina.llm.tokens import encoder, tokenizer_json
 from tests.conftest import scratch_dir
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -81,6 +81,13 @@ def fewest(lengths: list[int], capacity: int) -> int:
     return max(needs)
 
 
+def test_word_ids_equal_those_of_whole_texts():
+    """Made-up texts with capitals, marks, accents and white space of several kinds."""
+    encode = encoder(tokenizer_json()).encode
+    for text in ("", "Ab, ab ab. AB?! a... $,. x,y", "It's IT'S don't,.", "É, ÉA. İstanbul! ΟΔΟΣ. A\u0301, ½, x²; ʰ. ǅ!", "a\x0bb\x1cC,\u0085d\xa0e. 7, 12.5;"):
+        assert np.frombuffer(encode(text), "<u4").tolist() == encoder(tokenizer_json()).tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def test_words_keep_every_integer():
     r = np.random.default_rng(1)
     for _ in range(200):

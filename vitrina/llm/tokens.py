@@ -21,7 +21,9 @@ class WordEncoder(dict):
     """The ids of each word met so far, as little-endian unsigned 32-bit integers.
 
     It is for tokenizers that drop white space before they merge: no token then
-    spans two words, and a text's ids are its words' ids in a row.
+    spans two words, and a text's ids are its words' ids in a row. Where the tokenizer
+    also ignores case or parts a word from the marks after it, such forms of a known
+    word are put together from what is known.
     """
 
     def __init__(self, definition: bytes):
@@ -29,10 +31,28 @@ class WordEncoder(dict):
 
         super().__init__()
         self.tokenizer = Tokenizer.from_str(definition.decode())
+        self.model = self.tokenizer.model
+        normalizer, cutter = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
+        self.ignores_case = normalizer is not None and normalizer.normalize_str("A") == "a"
+        letters = "abcdefghijklmnopqrstuvwxyz"
+        same = normalizer is None or normalizer.normalize_str(letters) == letters
+        #: Whether words of a-z reach the model as they are.
+        self.plain = same and cutter is not None and [x for x, _ in cutter.pre_tokenize_str(letters)] == [letters]
+        self.marks = "".join(x for x in ".,;:!?" if cutter is not None and len(cutter.pre_tokenize_str("a" + x)) == 2).encode()
 
     def __missing__(self, word: bytes) -> bytes:
-        found = self.tokenizer.encode(word.decode(), add_special_tokens=False)
-        ids = self[word] = np.array(found.ids, "<u4").tobytes()
+        stem = word.rstrip(self.marks)
+        marks = word[len(stem) :] if stem.decode()[-1:].isalpha() else b""
+        stem = word[: len(word) - len(marks)]
+        stem = stem.lower() if self.ignores_case else stem  # of bytes, this changes A-Z alone
+        if stem != word:
+            ids = self[word] = self[stem] + (self[marks] if marks else b"")
+            return ids
+        if self.plain and word.isalpha() and word.islower():  # of bytes, a-z alone
+            found = [token.id for token in self.model.tokenize(word.decode())]
+        else:
+            found = self.tokenizer.encode(word.decode(), add_special_tokens=False).ids
+        ids = self[word] = np.array(found, "<u4").tobytes()
         return ids
 
     def encode(self, text: str | None) -> bytes:
