@@ -8,7 +8,8 @@
 * ``elements``: one struct per start tag in document order with its parent,
   the index of its last descendant (``last_idx``), its tag, attributes, id,
   class tokens, the range ``[t0, t1)`` of ``texts`` it contains, and the raw
-  content of script and style elements.
+  content of script and style elements. ``json`` is set where a script's content is
+  JSON that repeats a key: the same with each key's last value only, which Spark can read.
 
 Element ``d`` is a descendant of ``a`` exactly when ``a.idx < d.idx <= a.last_idx``,
 so selectors become plain predicates and every extraction job after this step is
@@ -22,6 +23,7 @@ attribute keeps its first value; attribute values are entity-decoded.
 
 from __future__ import annotations
 
+import json
 import sys
 from html.parser import HTMLParser
 
@@ -51,6 +53,7 @@ ELEMENT_TYPE = T.StructType(
         T.StructField("t0", T.IntegerType()),
         T.StructField("t1", T.IntegerType()),
         T.StructField("content", T.StringType()),
+        T.StructField("json", T.StringType()),
     ]
 )
 TREE_FIELDS = [
@@ -60,6 +63,23 @@ TREE_FIELDS = [
 ]
 
 
+def last_values(text: str) -> str | None:
+    """JSON text with the last value of each repeated key; None if no key repeats or it isn't JSON."""
+    repeated = []
+
+    def members(pairs: list[tuple]) -> dict:
+        held = dict(pairs)
+        if len(held) < len(pairs):
+            repeated.append(True)
+        return held
+
+    try:
+        value = json.loads(text, object_pairs_hook=members)
+        return json.dumps(value) if repeated else None
+    except (ValueError, RecursionError):
+        return None
+
+
 class _TreeBuilder(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
@@ -145,6 +165,9 @@ class _TreeBuilder(HTMLParser):
         self._flush()
         while self.stack:
             self._close(self.stack.pop())
+        for el in self.elements:
+            if el["tag"] == "script" and (content := el["content"].strip())[:1] in ("{", "["):
+                el["json"] = last_values(content)
         return self.texts, self.elements
 
 

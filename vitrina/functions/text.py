@@ -122,7 +122,25 @@ def utc_date(c: Column | str) -> Column:
 
 def utc_wall_clock(c: Column | str) -> Column:
     """Zone-free timestamp showing the UTC wall-clock time of an instant."""
-    return F.convert_timezone(F.current_timezone(), F.lit("UTC"), _col(c).cast("timestamp_ntz"))
+    seconds = (F.unix_micros(_col(c)) / F.lit(1_000_000).cast("decimal(7,0)")).cast("decimal(18,6)")
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz") + F.make_dt_interval(secs=seconds)
+
+
+def text_time(c: Column | str) -> Column:
+    """Instant of a capture time stored as text: ISO with its offset, or '2026/01/19 05:30:00' in UTC."""
+    s = _col(c)
+    return F.when(_is_iso(s), s.try_cast("timestamp")).otherwise(
+        F.concat(F.regexp_replace(s, "/", "-"), F.lit("Z")).try_cast("timestamp")
+    )
+
+
+def text_date(c: Column | str) -> Column:
+    """Day of a capture time stored as text: the date that ISO text shows, else the UTC date."""
+    return F.when(_is_iso(_col(c)), F.substring(_col(c), 1, 10).try_cast("date")).otherwise(utc_date(text_time(c)))
+
+
+def _is_iso(s: Column) -> Column:
+    return s.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T")
 
 
 def _key_part(c: Column) -> Column:

@@ -119,6 +119,28 @@ def normalized_edges(links: DataFrame) -> DataFrame:
     ).distinct()
 
 
+def crawl_backlog(url_lines: DataFrame, links: DataFrame, captures: DataFrame) -> DataFrame:
+    """URLs known from lists or links of which no page was fetched, with where they are known from.
+
+    Every mention and every capture is a row of counts, and one grouping by URL adds them up.
+    """
+
+    def mentions(rows: DataFrame, url: str, **counts) -> DataFrame:
+        zero = {"n_lists": F.lit(0), "n_seeds": F.lit(0), "n_failed": F.lit(0), "known": F.lit(True), "fetched": F.lit(False)}
+        return rows.select(F.col(url).alias("url"), *[c.alias(name) for name, c in (zero | counts).items()])
+
+    edges = normalized_edges(links)
+    fetched = F.coalesce(F.col("http_status") == 200, F.lit(False)) & F.col("html").isNotNull()
+    tries = captures.select(normalize_url("url").alias("url"), fetched.alias("ok"))
+    rows = mentions(url_list_scan(url_lines), "url", n_lists=F.lit(1))
+    rows = rows.unionByName(mentions(edges, "other_url", n_seeds=F.lit(1))).unionByName(mentions(edges, "seed_url"))
+    rows = rows.unionByName(mentions(tries, "url", n_failed=F.lit(1), known=F.lit(False), fetched=F.col("ok")))
+    found = rows.filter(F.col("url") != "").groupBy("url").agg(
+        *[F.sum(c).alias(c) for c in ("n_lists", "n_seeds", "n_failed")], F.bool_or("known").alias("known"), F.bool_or("fetched").alias("fetched")
+    )
+    return found.filter(F.col("known") & ~F.col("fetched")).select("url", "n_lists", "n_seeds", "n_failed")
+
+
 def related_in_degree(links: DataFrame) -> DataFrame:
     """Per target: distinct seeds linking to it and the smallest non-null title."""
     titled = links.select(

@@ -112,6 +112,39 @@ def typology_price_history(typologies: DataFrame) -> DataFrame:
     )
 
 
+def day_types(typologies: DataFrame) -> DataFrame:
+    """Each URL's unit types per day, with price, currency and units of the lowest card_pos."""
+    values = F.struct("precio_desde", "moneda", "unidades_disponibles")
+    return day_rows(typologies).groupBy(*TYPOLOGY_KEY, "as_of_date").agg(F.min_by(values, "card_pos").alias("values"))
+
+
+def listing_changes(typologies: DataFrame) -> DataFrame:
+    """Unit types that are new, gone or changed on a page since its previous captured day.
+
+    Each day's unit types are set beside those of the next day of the same URL by one
+    grouping, so pages are never compared pair by pair.
+    """
+    types = day_types(typologies)
+    by_day = Window.partitionBy("url").orderBy("as_of_date")
+    days = types.select("url", "as_of_date").distinct()
+    days = days.withColumn("before", F.lag("as_of_date").over(by_day)).withColumn("after", F.lead("as_of_date").over(by_day))
+    none = F.lit(None)
+    sides = F.array(
+        F.struct(F.col("as_of_date").alias("day"), F.col("before").alias("prev_date"), F.col("values").alias("now"), none.alias("then")),
+        F.struct(F.col("after").alias("day"), F.col("as_of_date").alias("prev_date"), none.alias("now"), F.col("values").alias("then")),
+    )
+    rows = types.join(days, ["url", "as_of_date"]).select(*TYPOLOGY_KEY, F.explode(sides).alias("side")).select(*TYPOLOGY_KEY, "side.*")
+    rows = rows.filter(F.col("day").isNotNull() & F.col("prev_date").isNotNull())
+    pairs = rows.groupBy(*TYPOLOGY_KEY, F.col("day").alias("as_of_date"), "prev_date").agg(F.max("now").alias("now"), F.max("then").alias("then"))
+    change = F.when(F.col("then").isNull(), "new").when(F.col("now").isNull(), "gone").otherwise("changed")
+    columns = []
+    for name in ("precio_desde", "moneda", "unidades_disponibles"):
+        columns += [F.col("now")[name].alias(name), F.col("then")[name].alias(f"prev_{name}")]
+    return pairs.filter(~F.col("now").eqNullSafe(F.col("then"))).select(
+        *TYPOLOGY_KEY, "as_of_date", "prev_date", change.alias("change"), *columns
+    )
+
+
 def reject_rate_daily(typologies: DataFrame) -> DataFrame:
     """Rejected share of silver rows per project and day, copies counted once."""
     rows = typologies.dropDuplicates(["url", "scraped_at", "card_pos"]).withColumn(

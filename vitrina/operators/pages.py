@@ -196,7 +196,7 @@ def embedded_json(pages: DataFrame) -> DataFrame:
     """The page's embedded application state from its ``__NEXT_DATA__`` script."""
     script = first_element(lambda e: (e["tag"] == "script") & F.coalesce(e["id"] == "__NEXT_DATA__", F.lit(False)))
     content = strip_ws(script["content"])
-    variant = F.when(content != "", F.try_parse_json(content))
+    variant = F.when(content != "", F.coalesce(F.try_parse_json(content), F.try_parse_json(script["json"])))
     staged = pages.select("capture_id", variant.alias("_v"))
     pid = F.try_variant_get("_v", "$.props.pageProps.projectId", "variant")
     is_int = F.schema_of_variant(pid).isin("BIGINT", "INT", "SMALLINT", "TINYINT", "LONG", "BYTE", "SHORT")
@@ -213,17 +213,17 @@ def json_ld_blocks(pages: DataFrame) -> DataFrame:
         F.transform(
             F.filter("elements", lambda e: (e["tag"] == "script") & F.coalesce(
                 e["attrs"]["type"] == "application/ld+json", F.lit(False))),
-            lambda e: strip_ws(e["content"]),
+            lambda e: F.struct(strip_ws(e["content"]).alias("content"), e["json"].alias("json")),
         ),
-        lambda s: F.coalesce(s, F.lit("")) != "",
+        lambda s: F.coalesce(s["content"], F.lit("")) != "",
     )
-    rows = explode_positions(pages, ["capture_id"], blocks, "block_pos", "_content")
-    parsed = F.try_parse_json("_content")
+    rows = explode_positions(pages, ["capture_id"], blocks, "block_pos", "_block")
+    parsed = F.coalesce(F.try_parse_json("_block.content"), F.try_parse_json("_block.json"))
     return rows.select(
         "capture_id",
         F.col("block_pos").cast("int"),
         F.when(parsed.isNotNull(), F.to_json(parsed))
-        .otherwise(F.to_json(F.struct(F.substring("_content", 1, 2000).alias("_raw"))))
+        .otherwise(F.to_json(F.struct(F.substring("_block.content", 1, 2000).alias("_raw"))))
         .alias("json"),
         parsed.isNotNull().alias("valid"),
     )

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from vitrina import SOURCE_NAME
 from vitrina.functions.cards import with_card_fields
 from vitrina.functions.html import with_page_tree
-from vitrina.functions.text import utc_date
+from vitrina.functions.text import normalize_url, url_district, url_path, url_project_id, utc_date
 from vitrina.operators.common import explode_positions, latest_per_key
 from vitrina.operators.pages import with_cards, with_page_price, with_project_header
 
@@ -100,6 +100,40 @@ def silver_latest_view(projects: DataFrame, typologies: DataFrame) -> DataFrame:
     return rows.dropDuplicates(["url", "scraped_at", "card_pos"])
 
 
+def project_catalog(projects: DataFrame) -> DataFrame:
+    """One row per building project with its newest details.
+
+    A project is known by the id in its URL, which both URL shapes carry; a URL without one
+    is a project of its own. Captures are first summed up per URL, so a hot page is one row.
+    """
+    url = normalize_url("url")
+    listed = F.nullif(F.regexp_extract(url_path(url), "^/proyecto/venta-de-departamento-([0-9]+)-", 1), F.lit(""))
+    details = F.struct("nombre", "direccion", "moneda", "precio_desde")
+    pages = projects.groupBy("url").agg(
+        F.count_distinct("scraped_at").alias("n"), F.min("scraped_at").alias("first"), F.max("scraped_at").alias("last"),
+        F.max_by(details, "scraped_at").alias("details"),
+    )
+    pages = pages.withColumn("project_key", F.coalesce(listed, url_project_id(url), url)).withColumn("distrito", url_district("url"))
+    newest = F.struct(-F.unix_micros("last"), F.col("url"))
+    found = pages.groupBy("project_key").agg(
+        F.count("*").alias("n_urls"), F.sum("n").alias("n_captures"),
+        F.min("first").alias("first_seen"), F.max("last").alias("last_seen"),
+        F.min_by("details", newest).alias("details"),
+        F.min_by("distrito", F.when(F.col("distrito").isNotNull(), newest)).alias("distrito"),
+    )
+    return found.select("project_key", "n_urls", "n_captures", "first_seen", "last_seen", "details.*", "distrito")
+
+
+def project_records(extracted: DataFrame) -> DataFrame:
+    """One nested record per extracted page: the project with its list of unit types in page order."""
+    project = ["url", "nombre", "direccion", "precio_desde", "moneda"]
+    cards = extracted.select("capture_id", F.struct(*project).alias("project"), F.posexplode_outer("card_texts").alias("card_pos", "card_text"))
+    parsed = with_card_fields(cards, "card_text")
+    card = F.when(F.col("card_pos").isNotNull(), F.struct("card_pos", *TYPED_FIELDS))
+    pages = parsed.groupBy("capture_id").agg(F.any_value("project").alias("project"), F.array_sort(F.collect_list(card)).alias("cards"))
+    return pages.select("capture_id", "project.*", F.transform("cards", lambda c: c.dropFields("card_pos")).alias("tipologias"))
+
+
 def duplicate_captures(projects: DataFrame) -> DataFrame:
     """Captures stored more than once in the silver project rows."""
     return (

@@ -48,10 +48,16 @@ def last_success(spark: SparkSession, tables_dir: str) -> DataFrame:
     return L.last_success(_results(spark, tables_dir), _artifacts(spark, tables_dir))
 
 
-def change_detect(spark: SparkSession, tables_dir: str, run_id: str | None = None) -> DataFrame:
-    """For one run (default: the latest started): each successful URL as new, unchanged or changed."""
+def change_detect(spark: SparkSession, tables_dir: str, run_id: str | None = None, ledger_dir: str | None = None) -> DataFrame:
+    """For one run (default: the latest started): each successful URL as new, unchanged or changed.
+
+    The rows are added to the diff log in ``ledger_dir``, where a rerun replaces its run's.
+    """
     run_id = run_id or default_run(spark, tables_dir)
-    return L.change_detect(_results(spark, tables_dir), _artifacts(spark, tables_dir), run_id)
+    found = L.change_detect(_results(spark, tables_dir), _artifacts(spark, tables_dir), run_id)
+    log = f"{ledger_dir or work_dir(spark, 'ledger')}/diffs/run_id={run_id}"
+    found.drop("run_id").write.mode("overwrite").parquet(log)
+    return spark.read.parquet(log).select(F.lit(run_id).alias("run_id"), *[c for c in found.columns if c != "run_id"])
 
 
 def change_history(spark: SparkSession, tables_dir: str) -> DataFrame:

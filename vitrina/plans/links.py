@@ -88,6 +88,16 @@ def edges_csv_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
     return links
 
 
+def crawl_backlog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Known project URLs without a fetched page, written as the next crawl's URL list."""
+    rows = K.crawl_backlog(*(table(spark, tables_dir, name) for name in ("url_lines", "related_links", "captures")))
+    out = work_dir(spark, "crawl_backlog")
+    rows.write.parquet(f"{out}/backlog")
+    rows = spark.read.parquet(f"{out}/backlog")
+    write_url_lists(rows.select(F.lit("crawl_backlog").alias("list_name"), F.lit(0).alias("line_no"), "url"), f"{out}/lists")
+    return rows
+
+
 def related_in_degree(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per target URL: distinct seed pages linking to it and the smallest title seen."""
     return K.related_in_degree(table(spark, tables_dir, "related_links"))
@@ -146,7 +156,7 @@ def frontier_expand(
         bank = spark.read.parquet(bank_path(h))
         if bank.isEmpty():
             break
-    return spark.read.parquet(f"{state}/bank").select("url", F.col("hop").cast("int"))
+    return spark.read.parquet(f"{state}/bank").filter(F.col("hop") <= hops).select("url", F.col("hop").cast("int"))
 
 
 def _done(spark: SparkSession, path: str) -> bool:

@@ -201,10 +201,12 @@ def page_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def captures_validate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quarantine captures that cannot be parsed; pass the rest on unchanged."""
-    good, bad = S.captures_validate(table(spark, tables_dir, "captures"))
-    out = work_dir(spark, "captures_quarantine")
-    bad.select("capture_id", "url", "http_status", "capture_mode", "scraped_at", "reason").write.parquet(out)
-    return spark.read.parquet(out).select("capture_id", "url", "http_status", "reason")
+    out = work_dir(spark, "captures_validate")
+    checked = table(spark, tables_dir, "captures").withColumn("reason", S.capture_check_reason())
+    destination = F.when(F.col("reason").isNull(), F.lit("captures")).otherwise(F.lit("quarantine"))
+    checked.withColumn("destination", destination).write.partitionBy("destination").parquet(out)
+    stored = spark.read.parquet(out).filter(F.col("destination") == "quarantine")
+    return stored.select("capture_id", "url", "http_status", "reason")
 
 
 def url_results(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -227,16 +229,24 @@ def silver_typologies(spark: SparkSession, tables_dir: str) -> DataFrame:
     return S.silver_typologies(extracted)
 
 
-def captures_to_silver(spark: SparkSession, tables_dir: str) -> DataFrame:
+def project_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One nested record per fetched page: the project with its list of unit types."""
+    return S.project_records(S.extract_pages(S.fetched_pages(table(spark, tables_dir, "captures"))))
+
+
+def captures_to_silver(spark: SparkSession, tables_dir: str, silver_dir: str | None = None) -> DataFrame:
     """Extract every fetched capture into silver rows; append them by capture date.
 
+    The rows are added to ``silver_dir``, a new folder if none is given; the summary
+    covers all that it holds.
     Pages are parsed once into a staged table that both silver tables are
     written from; the summary is read back from what was written.
     """
-    out = work_dir(spark, "captures_to_silver")
+    work = work_dir(spark, "captures_to_silver")
+    out = silver_dir or f"{work}/silver"
     extracted = S.extract_pages(S.fetched_pages(table(spark, tables_dir, "captures")))
-    extracted.write.parquet(f"{out}/_extracted")
-    staged = spark.read.parquet(f"{out}/_extracted")
+    extracted.write.parquet(f"{work}/extracted")
+    staged = spark.read.parquet(f"{work}/extracted")
     write_by_day(S.with_capture_date(S.silver_projects(staged)), f"{out}/projects", "capture_date", mode="append")
     write_by_day(S.with_capture_date(S.silver_typologies(staged)), f"{out}/typologies", "capture_date", mode="append")
     projects = spark.read.parquet(f"{out}/projects")

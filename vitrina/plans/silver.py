@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from vitrina.functions.cards import with_card_fields
 from vitrina.functions.text import area_value, normalize_text, price_value
+from vitrina.operators import gold as G
 from vitrina.operators import metrics as M
 from vitrina.operators import silver as S
 from vitrina.plans.base import table, work_dir
@@ -129,8 +130,9 @@ def report_tables(spark: SparkSession, tables_dir: str, per_project: bool = Fals
     M.project_metrics(consolidated.drop("precio_m2")).write.parquet(f"{out}/project_metrics")
     M.global_metrics(consolidated.drop("precio_m2")).write.parquet(f"{out}/global_metrics")
     if per_project:
-        split = consolidated.filter(F.col("proyecto").isNotNull()).hint("rebalance", "proyecto")
-        split.write.partitionBy("proyecto").parquet(f"{out}/by_project")
+        # Folders are named by a hash, as an empty name would read back as null.
+        split = consolidated.filter(F.col("proyecto").isNotNull()).withColumn("project", F.sha1("proyecto"))
+        split.hint("rebalance", "project").write.partitionBy("project").parquet(f"{out}/by_project")
     return consolidated
 
 
@@ -162,3 +164,18 @@ def reject_rate_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
 def distinct_projects_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily rows and approximate distinct projects and unit types."""
     return M.distinct_projects_approx(_typologies(spark, tables_dir))
+
+
+def segment_supply_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per market segment and day: unit types, units available and the price range."""
+    return G.segment_supply_daily(_typologies(spark, tables_dir))
+
+
+def listing_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Unit types added, gone or changed on each project page since its previous captured day."""
+    return M.listing_changes(_typologies(spark, tables_dir))
+
+
+def project_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One entry per building project, whichever URL shapes the portal lists it under."""
+    return S.project_catalog(table(spark, tables_dir, "project_rows"))

@@ -28,7 +28,7 @@ def write_edges_csv(edges: DataFrame, path: str) -> bool:
     if edges.isEmpty():
         return False
     (
-        edges.coalesce(1)
+        edges.repartition(1)
         .write.option("header", True)
         .option("quote", '"')
         .option("escape", '"')

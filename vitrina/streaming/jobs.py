@@ -34,18 +34,18 @@ def captures_to_silver_stream(
 ) -> StreamingQuery:
     """Extract each micro-batch of captures into silver typology rows.
 
-    Bad captures go to a quarantine table with their reason; good fetched
-    pages are extracted one by one, so arrival order cannot change a row. A
+    Captures that fail a check are listed in a quarantine table with their reason. Every
+    fetched page is extracted, as in the batch job, and on its own, so arrival order cannot change a row. A
     batch's writes are keyed by its id, and a replayed batch overwrites its own
     folder, so a restart neither loses nor duplicates rows.
     """
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        good, bad = S.captures_validate(batch)
+        _, bad = S.captures_validate(batch)
         bad.select("capture_id", "url", "http_status", "reason").write.mode("overwrite").parquet(
             f"{out_dir}/quarantine/batch={batch_id}"
         )
-        rows = S.silver_typologies(S.extract_pages(S.fetched_pages(good)))
+        rows = S.silver_typologies(S.extract_pages(S.fetched_pages(batch)))
         rows.write.mode("overwrite").parquet(f"{out_dir}/typologies/batch={batch_id}")
 
     writer = captures.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
