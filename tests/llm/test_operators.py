@@ -144,6 +144,19 @@ def test_edited_benchmark_items_are_found(spark):
     assert {(2 * i, i) for i in range(0, 60, 2)} <= got and len(got) >= 57
 
 
+@pytest.mark.parametrize("size", [59, 160])
+def test_items_without_a_quarter_are_found(spark, size):
+    """Made-up copies whose first or last quarter is missing or rewritten."""
+    r = random.Random(size)
+    items = [invented(r, size).split() for _ in range(20)]
+    part = size // 4
+    copies = [x for item in items for x in (item[part:], item[:-part], invented(r, part).split() + item[part:], item[:-part] + invented(r, part).split())]
+    texts = [f"{invented(r, 30)} {' '.join(x)} {invented(r, 30)}" for x in copies]
+    frame = spark.createDataFrame([*enumerate(texts)], "doc_id bigint, text string")
+    got = decontaminate.contaminated(frame, spark.createDataFrame([(i, " ".join(x)) for i, x in enumerate(items)], "item_id bigint, text string")).collect()
+    assert {(x["doc_id"], x["item_id"]) for x in got} == {(i, i // 4) for i in range(len(texts))}
+
+
 def test_counts_equal_a_plain_reading():
     texts = [None, "", "a b c a b c\n a b c\nd #é\n\x0b\nd #é", "x", "one two one two one two"]
     found = text_stats.counts(texts)

@@ -8,8 +8,9 @@ often share. Repeated with fresh randomness, this reaches the target recall. The
 of all windows of a text advance together, one array operation for each step.
 
 Windows have the items' sizes, in classes; the walk of a class goes as far as its smallest
-items. Windows whose key an item also has are joined with it, and a word-level edit
-distance decides.
+items. An item has keys from all words on from which the walk stays inside it, so a copy is
+found by any part that is left of it. Where a document and an item have a key in common, the
+word-level edit distance between the item and the passage around that place decides.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitrina.llm.common import slices
+from vitrina.llm.common import join_ids, settled, slices
 from vitrina.llm.words import NO_LETTERS, Words, mixed, words
 from vitrina.plans.base import table
 
@@ -36,8 +37,8 @@ SAMPLED, EQUAL = 4, 0.78
 _TOGETHER = 1 << 14
 #: Least item sizes of the classes, in words; the walk needs no more steps to tell longer items apart.
 CLASSES = (1, 2, 3, 5, 8, 12, 18, 27, 40)
-#: Size in bits of the filter for windows; it is full of other items' keys only beyond some millions of items.
-FILTER = 1 << 26
+#: Size in bits of the filter for windows, and of the parts it is put together from. Beyond some hundred thousand items it lets most windows pass.
+FILTER, FILTER_PART = 1 << 26, 1 << 15
 
 
 def repeats(recall: float = RECALL) -> int:
@@ -50,13 +51,13 @@ def letters(texts: list[str | None]) -> Words:
     return words([x and x.lower() for x in texts], NO_LETTERS)
 
 
-def walk_keys(hashes: np.ndarray, turn: int, classes: Iterable[int]) -> dict[int, np.ndarray]:
-    """For each class, the key of the walk from every word on, under the randomness of ``turn``."""
+def walk_keys(hashes: np.ndarray, turn: int, classes: Iterable[int]) -> dict[int, tuple[np.ndarray, np.ndarray]]:
+    """For each class, the key of the walk from every word on, under the randomness of ``turn``, and how many words on its last sampled step is."""
     classes = sorted(classes)
     chosen = {c: set(np.random.default_rng((turn, c)).choice(CLASSES[c], min(SAMPLED, CLASSES[c]), replace=False).tolist()) for c in classes}
     last = CLASSES[classes[-1]]
     word = np.concatenate([mixed(hashes + np.uint64(turn + 1)), np.zeros(last + 1, np.uint64)])
-    keys = {c: np.full(len(hashes), 1 + c + len(CLASSES) * turn, np.uint64) for c in classes}
+    keys = {c: (np.full(len(hashes), 1 + c + len(CLASSES) * turn, np.uint64), np.zeros(len(hashes), np.uint8)) for c in classes}
     for start in range(0, len(hashes), _TOGETHER):
         near = word[start : start + _TOGETHER + last + 1]
         at = np.arange(min(_TOGETHER, len(hashes) - start))
@@ -64,10 +65,12 @@ def walk_keys(hashes: np.ndarray, turn: int, classes: Iterable[int]) -> dict[int
             on = [c for c in classes if step in chosen[c]]
             now = near[at] if on else None
             for c in on:
-                key = keys[c][start : start + _TOGETHER]
+                key, reach = (x[start : start + _TOGETHER] for x in keys[c])
                 key ^= now
                 key *= np.uint64(0x9E3779B97F4A7C15)
                 key ^= key >> np.uint64(29)
+                if step == max(chosen[c]):
+                    reach[:] = at - np.arange(len(at))
             at += ((near.view(np.int64) >> step) & 1)[at]
     return keys
 
@@ -86,18 +89,28 @@ def edits(item: np.ndarray, passage: np.ndarray) -> int:
     return int(row.min())
 
 
-def _item_keys(items: DataFrame, turns: int) -> DataFrame:
+def item_keys(found: Words, turn: int) -> tuple[np.ndarray, np.ndarray]:
+    """All keys of the items under the randomness of ``turn``, and the item that each belongs to."""
+    sizes, of = np.diff(found.first), found.texts()
+    left = np.repeat(found.first[1:], sizes) - np.arange(len(of))
+    own = np.searchsorted(CLASSES, sizes, "right")[of] - 1
+    keys, items = [np.empty(0, np.uint64)], [np.empty(0, np.int64)]
+    for c, (key, reach) in walk_keys(found.hash, turn, np.unique(own).tolist()).items() if len(of) else ():
+        inside = np.flatnonzero((own == c) & (reach < left))
+        keys.append(key[inside])
+        items.append(of[inside])
+    return np.concatenate(keys), np.concatenate(items)
+
+
+def _keys(items: DataFrame, turns: int) -> DataFrame:
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "item"):
-            rows = []
-            for item_id, text in zip(batch.column("item_id").to_pylist(), batch.column("item").to_pylist()):
-                found = letters([text]).hash
-                if len(found):
-                    c = size_class(len(found))
-                    rows += [(int(walk_keys(found, t, [c])[c][:1].view(np.int64)[0]), item_id, text, len(found)) for t in range(turns)]
-            yield pa.RecordBatch.from_arrays([pa.array(x, k) for x, k in zip(zip(*rows) if rows else [[]] * 4, (pa.int64(), pa.int64(), pa.string(), pa.int64()))], ["key", "item_id", "item", "n_words"])
+        for batch in slices(batches):
+            found = letters(batch.column("text").to_pylist())
+            for turn in range(turns):
+                key, of = item_keys(found, turn)
+                yield pa.RecordBatch.from_arrays([pa.array(key.view(np.int64)), batch.column("item_id").take(pa.array(of)), pa.array(np.diff(found.first)[of])], ["key", "item_id", "n_words"])
 
-    return items.select("item_id", F.col("text").alias("item")).mapInArrow(run, "key bigint, item_id bigint, item string, n_words bigint")
+    return items.select("item_id", "text").mapInArrow(run, "key bigint, item_id bigint, n_words bigint").distinct()
 
 
 def contaminated(documents: DataFrame, items: DataFrame, most_edits: float = EDITS, recall: float = RECALL) -> DataFrame:
@@ -109,42 +122,55 @@ def contaminated(documents: DataFrame, items: DataFrame, most_edits: float = EDI
     and items without words match nothing.
     """
     turns = repeats(recall)
-    keys = _item_keys(items, turns)
-    # One number for each filled bit, whatever the number of items.
-    shape = keys.agg(F.collect_set(F.pmod("key", F.lit(FILTER)).cast("int")).alias("bits"), F.max("n_words").alias("longest"), F.collect_set("n_words").alias("sizes")).first()
-    classes = sorted({size_class(n) for n in shape["sizes"]})
-    longest, bits = shape["longest"] or 0, np.array(sorted(shape["bits"]), np.int32)
-
-    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        wanted = np.zeros(FILTER, bool)
-        wanted[bits] = True
+    keys = settled(_keys(items, turns))
+    classes = sorted({size_class(n) for n in keys.agg(F.collect_set("n_words")).first()[0]})
+    bit = F.pmod("key", F.lit(FILTER))
+    parts = keys.groupBy(F.floor(bit / FILTER_PART).alias("part")).agg(F.bitmap_construct_agg(bit % FILTER_PART).alias("bits")).collect()
+    packed = np.zeros((FILTER // FILTER_PART, FILTER_PART // 8), np.uint8)
+    for part, bits in parts:
+        packed[part] = np.frombuffer(bits, np.uint8)
+
+    def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        wanted = np.unpackbits(packed.ravel(), bitorder="little").view(bool)
         for batch in slices(batches):
             found = letters(batch.column("text").to_pylist())
-            of, raw, ids = found.texts(), found.data.tobytes(), batch.column("doc_id")
-            out = []
+            of = found.texts()
             for turn in range(turns if classes else 0):
-                for own in walk_keys(found.hash, turn, classes).values():
+                for own, _ in walk_keys(found.hash, turn, classes).values():
                     hit = np.flatnonzero(wanted[(own & np.uint64(FILTER - 1)).astype(np.int64)])
-                    out += zip(hit.tolist(), own[hit].view(np.int64).tolist())
-            doc, key, at, text = [], [], [], []
-            for i, k in out:
-                a, b = max(found.first[of[i]], i - longest // 4), min(found.first[of[i] + 1], i + longest + longest // 4 + 1)
-                doc.append(of[i])
-                key.append(k)
-                at.append(i - found.first[of[i]])
-                text.append(raw[found.start[a] : found.end[b - 1]])
-            yield pa.RecordBatch.from_arrays([ids.take(pa.array(doc, pa.int64())), pa.array(key, pa.int64()), pa.array(at, pa.int64()), pa.array(text, pa.binary()).cast(pa.string())], ["doc_id", "key", "at", "passage"])
+                    yield pa.RecordBatch.from_arrays([batch.column("doc_id").take(pa.array(of[hit])), pa.array(own[hit].view(np.int64)), pa.array(hit - found.first[of[hit]])], ["doc_id", "key", "at"])
+
+    def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            texts = batch.column("text").to_pylist()
+            place = {x: i for i, x in enumerate(dict.fromkeys(texts))}
+            found = letters(list(place))
+            raw, row, passages = found.data.tobytes(), [], []
+            for i, (text, n, places) in enumerate(zip(texts, batch.column("n_words").to_pylist(), batch.column("places").to_pylist())):
+                first, end = found.first[place[text]], found.first[place[text] + 1]
+                at, around = np.sort(places) + first, n + int(most_edits * n)
+                apart = np.flatnonzero(np.diff(at) > 2 * around)
+                for a, b in zip(at[[0, *(apart + 1)]], at[[*apart, -1]]):
+                    a, b = max(first, a - around), min(end, b + around)
+                    if a < b:
+                        row.append(i)
+                        passages.append(raw[found.start[a] : found.end[b - 1]])
+            row = pa.array(row, pa.int64())
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id").take(row), batch.column("found_id").take(row), pa.array(passages, pa.binary()).cast(pa.string())], ["doc_id", "found_id", "passage"])
 
     def verify(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "passage"):
             one, other = (letters(batch.column(c).to_pylist()) for c in ("item", "passage"))
             found = [edits(one.hash[a:b], other.hash[c:d]) for a, b, c, d in zip(one.first, one.first[1:], other.first, other.first[1:])]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("item_id"), pa.array(found, pa.int64()), batch.column("n_words")], ["doc_id", "item_id", "edits", "n_words"])
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("item_id"), pa.array(found, pa.int64()), pa.array(np.diff(one.first))], ["doc_id", "item_id", "edits", "n_words"])
 
-    windows = documents.select("doc_id", "text").mapInArrow(run, "doc_id bigint, key bigint, at bigint, passage string")
-    pairs = windows.join(keys, "key").groupBy("doc_id", "item_id", "at").agg(*(F.any_value(c).alias(c) for c in ("passage", "item", "n_words")))
+    texts = documents.select("doc_id", "text")
+    hits = texts.mapInArrow(search, "doc_id bigint, key bigint, at bigint").join(keys, "key")
+    places = hits.groupBy(F.col("doc_id").alias("in_id"), F.col("item_id").alias("found_id")).agg(F.max("n_words").alias("n_words"), F.collect_set("at").alias("places"))
+    passages = join_ids(texts, places, F.expr("doc_id <=> in_id")).drop("in_id").mapInArrow(cut, "doc_id bigint, found_id bigint, passage string")
+    pairs = passages.join(items.select("item_id", F.col("text").alias("item")), F.expr("item_id <=> found_id")).select("doc_id", "item_id", "item", "passage")
     judged = pairs.mapInArrow(verify, "doc_id bigint, item_id bigint, edits bigint, n_words bigint")
-    return judged.where(F.col("edits") <= most_edits * F.col("n_words")).groupBy("doc_id", "item_id").agg(F.min("edits").alias("edits"), F.max("n_words").alias("n_words"))
+    return judged.where((F.col("edits") <= most_edits * F.col("n_words")) & (F.col("n_words") > 0)).groupBy("doc_id", "item_id").agg(F.min("edits").alias("edits"), F.max("n_words").alias("n_words"))
 
 
 def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
