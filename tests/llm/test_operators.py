@@ -144,6 +144,22 @@ def test_edited_benchmark_items_are_found(spark):
     assert {(2 * i, i) for i in range(0, 60, 2)} <= got and len(got) >= 57
 
 
+def test_copies_with_all_allowed_edits_are_found(spark):
+    """Made-up copies with a quarter of the words deleted, replaced or followed by another, anywhere in the item."""
+    r = random.Random(6)
+    items, texts = [], []
+    for i in range(400):
+        words = invented(r, (12, 18, 40, 59)[i % 4]).split()
+        items.append(" ".join(words))
+        for at in r.sample(range(len(words)), len(words) // 4):
+            words[at] = r.choice(("", invented(r, 1), f"{words[at]} {invented(r, 1)}"))
+        texts.append(f"{invented(r, 30)} {' '.join(words)} {invented(r, 30)}")
+    frame = spark.createDataFrame([*enumerate(texts)], "doc_id bigint, text string")
+    got = decontaminate.contaminated(frame, spark.createDataFrame([*enumerate(items)], "item_id bigint, text string")).collect()
+    found = {x["doc_id"] for x in got if x["doc_id"] == x["item_id"]}
+    assert all(len([i for i in found if i % 4 == size]) >= 95 for size in range(4))
+
+
 @pytest.mark.parametrize("size", [59, 160])
 def test_items_without_a_quarter_are_found(spark, size):
     """Made-up copies whose first or last quarter is missing or rewritten."""

@@ -15,8 +15,8 @@ word-level edit distance between the item and the passage around that place deci
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterable, Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -29,10 +29,12 @@ from vitrina.plans.base import table
 
 #: A passage with at most this share of an item's words edited is a copy of it.
 EDITS = 0.25
-#: Copies with a tenth of the words edited are found with this probability or better.
+#: Copies with as many edits as allowed, anywhere in the item, are found with this probability or better.
 RECALL = 0.95
-#: Steps that make a key, and the chance that one is equal in such a copy.
-SAMPLED, EQUAL = 4, 0.78
+#: Steps that make a key.
+SAMPLED = 4
+#: Random copies of each size that the number of keys is derived from, and the most keys.
+TRIALS, MOST_REPEATS = 200, 64
 #: Walks that advance together, so that what they read stays in the processor's cache.
 _TOGETHER = 1 << 14
 #: Least item sizes of the classes, in words; the walk needs no more steps to tell longer items apart.
@@ -41,11 +43,6 @@ CLASSES = (1, 2, 3, 5, 8, 12, 18, 27, 40)
 FILTER, FILTER_PART = 1 << 26, 1 << 15
 
 
-def repeats(recall: float = RECALL) -> int:
-    """How many keys of fresh randomness each window needs."""
-    return math.ceil(math.log(1 - recall) / math.log(1 - EQUAL**SAMPLED))
-
-
 def letters(texts: list[str | None]) -> Words:
     """The runs of letters of each text, whatever their case."""
     return words([x and x.lower() for x in texts], NO_LETTERS)
@@ -79,6 +76,12 @@ def size_class(n_words: int) -> int:
     return int(np.searchsorted(CLASSES, n_words, "right")) - 1
 
 
+def shared(one: np.ndarray, of_one: np.ndarray, other: np.ndarray, of_other: np.ndarray) -> np.ndarray:
+    """Which hashes of ``one`` are also in ``other`` with the same number beside them; ``other`` isn't empty."""
+    held, asked = np.sort(mixed(other) + of_other.astype(np.uint64)), mixed(one) + of_one.astype(np.uint64)
+    return held[np.searchsorted(held[:-1], asked)] == asked
+
+
 def edits(item: np.ndarray, passage: np.ndarray) -> int:
     """The least word edits that turn ``item`` into some run of words of ``passage``."""
     row = np.zeros(len(passage) + 1, np.int64)
@@ -102,6 +105,43 @@ def item_keys(found: Words, turn: int) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(keys), np.concatenate(items)
 
 
+def edited(item: np.ndarray, n: int, r: np.random.Generator) -> np.ndarray:
+    """``item`` with ``n`` of its words deleted, replaced or followed by a new one."""
+    copies = np.ones(len(item), np.int64)
+    at = r.choice(len(item), n, replace=False)
+    kind = r.integers(0, 3, n)
+    copies[at] = kind
+    out = np.repeat(item, copies)
+    new = (np.cumsum(copies) - 1)[at[kind > 0]]
+    out[new] = r.integers(1, 1 << 63, len(new), dtype=np.uint64)
+    return out
+
+
+@cache
+def repeats(most_edits: float = EDITS, recall: float = RECALL) -> int:
+    """How many keys of fresh randomness each window needs, so that ``recall`` holds for items of every size.
+
+    This is counted on random items and copies of them with as many edits as ``most_edits`` allows.
+    Of sizes with the same walk and number of edits the least is the hardest, as it has the fewest
+    keys; items much longer than the longest walk are found more easily.
+    """
+    r = np.random.default_rng(0)
+    hardest = [n for n in range(1, CLASSES[-1] + CLASSES[-1] // 2) if n in CLASSES or int(most_edits * n) > int(most_edits * (n - 1))]
+    sizes = np.repeat(hardest, TRIALS)
+    items = [r.integers(1, 1 << 63, n, dtype=np.uint64) for n in sizes]
+    # Other words follow each copy, as in a document.
+    copies = [np.concatenate([edited(x, int(most_edits * len(x)), r), r.integers(1, 1 << 63, CLASSES[-1], dtype=np.uint64)]) for x in items]
+    item_words, copy_words = (Words(None, None, np.concatenate(x), None, None, np.cumsum([0, *map(len, x)]), None) for x in (items, copies))
+    of, found = copy_words.texts(), np.zeros(len(sizes), bool)
+    for turn in range(MOST_REPEATS):
+        key, item = item_keys(item_words, turn)
+        for own, _ in walk_keys(copy_words.hash, turn, range(len(CLASSES))).values():
+            found[item[shared(key, item, own, of)]] = True
+        if found.reshape(-1, TRIALS).mean(1).min() >= recall:
+            return turn + 1
+    raise ValueError(f"copies with a share of {most_edits} of the words edited have too little in common with the item to find {recall} of them")
+
+
 def _keys(items: DataFrame, turns: int) -> DataFrame:
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
@@ -118,10 +158,10 @@ def contaminated(documents: DataFrame, items: DataFrame, most_edits: float = EDI
 
     ``documents`` holds doc_id and text, ``items`` item_id and text. Words are runs of
     letters, whatever their case. An item counts as contained where ``most_edits`` of its words or
-    fewer are inserted, deleted or replaced; exact copies are always found. Null texts
-    and items without words match nothing.
+    fewer are inserted, deleted or replaced. Exact copies are always found, others with the
+    probability ``recall`` or better. Null texts and items without words match nothing.
     """
-    turns = repeats(recall)
+    turns = repeats(most_edits, recall)
     keys = settled(_keys(items, turns))
     classes = sorted({size_class(n) for n in keys.agg(F.collect_set("n_words")).first()[0]})
     bit = F.pmod("key", F.lit(FILTER))
@@ -161,8 +201,13 @@ def contaminated(documents: DataFrame, items: DataFrame, most_edits: float = EDI
     def verify(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "passage"):
             one, other = (letters(batch.column(c).to_pylist()) for c in ("item", "passage"))
-            found = [edits(one.hash[a:b], other.hash[c:d]) for a, b, c, d in zip(one.first, one.first[1:], other.first, other.first[1:])]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("item_id"), pa.array(found, pa.int64()), pa.array(np.diff(one.first))], ["doc_id", "item_id", "edits", "n_words"])
+            of, sizes = one.texts(), np.diff(one.first)
+            # Each word of the item that the passage lacks takes an edit, so most pairs need no more than this count.
+            lacking = np.bincount(of[~shared(one.hash, of, other.hash, other.texts())], minlength=len(sizes))
+            near = np.flatnonzero(lacking <= most_edits * sizes)
+            found = [edits(one.hash[one.first[i] : one.first[i + 1]], other.hash[other.first[i] : other.first[i + 1]]) for i in near]
+            row = pa.array(near)
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id").take(row), batch.column("item_id").take(row), pa.array(found, pa.int64()), pa.array(sizes[near])], ["doc_id", "item_id", "edits", "n_words"])
 
     texts = documents.select("doc_id", "text")
     hits = texts.mapInArrow(search, "doc_id bigint, key bigint, at bigint").join(keys, "key")
