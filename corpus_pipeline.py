@@ -33,8 +33,8 @@ def drop_poor(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFram
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Of each group of near-duplicates the document with the smallest doc_id."""
-    surplus = jaccard_join.near_duplicates(docs).where("component_id < doc_id")
+    """Of each group of documents that share four fifths of their five-word shingles the one with the smallest doc_id."""
+    surplus = jaccard_join.near_duplicates(docs, size=5, percent=80).where("component_id < doc_id")
     return docs.join(surplus.select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
 
 

@@ -7,6 +7,7 @@ import zlib
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from vitrina.llm import chat_format, decontaminate, jaccard_join, main_text, packing, quality_rules, text_stats, token_files, toxicity, url_filter
 from vitrina.llm.tokens import encoder, tokenizer_json
 from tests.conftest import scratch_dir
@@ -51,6 +52,13 @@ def test_near_duplicates_equal_all_pairs(spark, documents, monkeypatch, block):
     assert got == {i: (len(s), group[i]) for i, s in sets.items()}
 
 
+def test_pipeline_drops_a_copy_with_a_fifth_more_text(spark):
+    """Made-up texts: 500 of 600 shingles in common, a similarity of 0.83."""
+    words = invented(random.Random(8), 604).split()
+    docs = spark.createDataFrame([(1, " ".join(words[:504])), (2, " ".join(words))], "doc_id bigint, text string")
+    assert [x["doc_id"] for x in corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()] == [1]
+
+
 def test_similar_sets_share_a_signature():
     r = np.random.default_rng(5)
     for n in [*range(1, 60), 200, 1000]:
