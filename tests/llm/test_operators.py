@@ -68,6 +68,15 @@ def test_similar_sets_share_a_signature():
             assert np.intersect1d(jaccard_join.signatures(one), jaccard_join.signatures(np.sort(other))).size
 
 
+@pytest.mark.parametrize("percent", [50, 70, 76, 80, 85])
+def test_the_least_similar_sets_share_a_signature(percent):
+    r = np.random.default_rng(7)
+    for n in range(1, 400):
+        large = r.integers(0, 1 << 63, n, dtype=np.uint64) * np.uint64(2)
+        small = np.sort(large[: -(-n * percent // 100)])
+        assert np.intersect1d(jaccard_join.signatures(np.sort(large), percent), jaccard_join.signatures(small, percent)).size, n
+
+
 def test_packing_places_every_token_once(spark, documents):
     rows = packing.pack(packing.cut(documents, tokenizer_json(), keep_ids=True)).collect()
     held = {}
