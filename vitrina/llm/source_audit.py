@@ -35,7 +35,7 @@ TERMS = bytes(b if b >= 128 or chr(b).islower() else b + 32 if chr(b).isupper()
 #: Distinct terms of documents that a task gathers before it sums them up.
 HELD_TERMS = 1 << 20
 #: Numbers in the matrix of terms by sources that a task compares at once.
-MATRIX_CELLS = 1 << 22
+MATRIX_CELLS = 1 << 18
 
 
 def term_counts(documents: DataFrame) -> DataFrame:
