@@ -9,6 +9,8 @@ import pytest
 
 import corpus_pipeline
 from vitrina.llm import chat_format, decontaminate, jaccard_join, main_text, packing, quality_rules, text_stats, token_files, toxicity, url_filter
+from vitrina.llm import tokens
+from vitrina.llm.page_tree import Page
 from vitrina.llm.tokens import encoder, tokenizer_json
 from tests.conftest import scratch_dir
 
@@ -105,6 +107,17 @@ def test_word_ids_equal_those_of_whole_texts():
         assert np.frombuffer(encode(text), "<u4").tolist() == encoder(tokenizer_json()).tokenizer.encode(text, add_special_tokens=False).ids
 
 
+def test_random_texts_have_the_ids_of_the_tokenizer(monkeypatch):
+    """Made-up texts, mostly of characters that change when lowered or that accents join; few words are kept."""
+    monkeypatch.setattr(tokens, "KEPT_WORDS", 50)
+    own, r = tokens.WordEncoder(tokenizer_json()), random.Random(9)
+    letters = [*"aAbBİIıÉéßẞǅΣσς.,;:!?.,?!  12²\u0301\u0307\u00ad\n'", *map(chr, range(32, 0x250)), *(chr(r.randrange(0x250, 0xD800)) for _ in range(300))]
+    for i in range(20_000):
+        text = "aİ?" if not i else "".join(r.choices(letters[: 40 if i % 2 else None], k=r.randint(1, 9)))
+        assert np.frombuffer(own.encode(text), "<u4").tolist() == own.tokenizer.encode(text, add_special_tokens=False).ids, ascii(text)
+    assert len(own) + len(own.earlier) < 200
+
+
 def test_words_keep_every_integer():
     r = np.random.default_rng(1)
     for _ in range(200):
@@ -225,6 +238,41 @@ def test_main_text_leaves_the_rest_out(spark):
     assert got == {1: "A & B One two, three. Four Five sentences make a text. This is one.", 2: "", 3: ""}
 
 
+@pytest.mark.parametrize(
+    "page, seen",
+    [
+        ("<div>a<svg></div><article>T</article>", "aT"),
+        ("<div>a<svg><g>x</div><article>T</article><svg>y</svg>", "aT"),
+        ("<article><button>b<h1>T</h1><p>Har<wbr>bour</article>", "bTHarbour"),
+        ("<head><title>x</title><p>T", "T"),
+        ("a<button><div>x</div></button>b<svg/>c<select><option>x<select></select>d", "abcd"),
+        ("a<script>x</script>b<style>x", "ab"),
+    ],
+)
+def test_unclosed_elements_hide_no_text_after_them(page, seen):
+    assert "".join(text for _, text, _ in Page(page).parts) == seen
+
+
+def test_pipeline_stages_keep_rows_as_they_are(spark):
+    """Made-up documents with nulls, repeated rows and columns whose names clash with the operators' or need quoting."""
+    r = random.Random(12)
+    item = invented(r, 30)
+    texts = [None, "", "one", *(invented(r, 120) for _ in range(6)), f"{invented(r, 90)} {item} {invented(r, 90)}"]
+    rows = [(i, t, str(i), 1.5, [i], "x") for i, t in enumerate(texts)]
+    rows += [rows[4], (None, texts[5], None, None, None, None), (99, texts[3], "copy", 1.0, [], "y")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, `a.b` string, score double, n_words array<int>, `back``tick` string")
+    folder = scratch_dir(spark)
+    spark.createDataFrame([(i, 1, 0) for i in range(6)], "doc_id bigint, quality int, toxic int").write.parquet(f"{folder}/labels.parquet")
+    spark.createDataFrame([(7, item), (8, None)], "item_id bigint, text string").write.parquet(f"{folder}/benchmark.parquet")
+    full = [x for x in rows if len((x[1] or "").split()) > 50]
+    wanted = {"toxicity": rows, "quality rules": full, "near duplicates": [x for x in rows if x[0] != 99], "benchmark copies": [x for x in rows if x[1] != texts[9]]}
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        for part, kept in ((docs, wanted[name]), (docs.limit(0), [])):
+            got = stage(spark, part, folder)
+            assert got.schema.names == docs.schema.names
+            assert sorted(map(repr, map(tuple, got.collect()))) == sorted(map(repr, kept)), name
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], "doc_id bigint, text string")
     assert jaccard_join.near_duplicates(none).count() == 0

@@ -7,7 +7,7 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vitrina.session import checkpoint_root
@@ -26,6 +26,11 @@ def settled(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def quoted(name: str) -> Column:
+    """The column of that name, whatever characters it has."""
+    return F.col("`" + name.replace("`", "``") + "`")
+
+
 #: Rows of ids that every task may be sent, at most: some tens of megabytes.
 SENT_ROWS = 1_000_000
 

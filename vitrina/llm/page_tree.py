@@ -3,12 +3,16 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 from html.parser import HTMLParser
 
 import numpy as np
 
 #: Never text for a reader.
 UNSEEN = frozenset("head title script style noscript template svg iframe object select button textarea".split())
+#: Those in which other elements may stand; the rest hold text up to their end tag.
+MAY_STAY_OPEN = frozenset("head noscript template svg object select button".split())
+IN_HEAD = frozenset("title script style noscript template object base link meta head html".split())
 #: Part of the text around them.
 INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q ruby s samp small span strike strong sub sup time tt u var wbr".split())
 EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -39,6 +43,7 @@ _TEXT_MARK = _MARK_AT["content"]
 #: Tags and marks of what stands apart from the main text.
 _APART = [*map(TAGS.index, ("nav", "header", "footer", "aside", "form")), *(k for k in sorted({*_MARK_AT.values()}) if k != _TEXT_MARK)]
 _WORD = re.compile(r"[a-z]+")
+_END = re.compile(r"</([a-zA-Z]+)")
 _STOPS = re.compile(r"[.,;:!?]")
 
 
@@ -51,19 +56,26 @@ class Page(HTMLParser):
         self.parts: list[tuple[int, str, bool]] = []  # block, text, whether in a link
         self.open = [0]
         self.unseen: list[str] = []
+        self.inside: list[str] = []  # what is open inside of the unseen
+        self.ends = Counter(x.lower() for x in _END.findall(html or ""))  # end tags still to come
         self.links = 0
         self.feed(html or "")
         self.close()
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if tag in UNSEEN:
+        if self.unseen and (tag == "body" or self.unseen == ["head"] and tag not in IN_HEAD):
+            self._see()  # a head without its end
+        if tag in UNSEEN and (self.ends[tag] or tag == "head" or tag not in MAY_STAY_OPEN):
             self.unseen.append(tag)
         if self.unseen:
-            if tag != "body":
-                return
-            self.unseen.clear()  # a head without its end
+            if tag not in EMPTY and tag not in UNSEEN:
+                self.inside.append(tag)
+            return
+        if tag in UNSEEN:
+            return  # without an end, it would hide the rest of the page
         if tag in EMPTY:
-            self.parts.append((self.open[-1], " ", False))
+            if tag != "wbr":
+                self.parts.append((self.open[-1], " ", False))
         elif tag in INLINE:
             self.links += tag == "a"
         elif tag != "html":
@@ -77,6 +89,14 @@ class Page(HTMLParser):
             self.marks.append(tuple({_MARK_AT[w] for w in _WORD.findall(words) if w in _MARK_AT}))
             self.links = 0
 
+    def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag not in UNSEEN:  # as <svg/>, which has no content
+            self.handle_starttag(tag, attrs)
+
+    def _see(self) -> None:
+        self.unseen.clear()
+        self.inside.clear()
+
     def _end_before(self, tag: str) -> None:
         """Ends what a start tag ends by itself: an open paragraph, or a list item or cell before the next."""
         if self.tag[self.open[-1]] == "p":
@@ -89,10 +109,21 @@ class Page(HTMLParser):
                 del self.open[k:]
 
     def handle_endtag(self, tag: str) -> None:
+        self.ends[tag] -= 1
         if self.unseen:
             if tag in self.unseen:
                 del self.unseen[self.unseen.index(tag) :]
-        elif tag == "a":
+                if not self.unseen:
+                    self.inside.clear()
+                return
+            if tag in self.inside:
+                while self.inside.pop() != tag:
+                    pass
+                return
+            if all(self.tag[k] != tag for k in self.open[1:]):
+                return
+            self._see()  # the element around it ends, and so does what was left open
+        if tag == "a":
             self.links = max(0, self.links - 1)
         elif tag not in INLINE and tag not in EMPTY:
             for k in range(len(self.open) - 1, 0, -1):

@@ -124,15 +124,15 @@ def learned_rules(documents: DataFrame, labels: DataFrame, most: int = SAMPLE) -
     return learn({x: rows[x].to_numpy(float) for x in SHARES}, (rows["label"] == 0).to_numpy())
 
 
-def judged(documents: DataFrame, rules: list[Rule]) -> DataFrame:
+def judged(documents: DataFrame, rules: list[Rule], keep_text: bool = False) -> DataFrame:
     """Each document's statistics, base_failed, the rejecting ``rule`` (null if none) and kept.
 
-    ``documents`` holds doc_id and text; further columns stay, unless they are named like a
+    ``documents`` holds text; its other columns stay, and text with ``keep_text``, unless they are named like a
     statistic. base_failed: under 50 words, or over half of them in repeated runs of three.
     Null and empty texts have no words and fail.
     """
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
-    found = with_counts(documents).withColumns({"base_failed": failed, "rule": verdict(rules)})
+    found = with_counts(documents, keep_text).withColumns({"base_failed": failed, "rule": verdict(rules)})
     return found.withColumn("kept", ~F.col("base_failed") & F.col("rule").isNull())
 
 

@@ -8,8 +8,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
-from vitrina.llm.common import slices
+from vitrina.llm.common import quoted, slices
 from vitrina.llm.words import WHITE_SPACE, words
 
 _SPACES = WHITE_SPACE.decode()
@@ -83,17 +84,18 @@ def counts(texts: list[str | None]) -> dict[str, np.ndarray]:
     return {name: out[name].astype(np.int64) for name in COUNTS}
 
 
-def with_counts(documents: DataFrame) -> DataFrame:
-    """doc_id and `COUNTS` of each row of ``documents``, and its other columns but text."""
-    rest = [f for f in documents.schema if f.name != "text" and f.name not in COUNTS]
-    schema = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in rest), *(f"{x} bigint" for x in COUNTS)])
+def with_counts(documents: DataFrame, keep_text: bool = False) -> DataFrame:
+    """`COUNTS` of each row of ``documents``, and its other columns; text only with ``keep_text``."""
+    rest = [f for f in documents.schema if (keep_text or f.name != "text") and f.name not in COUNTS]
+    schema = StructType([*rest, *(StructField(x, LongType()) for x in COUNTS)])
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             found = counts(batch.column("text").to_pylist())
             yield pa.RecordBatch.from_arrays([*(batch.column(f.name) for f in rest), *map(pa.array, found.values())], [*(f.name for f in rest), *found])
 
-    return documents.select(*(F.col(f"`{f.name}`") for f in rest), "text").mapInArrow(run, schema)
+    given = list(dict.fromkeys([*(f.name for f in rest), "text"]))
+    return documents.select(*map(quoted, given)).mapInArrow(run, schema)
 
 
 def share(name: str) -> Column:

@@ -6,7 +6,7 @@ sixty. An id that needs more than sixty bits is an escape: its word holds its in
 in a list of plain 64-bit values after the words. With the offsets of the documents
 in the block, a reader decodes a block with a few array operations and cuts out any of them.
 
-Rows have ``shard`` and ``block`` (their order), ``n_ids``, ``ids`` (the coded words),
+Rows have ``shard`` and ``before``, the number of ids before it in the shard, ``n_ids``, ``ids`` (the coded words),
 and ``doc_ids`` and ``doc_starts`` (the documents and the index of their first id there).
 """
 
@@ -32,7 +32,7 @@ LAYOUTS = [(1, 60), (60, 1), (30, 2), (20, 3), (15, 4), (12, 5), (10, 6), (8, 7)
 
 _COUNTS = np.array([n for n, _ in LAYOUTS])
 
-BLOCK = "shard int, block int, n_ids int, ids binary, doc_ids array<bigint>, doc_starts array<int>"
+BLOCK = "shard int, before bigint, n_ids int, ids binary, doc_ids array<bigint>, doc_starts array<int>"
 
 
 def sizes(values: np.ndarray) -> np.ndarray:
@@ -114,11 +114,11 @@ def write_token_files(documents: DataFrame, path: str, tokenizer: bytes, end_id:
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode, end = encoder(tokenizer).encode, np.array([end_id], "<u4").tobytes()
-        held, size, starts, doc_ids, shard, block = [], 0, [], [], 0, 0
+        held, size, starts, doc_ids, shard, before = [], 0, [], [], 0, 0
 
         def made() -> pa.RecordBatch:
             coded = pack_words(np.frombuffer(b"".join(held), "<u4"))
-            columns = [[shard], [block], [size], [coded], [doc_ids], [starts]]
+            columns = [[shard], [before], [size], [coded], [doc_ids], [starts]]
             return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, schema)], schema=schema)
 
         for batch in slices(batches):
@@ -130,12 +130,12 @@ def write_token_files(documents: DataFrame, path: str, tokenizer: bytes, end_id:
                 size += len(held[-1]) // 4
                 if size >= block_ids:
                     yield made()
-                    held, size, starts, doc_ids, block = [], 0, [], [], block + 1
+                    held, size, starts, doc_ids, before = [], 0, [], [], before + size
         if size:
             yield made()
 
     integers = pa.list_(pa.int32())
-    schema = pa.schema({"shard": pa.int32(), "block": pa.int32(), "n_ids": pa.int32(), "ids": pa.binary(), "doc_ids": pa.list_(pa.int64()), "doc_starts": integers})
+    schema = pa.schema({"shard": pa.int32(), "before": pa.int64(), "n_ids": pa.int32(), "ids": pa.binary(), "doc_ids": pa.list_(pa.int64()), "doc_starts": integers})
     ordered = documents.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
     blocks = ordered.withColumn("shard", F.spark_partition_id()).mapInArrow(run, BLOCK)
     blocks.write.option("compression", "none").parquet(path)
@@ -144,14 +144,11 @@ def write_token_files(documents: DataFrame, path: str, tokenizer: bytes, end_id:
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     """The blocks in ``path`` with ``first_id``, the number of ids in all blocks before."""
     blocks = spark.read.parquet(path)
+    # One row per shard, that is per file; the ids stay where they are.
+    earlier = Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
     shards = blocks.groupBy("shard").agg(F.sum("n_ids").alias("total"))
-    # One row per shard and then one per block of a shard: neither window holds ids.
-    before = Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
-    shards = shards.select("shard", F.coalesce(F.sum("total").over(before), F.lit(0)).alias("shard_at"))
-    within = Window.partitionBy("shard").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    index = blocks.select("shard", "block", F.coalesce(F.sum("n_ids").over(within), F.lit(0)).alias("block_at"))
-    index = index.join(shards, "shard").select("shard", "block", (F.col("shard_at") + F.col("block_at")).alias("first_id"))
-    return blocks.join(index, ["shard", "block"])
+    shards = shards.select("shard", F.coalesce(F.sum("total").over(earlier), F.lit(0)).alias("shard_at"))
+    return blocks.join(F.broadcast(shards), "shard").withColumn("first_id", F.col("shard_at") + F.col("before")).drop("shard_at")
 
 
 def read_documents(blocks: DataFrame, keep_ids: bool = False) -> DataFrame:

@@ -3,11 +3,11 @@
 from __future__ import annotations
 
 import os
+from struct import pack
+from unicodedata import is_normalized
 
-import numpy as np
-
-#: Words whose ids a worker keeps, in about 200 MB; then it starts anew.
-KEPT_WORDS = 1_000_000
+#: Words whose ids a worker keeps twice over at most, in about 80 MB: the latest ones and those before.
+KEPT_WORDS = 200_000
 _ENCODERS: dict[bytes, "WordEncoder"] = {}
 
 
@@ -24,40 +24,57 @@ class WordEncoder(dict):
     spans two words, and a text's ids are its words' ids in a row. Where the tokenizer
     also ignores case or parts a word from the marks after it, such forms of a known
     word are put together from what is known.
+
+    When it has `KEPT_WORDS` words, these become the earlier ones and it fills anew; a word
+    found among the earlier ones moves over, so frequent words stay and rare ones go.
     """
 
     def __init__(self, definition: bytes):
         from tokenizers import Tokenizer
 
         super().__init__()
+        self.earlier: dict[bytes, bytes] = {}
         self.tokenizer = Tokenizer.from_str(definition.decode())
         self.model = self.tokenizer.model
         normalizer, cutter = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
         self.ignores_case = normalizer is not None and normalizer.normalize_str("A") == "a"
-        letters = "abcdefghijklmnopqrstuvwxyz"
-        same = normalizer is None or normalizer.normalize_str(letters) == letters
-        #: Whether words of a-z reach the model as they are.
-        self.plain = same and cutter is not None and [x for x, _ in cutter.pre_tokenize_str(letters)] == [letters]
+        #: How the model sees the bytes of letters, for words that reach it in one piece.
+        self.letters: dict[int, str] = {}
+        for letter in map(chr, [*range(97, 123), *range(0x100, 0x140), *range(0xDF, 0x530, 0x40)]):
+            small = letter.lower()
+            pieces = [] if cutter is None else cutter.pre_tokenize_str(small)
+            if len(pieces) == 1 and len(pieces[0][0]) == len(small.encode()) and (normalizer is None or normalizer.normalize_str(letter) in (letter, small)):
+                self.letters |= dict(zip(small.encode(), pieces[0][0]))
         self.marks = "".join(x for x in ".,;:!?" if cutter is not None and len(cutter.pre_tokenize_str("a" + x)) == 2).encode()
 
+    def ends_in_letter(self, word: bytes) -> bool:
+        """Whether the tokenizer sees a letter at the word's end; some capitals end in an accent when lowered."""
+        last = word.decode()[-1:]
+        return last.isalpha() and (last.isascii() or self.tokenizer.normalizer is None or self.tokenizer.normalizer.normalize_str(last)[-1:].isalpha())
+
     def __missing__(self, word: bytes) -> bytes:
+        if (known := self.earlier.get(word)) is not None:
+            self[word] = known
+            return known
         stem = word.rstrip(self.marks)
-        marks = word[len(stem) :] if stem.decode()[-1:].isalpha() else b""
+        marks = word[len(stem) :] if len(stem) < len(word) and self.ends_in_letter(stem) else b""
         stem = word[: len(word) - len(marks)]
         stem = stem.lower() if self.ignores_case else stem  # of bytes, this changes A-Z alone
         if stem != word:
             ids = self[word] = self[stem] + (self[marks] if marks else b"")
             return ids
-        if self.plain and word.isalpha() and word.islower():  # of bytes, a-z alone
-            found = [token.id for token in self.model.tokenize(word.decode())]
+        text = word.decode()
+        if text.isalpha() and text == text.lower() and is_normalized("NFC", text) and self.letters.keys() >= set(word):
+            found = [token.id for token in self.model.tokenize("".join(map(self.letters.__getitem__, word)))]
         else:
-            found = self.tokenizer.encode(word.decode(), add_special_tokens=False).ids
-        ids = self[word] = np.array(found, "<u4").tobytes()
+            found = self.tokenizer.encode(text, add_special_tokens=False).ids
+        ids = self[word] = pack(f"<{len(found)}I", *found)
         return ids
 
     def encode(self, text: str | None) -> bytes:
         """The ids of a text; None counts as empty."""
         if len(self) > KEPT_WORDS:
+            self.earlier = dict(self)
             self.clear()
         return b"".join(map(self.__getitem__, (text or "").encode().split()))
 

@@ -20,8 +20,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DoubleType, LongType, StructField, StructType
 
-from vitrina.llm.common import labelled_sample, slices
+from vitrina.llm.common import labelled_sample, quoted, slices
 from vitrina.llm.quality_classifier import fit_logistic
 from vitrina.llm.words import NO_LETTERS, Words, words
 from vitrina.plans.base import table
@@ -188,7 +189,8 @@ def scored(documents: DataFrame, scores: WordScores) -> DataFrame:
     Null and empty texts have no passages and the score of a text without evidence.
     """
     rest = [f for f in documents.schema if f.name not in ("score", "passages")]
-    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rest)
+    spans_type = ArrayType(StructType([StructField("start", LongType()), StructField("end", LongType()), StructField("score", DoubleType())]))
+    schema = StructType([*rest, StructField("score", DoubleType()), StructField("passages", spans_type)])
     passage = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64(), "score": pa.float64()}))
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -207,7 +209,7 @@ def scored(documents: DataFrame, scores: WordScores) -> DataFrame:
             score = 1 / (1 + np.exp(-(constant + slope * np.minimum(evidence, EVIDENCE))))
             yield pa.RecordBatch.from_arrays([*(batch.column(f.name) for f in rest), pa.array(score), pa.array(spans, passage)], [*(f.name for f in rest), "score", "passages"])
 
-    return documents.select(*(F.col(f"`{f.name}`") for f in rest)).mapInArrow(run, schema + ", score double, passages array<struct<start: bigint, end: bigint, score: double>>")
+    return documents.select(*(quoted(f.name) for f in rest)).mapInArrow(run, schema)
 
 
 def held_out() -> Column:
