@@ -8,40 +8,47 @@ of ``docs`` as they are, whatever else those hold, and drop whole documents only
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from vitrina.llm import decontaminate, jaccard_join, packing, quality_rules, toxicity
 from vitrina.llm.tokens import tokenizer_json
 from vitrina.plans.base import table, work_dir
 
 
-def _kept_whole(docs: DataFrame) -> DataFrame:
-    """The text beside the whole row, so that an operator's columns can't take the place of the row's."""
-    return docs.select("text", F.struct("*").alias("document"))
+def _named(docs: DataFrame) -> DataFrame:
+    """``docs`` with numbers for names, but for text and doc_id, so that no name clashes with an operator's or needs quoting."""
+    return docs.toDF(*(c if c in ("doc_id", "text") else f"column_{i}" for i, c in enumerate(docs.columns)))
+
+
+def _kept(judged: DataFrame, docs: DataFrame) -> DataFrame:
+    """The rows of ``judged``, made from `_named`, in the columns of ``docs``."""
+    return judged.select(*_named(docs).columns).toDF(*docs.columns)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents that score under 0.5 for toxicity."""
+    """Documents that score under 0.5 for toxicity; each row is judged by its own text, null and empty ones are clean."""
     scores = toxicity.learn(docs, table(spark, tables_dir, "labels"))
-    return toxicity.scored(_kept_whole(docs), scores).where("score < 0.5").select("document.*")
+    return _kept(toxicity.scored(_named(docs), scores).where("score < 0.5"), docs)
 
 
 def drop_poor(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents that pass the base rules and the learned ones."""
+    """Documents that pass the base rules and the learned ones; null and empty texts don't."""
     rules = quality_rules.learned_rules(docs, table(spark, tables_dir, "labels"))
-    return quality_rules.judged(_kept_whole(docs), rules).where("kept").select("document.*")
+    return _kept(quality_rules.judged(_named(docs), rules, keep_text=True).where("kept"), docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Of each group of documents that share four fifths of their five-word shingles the one with the smallest doc_id."""
+    """Of each group of documents that share four fifths of their five-word shingles the one with the smallest doc_id.
+
+    Rows without a doc_id stay, and rows that share one stay or go together.
+    """
     surplus = jaccard_join.near_duplicates(docs, size=5, percent=80).where("component_id < doc_id")
-    return docs.join(surplus.select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    return _kept(_named(docs).join(surplus.select("doc_id"), "doc_id", "left_anti"), docs)
 
 
 def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents that contain no benchmark item."""
+    """Documents that contain no benchmark item; rows that share a doc_id stay or go together."""
     leaks = decontaminate.contaminated(docs, table(spark, tables_dir, "benchmark"))
-    return docs.join(leaks.select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    return _kept(_named(docs).join(leaks.select("doc_id"), "doc_id", "left_anti"), docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
