@@ -40,7 +40,7 @@ def shingles(text: str | None) -> frozenset:
     return frozenset(zip(*(words[i:] for i in range(4)))) if len(words) >= 4 else frozenset([tuple(words)] if words else [])
 
 
-@pytest.mark.parametrize("block", [4096, 3])
+@pytest.mark.parametrize("block", [2_000_000, 500])
 def test_near_duplicates_equal_all_pairs(spark, documents, monkeypatch, block):
     monkeypatch.setattr(jaccard_join, "BLOCK", block)
     sets = {r["doc_id"]: shingles(r["text"]) for r in documents.collect()}
@@ -61,6 +61,21 @@ def test_pipeline_drops_a_copy_with_a_fifth_more_text(spark):
     assert [x["doc_id"] for x in corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()] == [1]
 
 
+def test_a_template_makes_no_candidates(spark):
+    """Made-up texts with a Jaccard similarity near 0.4, and a few that are nearly equal."""
+    r = random.Random(11)
+    template = [invented(r, 25) for _ in range(10)]
+    texts = [" ".join(f"{part} {invented(r, 14)}" for part in template) for _ in range(300)]
+    texts += [x + " more" for x in texts[:5]]
+    docs = spark.createDataFrame([*enumerate(texts)], "doc_id bigint, text string")
+    total = sum(len(shingles(x)) for x in texts)
+    for percent in (80, 85):
+        found = jaccard_join._candidates(docs, total, 4, percent, jaccard_join.frequent_shingles(docs, total, 4))
+        assert 5 <= found.count() < 60
+    got = {r["doc_id"]: r["component_id"] for r in jaccard_join.near_duplicates(docs).collect()}
+    assert got == {i: i % 300 for i in range(305)}
+
+
 def test_similar_sets_share_a_signature():
     r = np.random.default_rng(5)
     for n in [*range(1, 60), 200, 1000]:
