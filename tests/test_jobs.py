@@ -147,6 +147,7 @@ def test_snapshot_merge_is_idempotent(spark):
     import datetime as dt
 
     from vitrina.operators import gold as G
+    from vitrina.sources.published import Change, publish, published
 
     snap = gold.snapshot(spark, data_dir("sf0.01"))
     cut = snap.agg({"as_of_date": "max"}).first()[0]
@@ -154,11 +155,16 @@ def test_snapshot_merge_is_idempotent(spark):
     u1 = dt.datetime(2026, 1, 2, tzinfo=dt.timezone.utc)
     target = G.stamp_snapshot(snap.filter(snap.as_of_date < cut), u0)
     incoming = G.stamp_snapshot(snap.filter(snap.as_of_date >= cut - dt.timedelta(days=1)), u1)
-    once = G.snapshot_upsert(target, incoming)
-    twice = G.snapshot_upsert(once, incoming)
     cols = ["typology_day_id", "url", "scraped_at", "card_pos", "updated_at"]
-    assert sorted(map(tuple, once.select(*cols).collect())) == sorted(map(tuple, twice.select(*cols).collect()))
-    assert once.select("typology_day_id").distinct().count() == once.count()
+    path, seen = scratch_dir(spark), []
+    for rows in (target, incoming, incoming):
+        publish(path, [Change("snapshot", rows, ("typology_day_id",))])
+        seen.append(sorted(map(tuple, published(spark, path, "snapshot", target.schema).select(*cols).collect())))
+    assert seen[1] == seen[2] != seen[0]
+    sent = {r[0] for r in incoming.select("typology_day_id").collect()}
+    ids = [r[0] for r in seen[1]]
+    assert len(set(ids)) == len(ids) and sent <= set(ids)
+    assert all((r[4].replace(tzinfo=dt.timezone.utc) == u1) == (r[0] in sent) for r in seen[1])
 
 
 def test_csv_and_url_list_round_trips(spark):
@@ -299,7 +305,7 @@ def test_capture_summary_and_batch_run(spark):
     import datetime as dt
 
     from tests import plain_reading as R
-    from vitrina.plans import ledger, pages
+    from vitrina.plans import ledger, refresh
 
     tables = data_dir("sf0.01")
     caps = pq.read_table(f"{tables}/captures.parquet").to_pylist()
@@ -314,7 +320,7 @@ def test_capture_summary_and_batch_run(spark):
             d[2] += sum(cards[t]["parse_ok"] for t in texts)
             d[3] += 0 if texts else 1
     got = {r["capture_date"]: [r["n_captures"], r["n_typologies"], r["n_parse_ok"], r["n_no_cards"]]
-           for r in pages.captures_to_silver(spark, tables).collect()}
+           for r in refresh.captures_to_silver(spark, tables).collect()}
     assert got == summary
 
     out = scratch_dir(spark) + "/ledger"

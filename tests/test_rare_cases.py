@@ -2,13 +2,14 @@
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.conftest import scratch_dir
 from vitrina.functions.html import with_page_tree
 from vitrina.functions.text import text_date, text_time, utc_wall_clock
 from vitrina.operators.pages import embedded_json, json_ld_blocks
-from vitrina.sources.published import publish, published
+from vitrina.sources.published import Change, publish, published
 
 
 def test_wall_clock_at_a_clock_change(spark):
@@ -44,14 +45,24 @@ def test_publishing_replaces_keys_and_leaves_other_days(spark):
     def rows(*values):
         return spark.createDataFrame(values, "id int, day string, x int").withColumn("day", F.to_date("day"))
 
-    def seen():
-        return sorted((r["id"], r["x"]) for r in published(spark, path).collect())
+    def now(name="kept"):
+        return published(spark, path, name, "id int, day date, x int")
 
-    assert published(spark, path) is None
-    publish(rows((1, "2026-01-01", 1), (2, "2026-01-02", 1), (3, "2026-01-02", 1)), path, ["id"], "day")
-    old, files = published(spark, path), set(published(spark, path).inputFiles())
-    for _ in range(2):
-        publish(rows((2, "2026-01-02", 5), (4, "2026-01-03", 5)), path, ["id"], "day")
+    def seen(name="kept"):
+        return sorted((r["id"], r["x"]) for r in now(name).collect())
+
+    assert seen() == []
+    publish(path, [Change("kept", rows((1, "2026-01-01", 1), (2, "2026-01-02", 1), (3, "2026-01-02", 1)), ("id",), day="day")])
+    old, files = now(), set(now().inputFiles())
+    for i in range(2):
+        sent = rows((2, "2026-01-02", 5), (4, None, 5))
+        changes = [Change("kept", sent, ("id",), day="day"), Change("added", sent, day="day"), Change("best", sent.withColumn("x", F.lit(9 - i)), ("id",), (F.col("x"),), "day")]
+        publish(path, changes)
         assert seen() == [(1, 1), (2, 5), (3, 1), (4, 5)]
+        assert seen("added") == sorted([(2, 5), (4, 5)] * (i + 1)) and seen("best") == [(2, 9), (4, 9)]
     assert sorted(r["x"] for r in old.collect()) == [1, 1, 1]
-    assert len(files & set(published(spark, path).inputFiles())) == 1
+    assert len(files & set(now().inputFiles())) == 1
+    # A run that fails in its second table changes none.
+    with pytest.raises(Exception, match="made up"):
+        publish(path, [Change("kept", rows((1, "2026-01-01", 7)), ("id",), day="day"), Change("added", sent.withColumn("x", F.raise_error(F.lit("made up")).cast("int")), day="day")])
+    assert seen() == [(1, 1), (2, 5), (3, 1), (4, 5)]

@@ -218,35 +218,27 @@ def outcome_columns():
     return ok, error_type
 
 
-def url_results_from_captures(captures: DataFrame) -> DataFrame:
-    """One outcome per run and URL from its newest static capture."""
+OUTCOME_COLUMNS = [
+    "run_id", "url", "status", "error_type", "http_status", "duration_ms", "html_sha256",
+    "tipologias_rows", "parse_ok_rows", "parse_fail_rows", "extracted_cards_count",
+]
+
+
+def url_results_from_captures(captures: DataFrame, stats: DataFrame | None = None) -> DataFrame:
+    """One outcome per run and URL from its newest static capture, and ``created_at``, when that was taken.
+
+    ``stats`` holds the parse counts per capture_id if the pages are parsed already. Pages
+    stay out of the shuffle: only their hashes and counts are compared and joined.
+    """
     static = captures.filter(F.col("capture_mode") == "static")
-    chosen = newest_capture_per(static.select("run_id", "url", "scraped_at", "capture_id"), ["run_id", "url"])
-    picked = static.join(chosen.select("capture_id"), "capture_id", "left_semi")
     ok, error_type = outcome_columns()
-    staged = picked.select(
-        "capture_id", "run_id", "url", "http_status", "duration_ms", "html",
+    if stats is None:
+        stats = page_parse_stats(static.filter(ok))
+    outcomes = static.select(
+        "capture_id", "run_id", "url", "http_status", "duration_ms", F.col("scraped_at").alias("created_at"),
         F.when(ok, F.lit("ok")).otherwise(F.lit("fail")).alias("status"),
         error_type.alias("error_type"),
+        F.when(ok, F.sha2("html", 256)).alias("html_sha256"),
     )
-    tree = with_parse_stats(with_cards(with_page_tree(staged, keep_html=True)))
-    is_ok = F.col("status") == "ok"
-    out = tree.select(
-        "run_id", "url", "status", "error_type", "http_status", "duration_ms",
-        F.when(is_ok, F.sha2("html", 256)).alias("html_sha256"),
-        *[F.when(is_ok, F.col(c)).alias(c)
-          for c in ["tipologias_rows", "parse_ok_rows", "parse_fail_rows", "extracted_cards_count"]],
-    )
-    return out.select(
-        "run_id",
-        "url",
-        "status",
-        "error_type",
-        "http_status",
-        "duration_ms",
-        "html_sha256",
-        "tipologias_rows",
-        "parse_ok_rows",
-        "parse_fail_rows",
-        "extracted_cards_count",
-    )
+    newest = latest_per_key(outcomes, ["run_id", "url"], [F.col("created_at"), F.col("capture_id")])
+    return newest.join(stats, "capture_id", "left").select(*OUTCOME_COLUMNS, "created_at")

@@ -11,7 +11,7 @@ from vitrina.functions.text import storage_key, utc_date
 from vitrina.operators import pages as P
 from vitrina.operators import silver as S
 from vitrina.operators.common import explode_positions
-from vitrina.operators.ledger import newest_capture_per, page_parse_stats, url_results_from_captures
+from vitrina.operators.ledger import OUTCOME_COLUMNS, newest_capture_per, page_parse_stats, url_results_from_captures
 from vitrina.plans.base import table, work_dir
 from vitrina.sources.sinks import write_by_day
 
@@ -195,7 +195,7 @@ def page_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
     out = work_dir(spark, "page_archive")
     write_by_day(archived, out, "capture_date")
-    stored = spark.read.parquet(out)
+    stored = spark.read.schema(archived.schema).parquet(out)
     return stored.select("capture_id", "url", "storage_key", "scraped_at", "html_bytes", "html_sha256")
 
 
@@ -204,17 +204,18 @@ def captures_validate(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = work_dir(spark, "captures_validate")
     checked = table(spark, tables_dir, "captures").withColumn("reason", S.capture_check_reason())
     destination = F.when(F.col("reason").isNull(), F.lit("captures")).otherwise(F.lit("quarantine"))
-    checked.withColumn("destination", destination).write.partitionBy("destination").parquet(out)
-    stored = spark.read.parquet(out).filter(F.col("destination") == "quarantine")
+    checked = checked.withColumn("destination", destination)
+    checked.write.partitionBy("destination").parquet(out)
+    stored = spark.read.schema(checked.schema).parquet(out).filter(F.col("destination") == "quarantine")
     return stored.select("capture_id", "url", "http_status", "reason")
 
 
 def url_results(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One outcome per run and URL, appended to a results log."""
-    outcomes = url_results_from_captures(table(spark, tables_dir, "captures"))
+    outcomes = url_results_from_captures(table(spark, tables_dir, "captures")).select(*OUTCOME_COLUMNS)
     out = work_dir(spark, "url_results")
     outcomes.write.mode("append").parquet(out)
-    return spark.read.parquet(out)
+    return spark.read.schema(outcomes.schema).parquet(out)
 
 
 def silver_projects(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -232,36 +233,3 @@ def silver_typologies(spark: SparkSession, tables_dir: str) -> DataFrame:
 def project_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One nested record per fetched page: the project with its list of unit types."""
     return S.project_records(S.extract_pages(S.fetched_pages(table(spark, tables_dir, "captures"))))
-
-
-def captures_to_silver(spark: SparkSession, tables_dir: str, silver_dir: str | None = None) -> DataFrame:
-    """Extract every fetched capture into silver rows; append them by capture date.
-
-    The rows are added to ``silver_dir``, a new folder if none is given; the summary
-    covers all that it holds.
-    Pages are parsed once into a staged table that both silver tables are
-    written from; the summary is read back from what was written.
-    """
-    work = work_dir(spark, "captures_to_silver")
-    out = silver_dir or f"{work}/silver"
-    extracted = S.extract_pages(S.fetched_pages(table(spark, tables_dir, "captures")))
-    extracted.write.parquet(f"{work}/extracted")
-    staged = spark.read.parquet(f"{work}/extracted")
-    write_by_day(S.with_capture_date(S.silver_projects(staged)), f"{out}/projects", "capture_date", mode="append")
-    write_by_day(S.with_capture_date(S.silver_typologies(staged)), f"{out}/typologies", "capture_date", mode="append")
-    projects = spark.read.parquet(f"{out}/projects")
-    typologies = spark.read.parquet(f"{out}/typologies")
-    p = projects.groupBy("capture_date").agg(
-        F.count(F.lit(1)).alias("n_captures"), F.count_if(F.col("n_tipologias") == 0).alias("n_no_cards")
-    )
-    t = typologies.groupBy("capture_date").agg(
-        F.count(F.lit(1)).alias("n_typologies"), F.count_if("parse_ok").alias("n_parse_ok")
-    )
-    joined = p.join(t, "capture_date", "left")
-    return joined.select(
-        "capture_date",
-        "n_captures",
-        F.coalesce("n_typologies", F.lit(0)).cast("bigint").alias("n_typologies"),
-        F.coalesce("n_parse_ok", F.lit(0)).cast("bigint").alias("n_parse_ok"),
-        "n_no_cards",
-    )

@@ -94,8 +94,9 @@ def silver_validate(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = work_dir(spark, "silver_validate")
     checked = _typologies(spark, tables_dir).withColumn("reason", S.silver_check_reason())
     destination = F.when(F.col("reason").isNull(), F.lit("silver")).otherwise(F.lit("quarantine"))
-    checked.withColumn("destination", destination).write.partitionBy("destination").parquet(out)
-    stored = spark.read.parquet(out)
+    checked = checked.withColumn("destination", destination)
+    checked.write.partitionBy("destination").parquet(out)
+    stored = spark.read.schema(checked.schema).parquet(out)
     return stored.filter(F.col("destination") == "quarantine").select("url", "scraped_at", "card_pos", "reason")
 
 
