@@ -11,36 +11,35 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from vitrina.functions.profiles import DEFAULT_PROFILE, CardLabels
 from vitrina.functions.text import area_value, collapse_ws, price_value, repair_mojibake
 
 # What a card says, in its order. Each part is an atomic group: once found at its first
 # place, it isn't sought again when a later part is missing, since a later place would
 # leave that part even less text. So a text is read about once, however many cards it
 # holds. Parts whose characters can overlap (model and area, floors and bedrooms) share one group.
-_AREA_UNIT = "m(?:²|2|Â²)"
 _NUMBER = r"[\d.,]+"
 _MODEL = r"[A-Za-z0-9_\-]+"
 
-_BEDROOMS = r".*?(\d+)\s*dorm)"
-_BATHROOMS = r"(?>.*?(\d+)\s*bañ(?:Ã±)?o)"
-CARD_PATTERN = "(?isU)^" + "".join([
-    r"(?>(?:Plano)?\s*.+?(\d+)\s+unidad(?:es)?\s+disponible)",
-    rf"(?>.*?Desde\s*(S/|US\$)\s*({_NUMBER}))",
-    rf"(?>.*?Modelo\s*(?={_MODEL}))(?>({_MODEL}).*?({_NUMBER})\s*{_AREA_UNIT})",
-    r"(?>.*?Pisos?\s*(?=\d))(?>(\d+)(?:\s*al\s*(\d+))?" + _BEDROOMS,
-    _BATHROOMS,
-])
 
-# An option for looser cards: nothing need stand before the units, a bare '$' is a dollar
-# price, the model has up to eight words and ends at the area, and floors may be a list
-# ('9 y 10', '5, 7, 9') read as its range.
-EXTENDED_CARD_PATTERN = "(?isU)^" + "".join([
-    r"(?>(?:Plano)?.*?(\d+)\s+unidad(?:es)?\s+disponible)",
-    rf"(?>.*?Desde\s*(S/|US\$|\$)\s*({_NUMBER}))",
-    rf"(?>.*?Modelo\s*({_MODEL}(?:\s+{_MODEL}){{0,7}}?)\s*({_NUMBER})\s*{_AREA_UNIT})",
-    r"(?>.*?Pisos?\s*(?=\d))(?>(\d+(?:\s*(?:,|y)\s*\d+)*)(?:\s*al\s*(\d+))?" + _BEDROOMS,
-    _BATHROOMS,
-])
+def card_pattern(labels: CardLabels = DEFAULT_PROFILE.labels, extended: bool = False) -> str:
+    """The grammar with a portal's labels.
+
+    ``extended`` is for looser cards: nothing need stand before the units, a bare '$' is a dollar
+    price, the model has up to eight words and ends at the area, and floors may be a list
+    ('9 y 10', '5, 7, 9') read as its range.
+    """
+    x = labels.pattern
+    area = rf"({_NUMBER})\s*{x('area_unit')}"
+    floors = r"(\d+(?:\s*(?:,|y)\s*\d+)*)" if extended else r"(\d+)"
+    return "(?isU)^" + "".join([
+        rf"(?>(?:{x('opening')})?{'.*?' if extended else r'\s*.+?'}(\d+)\s+{x('units')}\s+{x('available')})",
+        rf"(?>.*?{x('price')}\s*(S/|US\${r'|\$' if extended else ''})\s*({_NUMBER}))",
+        rf"(?>.*?{x('model')}\s*({_MODEL}(?:\s+{_MODEL}){{0,7}}?)\s*{area})" if extended else rf"(?>.*?{x('model')}\s*(?={_MODEL}))(?>({_MODEL}).*?{area})",
+        rf"(?>.*?{x('floors')}\s*(?=\d))(?>{floors}(?:\s*{x('floor_range')}\s*(\d+))?.*?(\d+)\s*{x('bedrooms')})",
+        rf"(?>.*?(\d+)\s*{x('bathrooms')})",
+    ])
+
 
 # One pass yields every field: the anchored grammar, extended to the end of the
 # text, is replaced by a marker and the groups joined by a delimiter.
@@ -51,15 +50,15 @@ _FIELDS = ["units", "currency", "price", "model", "area", "floor", "last_floor",
 _CARD_REPLACEMENT = _MARK + _SEP.join(f"${i}" for i in range(1, len(_FIELDS) + 1))
 
 
-def with_card_fields(df: DataFrame, text_col: str, drop_text: bool = False, extended: bool = False) -> DataFrame:
+def with_card_fields(df: DataFrame, text_col: str, drop_text: bool = False, extended: bool = False, labels: CardLabels = DEFAULT_PROFILE.labels) -> DataFrame:
     """Add the typed card fields, ``raw`` and ``parse_ok`` parsed from ``text_col``.
 
     Staged so each step stays small: the normalised text; then one regular
     expression pass that rewrites a matching text into its delimited fields; then the typed values. A text the
     grammar does not match comes out of the rewrite unchanged. ``extended``
-    uses the extended grammar above.
+    uses the extended grammar, ``labels`` the words of another portal.
     """
-    pattern = (EXTENDED_CARD_PATTERN if extended else CARD_PATTERN) + ".*"
+    pattern = card_pattern(labels, extended) + ".*"
     # Normalised text is never null; saying so keeps Spark from inferring a
     # null filter that would normalise every block a second time.
     staged = df.withColumn("_card_ws", collapse_ws(F.col(text_col))).withColumn(

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vitrina import SITE_BASE
-from vitrina.functions.cards import CARD_PATTERN
+from vitrina.functions.cards import card_pattern
 from vitrina.functions.html import (
     descendants,
     element_by_idx,
@@ -22,21 +22,13 @@ from vitrina.functions.html import (
     is_descendant,
     page_text,
 )
+from vitrina.functions.profiles import DEFAULT_PROFILE, SiteProfile, selector_matches
 from vitrina.functions.text import normalize_text, price_value, strip_ws
 from vitrina.functions.urls import resolve_url
 from vitrina.operators.common import explode_positions
 
-# Card containers, tried in this order; the first matching two or more elements wins.
-CARD_SELECTORS = [
-    ("class", "modelo-card", ".modelo-card"),
-    ("class", "model-card", ".model-card"),
-    ("testid", "model-card", "[data-testid='model-card']"),
-    ("class", "card-modelo", ".card-modelo"),
-    ("class", "card", ".card"),
-]
-# Tags searched by the keyword fallback, and the keywords a block must contain.
+# Tags searched by the keyword fallback.
 KEYWORD_TAGS = ["div", "section", "article", "li"]
-KEYWORDS = ["Modelo", "Desde", "m"]
 # Header selectors, tried in order: project name, then address.
 NAME_SELECTORS = [("tag", "h1"), ("desc", ("h1", "span")), ("class", "project-title"), ("class", "titulo")]
 ADDRESS_SELECTORS = [
@@ -45,9 +37,6 @@ ADDRESS_SELECTORS = [
     ("class", "address"),
     ("class", "project-address"),
 ]
-# Page-level starting price: the first 'Desde <currency> <amount>' in the page text.
-PAGE_PRICE_PATTERN = r"(?iU)Desde\s*(S/|US\$)\s*([\d.,]+)"
-
 
 def _selector_pred(kind: str, value):
     if kind == "class":
@@ -92,45 +81,46 @@ def project_header(pages: DataFrame) -> DataFrame:
     return with_project_header(pages).select("capture_id", "nombre", "direccion")
 
 
-def with_page_price(pages: DataFrame) -> DataFrame:
-    """Add ``moneda`` and ``precio_desde`` from the first 'Desde' price of the page text."""
+def with_page_price(pages: DataFrame, profile: SiteProfile = DEFAULT_PROFILE) -> DataFrame:
+    """Add ``moneda`` and ``precio_desde`` from the page text's first price after the price label."""
+    pattern = rf"(?iU){profile.labels.pattern('price')}\s*(S/|US\$)\s*([\d.,]+)"
     staged = pages.withColumn("_page_text", normalize_text(page_text()))
-    moneda = F.nullif(F.regexp_extract("_page_text", PAGE_PRICE_PATTERN, 1), F.lit(""))
-    amount = F.regexp_extract("_page_text", PAGE_PRICE_PATTERN, 2)
+    moneda = F.nullif(F.regexp_extract("_page_text", pattern, 1), F.lit(""))
+    amount = F.regexp_extract("_page_text", pattern, 2)
     return staged.withColumn("moneda", moneda).withColumn(
         "precio_desde", F.when(F.col("moneda").isNotNull(), price_value(amount))
     ).drop("_page_text")
 
 
-def with_cards(pages: DataFrame, innermost_only: bool = False) -> DataFrame:
+def with_cards(pages: DataFrame, innermost_only: bool = False, profile: SiteProfile = DEFAULT_PROFILE) -> DataFrame:
     """Add ``card_selector`` and ``card_texts``: the unit-type card texts of each page.
 
-    The first card selector matching at least two elements gives the cards, in
+    The profile's first card selector matching at least two elements gives the cards, in
     document order, texts not deduplicated. Without one, every div, section,
     article or li whose text holds all card keywords is a card, ancestors
     included, first occurrence of each text kept. ``innermost_only`` keeps
     only keyword blocks with no other keyword block inside them, so an offer
     is not repeated by its ancestors.
     """
-    counts = [F.size(F.filter(F.col("elements"), _selector_pred(k, v))).alias(f"_n{i}")
-              for i, (k, v, _) in enumerate(CARD_SELECTORS)]
+    selectors = profile.card_selectors
+    counts = [F.size(F.filter("elements", selector_matches(s))).alias(f"_n{i}") for i, s in enumerate(selectors)]
     staged = pages.select("*", *counts)
     chosen = F.lit(None).cast("int")
-    for i in reversed(range(len(CARD_SELECTORS))):
+    for i in reversed(range(len(selectors))):
         chosen = F.when(F.col(f"_n{i}") >= 2, F.lit(i)).otherwise(chosen)
     staged = staged.withColumn("_sel", chosen)
 
     def chosen_pred(e: Column) -> Column:
         pred = F.lit(False)
-        for i, (k, v, _) in enumerate(CARD_SELECTORS):
-            pred = F.when(F.col("_sel") == i, _selector_pred(k, v)(e)).otherwise(pred)
+        for i, selector in enumerate(selectors):
+            pred = F.when(F.col("_sel") == i, selector_matches(selector)(e)).otherwise(pred)
         return pred
 
     by_selector = F.transform(F.filter(F.col("elements"), chosen_pred), lambda e: element_text(e))
 
     def has_keywords(t: Column) -> Column:
         cond = t != F.lit("")
-        for word in KEYWORDS:
+        for word in profile.keywords:
             cond = cond & t.contains(word)
         return cond
 
@@ -150,20 +140,20 @@ def with_cards(pages: DataFrame, innermost_only: bool = False) -> DataFrame:
         )
     by_keyword = F.array_distinct(F.transform(kept, lambda b: b["t"]))
     selector_name = F.lit(None).cast("string")
-    for i, (_, _, name) in enumerate(CARD_SELECTORS):
+    for i, name in enumerate(selectors):
         selector_name = F.when(F.col("_sel") == i, F.lit(name)).otherwise(selector_name)
     out = staged.withColumn(
         "card_selector", F.when(F.col("elements").isNotNull(), F.coalesce(selector_name, F.lit("keyword")))
     ).withColumn(
         "card_texts", F.when(F.col("_sel").isNotNull(), by_selector).otherwise(by_keyword)
     )
-    return out.drop("_sel", "_blocks", *[f"_n{i}" for i in range(len(CARD_SELECTORS))])
+    return out.drop("_sel", "_blocks", *[f"_n{i}" for i in range(len(selectors))])
 
 
 def card_matches(t: Column) -> Column:
     """True when a card text (before normalisation) matches the card grammar."""
     raw = normalize_text(t)
-    return raw.rlike(CARD_PATTERN)
+    return raw.rlike(card_pattern())
 
 
 def with_parse_stats(carded: DataFrame) -> DataFrame:

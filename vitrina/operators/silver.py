@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vitrina import SOURCE_NAME
 from vitrina.functions.cards import with_card_fields
 from vitrina.functions.html import with_page_tree
+from vitrina.functions.profiles import DEFAULT_PROFILE, SiteProfile
 from vitrina.functions.text import normalize_url, url_district, url_path, url_project_id, utc_date
 from vitrina.operators.common import explode_positions, latest_per_key
 from vitrina.operators.pages import with_cards, with_page_price, with_project_header
@@ -33,7 +35,7 @@ def fetched_pages(captures: DataFrame) -> DataFrame:
     return captures.filter((F.col("http_status") == 200) & F.col("html").isNotNull())
 
 
-def extract_pages(captures: DataFrame) -> DataFrame:
+def extract_pages(captures: DataFrame, profile: SiteProfile = DEFAULT_PROFILE) -> DataFrame:
     """Parse pages once and add header, page price and card texts per capture.
 
     Columns: capture_id, url, scraped_at, nombre, direccion, moneda,
@@ -41,17 +43,17 @@ def extract_pages(captures: DataFrame) -> DataFrame:
     pushed below the parsing step.
     """
     tree = with_page_tree(captures.select("capture_id", "url", "scraped_at", "html"))
-    enriched = with_project_header(with_cards(with_page_price(tree)))
+    enriched = with_project_header(with_cards(with_page_price(tree, profile), profile=profile))
     return enriched.select(
         "capture_id", "url", "scraped_at", "nombre", "direccion", "moneda", "precio_desde", "card_texts"
     )
 
 
-def silver_projects(extracted: DataFrame, source: str = SOURCE_NAME) -> DataFrame:
+def silver_projects(extracted: DataFrame, profile: SiteProfile = DEFAULT_PROFILE) -> DataFrame:
     """One flat project row per extracted page."""
     return extracted.select(
         "capture_id",
-        F.lit(source).alias("fuente"),
+        F.lit(profile.source).alias("fuente"),
         "url",
         "nombre",
         "direccion",
@@ -62,7 +64,7 @@ def silver_projects(extracted: DataFrame, source: str = SOURCE_NAME) -> DataFram
     )
 
 
-def silver_typologies(extracted: DataFrame, source: str = SOURCE_NAME) -> DataFrame:
+def silver_typologies(extracted: DataFrame, profile: SiteProfile = DEFAULT_PROFILE) -> DataFrame:
     """One typology row per card of each extracted page, parsed or rejected."""
     cards = explode_positions(
         extracted.withColumnRenamed("nombre", "proyecto"),
@@ -71,18 +73,33 @@ def silver_typologies(extracted: DataFrame, source: str = SOURCE_NAME) -> DataFr
         "card_pos",
         "card_text",
     )
-    parsed = with_card_fields(cards, "card_text")
+    parsed = with_card_fields(cards, "card_text", labels=profile.labels)
     return parsed.select(
         "capture_id",
         F.col("card_pos").cast("int"),
         *TYPED_FIELDS,
-        F.lit(source).alias("fuente"),
+        F.lit(profile.source).alias("fuente"),
         "url",
         "proyecto",
         "scraped_at",
     )
 
 
+def portal_typologies(captures: DataFrame, profiles: list[SiteProfile]) -> DataFrame:
+    """`silver_typologies` of several portals, each read by its own profile.
+
+    The column ``portal`` of ``captures`` names the profile by its source. It is filtered at the
+    scan, so with a folder per portal each page is read once. Captures without a profile give no rows.
+    """
+    if len({p.source for p in profiles}) < len(profiles):
+        raise ValueError("two profiles have the same source")
+    parts = []
+    for profile in profiles:
+        own = fetched_pages(captures.filter(F.col("portal") == profile.source))
+        parts.append(silver_typologies(extract_pages(own, profile), profile))
+    return reduce(DataFrame.unionByName, parts)
+
+
 def typology_dedupe(typologies: DataFrame) -> DataFrame:
     """Newest row per typology key (nulls equal); ties by lowest card_pos."""
     order = [
