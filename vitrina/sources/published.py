@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from vitrina.operators.common import latest_per_key
 from vitrina.sources.sinks import write_by_day
@@ -78,7 +78,7 @@ def publish(path: str, changes: list[Change]) -> None:
         label = F.coalesce(F.col(change.day).cast("string"), F.lit("none"))
         rows, schema, new = change.rows, change.rows.schema, f"{run}/{change.table}"
         rows.withColumn("published_day", label).write.parquet(f"{new}/sent") if change.keys else write_by_day(rows.withColumn("published_day", label), new, "published_day")
-        sent = spark.read.schema(StructType(schema.fields).add("published_day", StringType())).parquet(f"{new}/sent" if change.keys else new)
+        sent = spark.read.schema(StructType([*schema.fields, StructField("published_day", StringType())])).parquet(f"{new}/sent" if change.keys else new)
         days = [r[0] for r in sent.select("published_day").distinct().collect()]
         if not days:
             continue
