@@ -182,18 +182,23 @@ def content_fingerprint(projects: DataFrame, typologies: DataFrame) -> DataFrame
     capture time do not matter. A capture without typologies hashes ''.
     """
     rows = typologies.dropDuplicates(["url", "scraped_at", "card_pos"])
+    return fingerprints(projects.select("url", "scraped_at").distinct(), rows, ["url", "scraped_at"])
+
+
+def fingerprints(captures: DataFrame, typologies: DataFrame, keys: list[str]) -> DataFrame:
+    """``captures`` with the number of their typology rows and one hash of these, as in `content_fingerprint`.
+
+    ``keys`` name a capture in both tables.
+    """
     row_hash = F.sha2(
         F.to_json(F.struct(*[F.col(c) for c in FINGERPRINT_FIELDS]), {"ignoreNullFields": "false"}), 256
     )
-    per_capture = rows.groupBy("url", "scraped_at").agg(
+    per_capture = typologies.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.array_sort(F.collect_list(row_hash)).alias("_hashes"),
     )
-    captures = projects.select("url", "scraped_at").distinct()
-    joined = captures.join(per_capture, ["url", "scraped_at"], "left")
-    return joined.select(
-        "url",
-        "scraped_at",
+    return captures.join(per_capture, keys, "left").select(
+        *captures.columns,
         F.coalesce("n_rows", F.lit(0)).cast("bigint").alias("n_rows"),
         F.sha2(F.array_join(F.coalesce("_hashes", F.array().cast("array<string>")), ""), 256).alias("fingerprint"),
     )

@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from vitrina.functions.html import with_page_tree
+from vitrina.functions.profiles import DEFAULT_PROFILE
 from vitrina.functions.text import storage_key, utc_date
 from vitrina.operators import pages as P
+from vitrina.operators import selectors as C
 from vitrina.operators import silver as S
 from vitrina.operators.common import explode_positions
 from vitrina.operators.ledger import OUTCOME_COLUMNS, newest_capture_per, page_parse_stats, url_results_from_captures
@@ -233,3 +235,36 @@ def silver_typologies(spark: SparkSession, tables_dir: str) -> DataFrame:
 def project_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One nested record per fetched page: the project with its list of unit types."""
     return S.project_records(S.extract_pages(S.fetched_pages(table(spark, tables_dir, "captures"))))
+
+
+LEARNED = "position int, selector string"
+
+
+def store_learned_selectors(marked: DataFrame, path: str) -> None:
+    """Learn card selectors from parsed pages with ``marks`` and store them in ``path`` in their order of use."""
+    spark = marked.sparkSession
+    evidence = C.selector_evidence(marked)
+    stage = work_dir(spark, "selector_evidence")
+    evidence.write.parquet(stage)
+    learned = C.learn_selectors(spark.read.schema(evidence.schema).parquet(stage))
+    spark.createDataFrame(list(enumerate(learned)), LEARNED).coalesce(1).write.mode("overwrite").parquet(path)
+
+
+def stored_selectors(spark: SparkSession, path: str) -> tuple[str, ...]:
+    """The selectors stored in ``path``, as `SiteProfile.card_selectors` takes them."""
+    return tuple(r["selector"] for r in spark.read.schema(LEARNED).parquet(path).orderBy("position").collect())
+
+
+def selector_induction(spark: SparkSession, tables_dir: str, selectors_dir: str | None = None) -> DataFrame:
+    """Card elements on every other captured page, found by selectors learned from the rest.
+
+    Pages with an even capture_id on which the default profile finds cards serve as the marked ones.
+    The learned selectors stay in ``selectors_dir`` (a new folder if none is given) for later extractions.
+    """
+    path = selectors_dir or work_dir(spark, "learned_selectors")
+    pages = _with_html(spark, tables_dir).select("capture_id", "html")
+    known = C.selected_elements(with_page_tree(pages.filter("capture_id % 2 = 0")), DEFAULT_PROFILE.card_selectors).filter("selected IS NOT NULL")
+    store_learned_selectors(known.withColumn("marks", F.transform("selected", lambda e: e["idx"])), path)
+    learned = stored_selectors(spark, path)
+    new = with_page_tree(pages.filter("capture_id % 2 != 0"))
+    return C.element_rows(C.selected_elements(new, learned))

@@ -10,6 +10,7 @@ from vitrina.functions.text import area_value, normalize_text, price_value
 from vitrina.operators import gold as G
 from vitrina.operators import metrics as M
 from vitrina.operators import silver as S
+from vitrina.operators.tracking import track_unit_types
 from vitrina.plans.base import table, work_dir
 from vitrina.sources.silver import TYPOLOGY_SCHEMA, read_silver
 
@@ -180,3 +181,8 @@ def listing_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
 def project_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One entry per building project, whichever URL shapes the portal lists it under."""
     return S.project_catalog(table(spark, tables_dir, "project_rows"))
+
+
+def unit_type_tracking(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each unit type of a project followed from day to day, through changes of price and colliding names."""
+    return track_unit_types(_typologies(spark, tables_dir))
