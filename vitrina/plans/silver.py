@@ -10,8 +10,10 @@ from vitrina.functions.text import area_value, normalize_text, price_value
 from vitrina.operators import gold as G
 from vitrina.operators import metrics as M
 from vitrina.operators import silver as S
+from vitrina.operators.periods import SUMMARY, day_summaries, period_levels
 from vitrina.operators.tracking import track_unit_types
 from vitrina.plans.base import table, work_dir
+from vitrina.sources.published import Change, publish, published
 from vitrina.sources.silver import TYPOLOGY_SCHEMA, read_silver
 
 
@@ -186,3 +188,21 @@ def project_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
 def unit_type_tracking(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each unit type of a project followed from day to day, through changes of price and colliding names."""
     return track_unit_types(_typologies(spark, tables_dir))
+
+
+def store_day_summaries(typologies: DataFrame, destination: str) -> None:
+    """Summarise the days of ``typologies`` into the store in ``destination``; other days stay as they are.
+
+    After a late capture, send all rows of its day.
+    """
+    publish(destination, [Change("price_days", day_summaries(typologies), ("as_of_date",), day="month")])
+
+
+def period_price_sketches(spark: SparkSession, tables_dir: str, destination: str | None = None, days: int = 30) -> DataFrame:
+    """Price levels and projects of the ``days`` up to each day with prices, from stored daily summaries alone."""
+    path = destination or work_dir(spark, "price_days")
+    store_day_summaries(_typologies(spark, tables_dir), path)
+    summaries = published(spark, path, "price_days", SUMMARY)
+    last = F.col("as_of_date")
+    periods = summaries.filter(F.size("currencies") > 0).select(F.date_sub(last, days - 1).alias("first_day"), last.alias("last_day"))
+    return period_levels(summaries, periods).drop("first_day").withColumnRenamed("last_day", "period_end")
