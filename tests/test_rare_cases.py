@@ -66,3 +66,18 @@ def test_publishing_replaces_keys_and_leaves_other_days(spark):
     with pytest.raises(Exception, match="made up"):
         publish(path, [Change("kept", rows((1, "2026-01-01", 7)), ("id",), day="day"), Change("added", sent.withColumn("x", F.raise_error(F.lit("made up")).cast("int")), day="day")])
     assert seen() == [(1, 1), (2, 5), (3, 1), (4, 5)]
+
+
+def test_pages_are_parsed_a_few_at_a_time():
+    """A batch of many pages never becomes trees all at once; each page gives the same tree as alone."""
+    import pyarrow as pa
+
+    from vitrina.functions import html
+
+    pages = [f"<p>{i}</p>" + "x" * 300_000 for i in range(10)] + [None, "<b>end"]
+    batch = pa.RecordBatch.from_pydict({"capture_id": list(range(12)), "html": pa.array(pages, pa.string())})
+    out = list(html._tree_batches([batch], "html", ["capture_id"]))
+    assert max(x.num_rows for x in out) <= 5
+    rows = pa.Table.from_batches(out).to_pylist()
+    assert [r["capture_id"] for r in rows] == list(range(12))
+    assert [r["texts"] for r in rows] == [None if p is None else html.build_tree(p)[0] for p in pages]
