@@ -81,3 +81,17 @@ def test_pages_are_parsed_a_few_at_a_time():
     rows = pa.Table.from_batches(out).to_pylist()
     assert [r["capture_id"] for r in rows] == list(range(12))
     assert [r["texts"] for r in rows] == [None if p is None else html.build_tree(p)[0] for p in pages]
+
+
+def test_small_files_of_a_stream_are_taken_in_together(spark):
+    from tests.conftest import scratch_dir
+    from vitrina.plans import streams
+
+    folder = scratch_dir(spark)
+    rows = [(f"r{i % 3}", f"u{i}", "ok") for i in range(12)]
+    results = spark.createDataFrame(rows, "run_id string, url string, status string").selectExpr("*", "timestamp'2024-01-01' AS created_at")
+    results.repartition(6).write.parquet(f"{folder}/url_results.parquet")
+    batches = []
+    stream = streams._stream(spark, folder, "url_results").writeStream.foreachBatch(lambda df, i: batches.append(df.count()))
+    stream.option("checkpointLocation", f"{folder}/checkpoint").trigger(availableNow=True).start().awaitTermination()
+    assert batches == [12]

@@ -8,14 +8,17 @@ from pyspark.sql import functions as F
 from vitrina.plans.base import table, work_dir
 from vitrina.streaming import jobs as J
 
+#: Files that a micro-batch takes in at once. Each has a fixed cost, so small files are taken together.
+BATCH_BYTES = 4 << 30
+
 
 def _stream(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """The table as a stream: its own folder, or for a table in a single file the folder that holds it."""
     rows = table(spark, tables_dir, name)
     schema = rows.schema
     if any(not f.endswith(f"/{name}.parquet") for f in rows.inputFiles()):
-        return J.read_stream(spark, f"{tables_dir.rstrip('/')}/{name}.parquet", schema, max_files=1)
-    return J.read_stream(spark, tables_dir, schema, max_files=1, file_glob=f"{name}.parquet")
+        return J.read_stream(spark, f"{tables_dir.rstrip('/')}/{name}.parquet", schema, max_bytes=BATCH_BYTES)
+    return J.read_stream(spark, tables_dir, schema, max_bytes=BATCH_BYTES, file_glob=f"{name}.parquet")
 
 
 def captures_stream_to_silver(spark: SparkSession, tables_dir: str) -> DataFrame:

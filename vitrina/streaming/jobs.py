@@ -18,14 +18,19 @@ from vitrina.operators import silver as S
 
 
 def read_stream(
-    spark: SparkSession, path: str, schema, max_files: int | None = None, file_glob: str | None = None
+    spark: SparkSession, path: str, schema, max_files: int | None = None, file_glob: str | None = None, max_bytes: int | None = None
 ) -> DataFrame:
-    """Stream the Parquet files arriving in folder ``path`` (optionally only those matching ``file_glob``)."""
+    """Stream the Parquet files arriving in folder ``path`` (optionally only those matching ``file_glob``).
+
+    A micro-batch takes ``max_files`` files or about ``max_bytes`` bytes at most; give one of them or neither.
+    """
     reader = spark.readStream.schema(schema)
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
+    if max_bytes:
+        reader = reader.option("maxBytesPerTrigger", max_bytes)
     return reader.parquet(path)
 
 
