@@ -70,12 +70,23 @@ def test_a_template_makes_no_candidates(spark):
     docs = spark.createDataFrame([*enumerate(texts)], "doc_id bigint, text string")
     total = sum(len(shingles(x)) for x in texts)
     for percent in (80, 85):
-        found = jaccard_join._candidates(docs, total, 4, percent, jaccard_join.frequent_shingles(docs, total, 4))
+        found = jaccard_join._candidates(docs, total, 4, percent)
         assert 5 <= found.count() < 60
     got = {r["doc_id"]: r["component_id"] for r in jaccard_join.near_duplicates(docs).collect()}
     assert got == {i: i % 300 for i in range(305)}
 
 
+def test_a_passage_of_two_texts_makes_no_candidates(spark):
+    """Made-up texts in pairs, each pair with passages that no other text has and a Jaccard similarity near 0.4."""
+    r = random.Random(12)
+    texts = []
+    for _ in range(60):
+        passages = [invented(r, 25) for _ in range(10)]
+        texts += [" ".join(f"{part} {invented(r, 14)}" for part in passages) for _ in range(2)]
+    docs = spark.createDataFrame([*enumerate(texts)], "doc_id bigint, text string")
+    assert jaccard_join._candidates(docs, sum(len(shingles(x)) for x in texts), 4, 85).count() < 5
+
+
 def test_similar_sets_share_a_signature():
     r = np.random.default_rng(5)
     for n in [*range(1, 60), 200, 1000]:

@@ -4,11 +4,10 @@ Equal sets are one class from the start, however many documents share them. For
 others the join is exact and takes two steps.
 
 *Candidates.* Two sets that are similar enough differ in few shingles. Divide the range of
-hashes into more parts than that, and in at least one part they agree fully. So each class
-gives signatures of some parts, and classes that share one are put together. Parts with shingles
-that few documents have come first, then the fullest. So neither a shared passage nor a
-template makes many candidates. Which shingles are frequent is taken from a sample; it decides
-how many candidates there are, but no similar ones are lost by it.
+hashes into about twice as many parts, and they agree fully in half of them. How many classes
+have a part is counted over all texts. A class that has half of its parts to itself is similar to no other. The
+rest give their rarest parts as signatures, and classes that share one are put together. So
+neither a shared passage nor a template makes many candidates, however large the corpus.
 
 *Signature trees.* The sets put together are compared in a tree: a node holds the
 OR-combined bitmap of its sets' shingles and their range of sizes. Descending two nodes at
@@ -18,7 +17,7 @@ small, or when all its sets are already linked. What remains is compared exactly
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -32,14 +31,10 @@ from vitrina.plans.base import table
 
 SHINGLE = 4
 PERCENT = 85
-#: Signatures that a task looks through at once, about.
-BUCKET = 1_000_000
+#: Parts of sets that a task counts at once, about.
+BUCKET = 2_000_000
 #: Shingles of the sets that a task compares with each other at once, about.
 BLOCK = 2_000_000
-#: Shingles of the sample that shows which are frequent, about, and how many of its texts have such a one.
-SAMPLE, FREQUENT = 4_000_000, 3
-#: Entries of the table of frequent shingles; those with the same entry as a frequent one count as frequent.
-TABLE = 1 << 24
 LEAF = 32
 BITS = 1024
 
@@ -66,18 +61,17 @@ def size_ranges(n: int, percent: int = PERCENT) -> list[int]:
     return out
 
 
-def signatures(one: np.ndarray, percent: int = PERCENT, frequent: np.ndarray | None = None) -> np.ndarray:
-    """Hashes of which any two sets at ``percent`` similarity share at least one.
+def parts_of(one: np.ndarray, percent: int = PERCENT) -> list[tuple[np.ndarray, np.ndarray]]:
+    """Hashes of a set's parts, and what `_candidates` needs to know of each, for each size range with similar sets.
 
-    Sets up to ``top`` shingles differ in ``most`` at the utmost, so of more parts than that some
-    are equal in both. In an order that the parts' contents alone decide, the first of these comes
-    after none but different parts in either set. So it is among the first ``most + 1`` of both.
+    Sets up to ``top`` shingles differ in ``most`` at the utmost, and so do their parts. The second array holds the
+    range, whether the part is empty, and how many parts there are beyond ``most + 1``. Empty parts are left out
+    where the others are enough to have one in common with every similar set.
     """
     starts, out, n = size_ranges(len(one), percent), [], len(one)
     own = int(np.searchsorted(starts, n, "right")) - 1
     sums = np.concatenate([[np.uint64(0)], np.cumsum(mixed(one + np.uint64(1)))])
-    rare = np.arange(n + 1) if frequent is None else np.concatenate([[0], np.cumsum(~frequent[(one % np.uint64(TABLE)).astype(np.int64)])])
-    for k in {own, own + 1 if 100 * n >= percent * starts[own + 1] else own}:
+    for k in sorted({own, own + 1 if 100 * n >= percent * starts[own + 1] else own}):
         top = starts[k + 1] - 1
         most = 2 * top * (100 - percent) // (100 + percent)
         parts = 2 * most + 1
@@ -85,8 +79,16 @@ def signatures(one: np.ndarray, percent: int = PERCENT, frequent: np.ndarray | N
         cut = np.concatenate([[0], np.searchsorted(one, edges), [n]])
         begin, end = cut[:-1], cut[1:]
         content = mixed(mixed(sums[end] - sums[begin] + np.uint64(k + 1)) + np.arange(parts, dtype=np.uint64))
-        out.append(content[np.lexsort((content, begin - end, rare[begin] - rare[end]))[: most + 1]])
-    return np.concatenate(out)
+        empty = begin == end
+        if parts - empty.sum() > most + 1:
+            content, empty = content[~empty], empty[~empty]
+        out.append((content, (k << 25 | empty.astype(np.int64) << 24 | min(len(content) - most - 1, (1 << 24) - 1)).astype(np.uint32)))
+    return out
+
+
+def signatures(one: np.ndarray, percent: int = PERCENT) -> np.ndarray:
+    """Hashes of which any two sets at ``percent`` similarity share at least one."""
+    return np.concatenate([marks for marks, _ in parts_of(one, percent)])
 
 
 def class_names(sets: list[np.ndarray]) -> np.ndarray:
@@ -106,33 +108,53 @@ def _classes(documents: DataFrame, size: int) -> DataFrame:
     return documents.select("doc_id", "text").mapInArrow(run, "doc_id bigint, n_shingles bigint, one bigint, two bigint")
 
 
-def frequent_shingles(documents: DataFrame, total: int, size: int) -> np.ndarray:
-    """Packed bits of `TABLE`: which shingles many texts have, by a sample of the texts that their hashes choose."""
-    share = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < int(min(1.0, SAMPLE / max(1, total)) * (1 << 30))
+def _dealt(by: np.ndarray, buckets: int, *columns: np.ndarray) -> pa.RecordBatch:
+    """The rows of ``columns`` as arrays, one row for each bucket that ``by`` puts them in.
 
-    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
-            found = np.concatenate([np.empty(0, np.uint64), *shingle_sets(batch.column("text").to_pylist(), size)])
-            entry, n = np.unique((found % np.uint64(TABLE)).astype(np.int64), return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(entry), pa.array(n)], ["entry", "n"])
+    A row for each would take several times the space.
+    """
+    bucket = (by % np.uint64(buckets)).astype(np.int64)
+    order = np.argsort(bucket, kind="stable")
+    there, start = np.unique(bucket[order], return_index=True)
+    groups = [order[a:b] for a, b in zip(start, [*start[1:], len(order)])]
+    return pa.RecordBatch.from_arrays([pa.array(there), *(pa.array([c[g].tobytes() for g in groups], pa.binary()) for c in columns)], ["bucket", *"abcd"[: len(columns)]])
+
+
+def _by_bucket(dealt: DataFrame, kinds: list[type], run: Callable[..., pa.RecordBatch | None], schema: str) -> DataFrame:
+    """Applies ``run`` to each bucket's number and whole columns."""
+
+    def gather(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, bucket = [], None
+
+        def done() -> Iterator[pa.RecordBatch]:
+            columns = [np.frombuffer(b"".join(x), kind) for x, kind in zip(zip(*held), kinds)]
+            held.clear()
+            if (out := run(bucket, *columns)) is not None:
+                yield out
+
+        for batch in batches:
+            for b, *row in zip(*(x.to_pylist() for x in batch.columns)):
+                if b != bucket and held:
+                    yield from done()
+                bucket = b
+                held.append(row)
+        if held:
+            yield from done()
 
-    counts = documents.where(share).select("text").distinct().mapInArrow(run, "entry bigint, n bigint").groupBy("entry").agg(F.sum("n").alias("n"))
-    table = np.zeros(TABLE, bool)
-    table[counts.where(F.col("n") >= FREQUENT).select("entry").toPandas()["entry"].to_numpy(np.int64)] = True
-    return np.packbits(table)
+    return dealt.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(gather, schema)
 
 
-def _candidates(documents: DataFrame, total: int, size: int, percent: int, frequent: np.ndarray) -> DataFrame:
+def _candidates(documents: DataFrame, total: int, size: int, percent: int) -> DataFrame:
     """Links (a, b) between classes with a common signature, each to the smallest such; a and b are first halves of names.
 
-    A task gives each class's signatures once. They are dealt out by value in arrays, as
-    a row for each would take several times the space.
+    In the order of how many classes have a part, empty ones last, the first part that two similar sets have in common comes
+    after none but different ones in either set. So it is among the first ``most + 1`` of both (see `parts_of`), and only
+    those of them that other classes have too can be common.
     """
     buckets = max(1, total // BUCKET)
 
     def deal(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
-        known = np.unpackbits(frequent).view(bool)
         for batch in slices(batches):
             sets = [x for x in shingle_sets(batch.column("text").to_pylist(), size) if len(x)]
             names = dict(zip(class_names(sets)[:, 0].tolist(), sets))
@@ -140,39 +162,53 @@ def _candidates(documents: DataFrame, total: int, size: int, percent: int, frequ
             seen.update(new)
             if not new:
                 continue
-            signed = [signatures(names[x], percent, known) for x in new]
-            marks = np.concatenate(signed)
-            ids = np.repeat(np.array(new, np.uint64), [len(x) for x in signed])
-            bucket = (marks % np.uint64(buckets)).astype(np.int64)
-            order = np.argsort(bucket, kind="stable")
-            there, start = np.unique(bucket[order], return_index=True)
-            groups = [order[a:b] for a, b in zip(start, [*start[1:], len(order)])]
-            yield pa.RecordBatch.from_arrays([pa.array(there), pa.array([marks[g].tobytes() for g in groups]), pa.array([ids[g].tobytes() for g in groups])], ["bucket", "marks", "ids"])
-
-    def match(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, bucket = [], None
-
-        def links() -> pa.RecordBatch:
-            marks, ids = (np.frombuffer(b"".join(x), kind) for x, kind in zip(zip(*held), (np.uint64, np.int64)))
-            order = np.lexsort((ids, marks))
-            marks, ids = marks[order], ids[order]
-            new = np.concatenate([[True], marks[1:] != marks[:-1]])
-            least = ids[np.flatnonzero(new)][np.cumsum(new) - 1]
-            pairs = np.unique(np.column_stack([ids, least])[ids != least], axis=0)
-            return pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["a", "b"])
-
-        for batch in batches:
-            for b, marks, ids in zip(*(batch.column(x).to_pylist() for x in ("bucket", "marks", "ids"))):
-                if b != bucket and held:
-                    yield links()
-                    held = []
-                bucket = b
-                held.append((marks, ids))
-        if held:
-            yield links()
-
-    dealt = documents.select("text").mapInArrow(deal, "bucket bigint, marks binary, ids binary")
-    return dealt.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(match, "a bigint, b bigint").distinct()
+            found = [(x, *pair) for x in new for pair in parts_of(names[x], percent)]
+            marks = np.concatenate([x[1] for x in found])
+            ids = np.repeat(np.array([x[0] for x in found], np.uint64), [len(x[1]) for x in found])
+            # One half of a hash gives the bucket, the other is compared there. Chance matches only add candidates.
+            yield _dealt(marks >> np.uint64(32), buckets, marks.astype(np.uint32), ids, np.concatenate([x[2] for x in found]))
+
+    def count(bucket: int, marks: np.ndarray, ids: np.ndarray, about: np.ndarray) -> pa.RecordBatch | None:
+        order = np.argsort(marks, kind="stable")
+        same = np.concatenate([[False], marks[order][1:] == marks[order][:-1], [False]])
+        order = order[same[1:] | same[:-1]]
+        order = order[np.lexsort((ids[order], marks[order]))]
+        marks, ids, about = marks[order], ids[order], about[order]
+        # A class that several tasks found counts once.
+        once = np.concatenate([[True], (marks[1:] != marks[:-1]) | (ids[1:] != ids[:-1])])[: len(marks)]
+        marks, ids, about = marks[once], ids[once], about[once]
+        _, group, n = np.unique(marks, return_inverse=True, return_counts=True)
+        n = n[group]
+        shared = n > 1
+        if not shared.any():
+            return None
+        n = np.where(about >> 24 & 1, np.iinfo(np.uint32).max, n).astype(np.uint32)
+        marks = marks.astype(np.uint64) | np.uint64(bucket) << np.uint64(32)
+        return _dealt(ids[shared], buckets, marks[shared], ids[shared], about[shared], n[shared])
+
+    def choose(_: int, marks: np.ndarray, ids: np.ndarray, about: np.ndarray, n: np.ndarray) -> pa.RecordBatch | None:
+        order = np.lexsort((marks, n, about >> 25, ids))
+        marks, ids, about = marks[order], ids[order], about[order]
+        first = np.flatnonzero(np.concatenate([[True], (ids[1:] != ids[:-1]) | (about[1:] >> 25 != about[:-1] >> 25)]))
+        shared = np.diff([*first, len(ids)])
+        # One more than needed, as two parts of a set may have the same hash.
+        wanted = shared - (about[first] & ((1 << 24) - 1)).astype(np.int64) + 1
+        keep = np.arange(len(ids)) - np.repeat(first, shared) < np.repeat(wanted, shared)
+        return _dealt(mixed(marks[keep]), buckets, marks[keep], ids[keep]) if keep.any() else None
+
+    def link(_: int, marks: np.ndarray, ids: np.ndarray) -> pa.RecordBatch:
+        ids = ids.view(np.int64)
+        order = np.lexsort((ids, marks))
+        marks, ids = marks[order], ids[order]
+        new = np.concatenate([[True], marks[1:] != marks[:-1]])
+        least = ids[np.flatnonzero(new)][np.cumsum(new) - 1]
+        pairs = np.unique(np.column_stack([ids, least])[ids != least], axis=0)
+        return pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["a", "b"])
+
+    parts = documents.select("text").mapInArrow(deal, "bucket bigint, a binary, b binary, c binary")
+    shared = _by_bucket(parts, [np.uint32, np.uint64, np.uint32], count, "bucket bigint, a binary, b binary, c binary, d binary")
+    chosen = _by_bucket(shared, [np.uint64, np.uint64, np.uint32, np.uint32], choose, "bucket bigint, a binary, b binary")
+    return _by_bucket(chosen, [np.uint64, np.uint64], link, "a bigint, b bigint").distinct()
 
 
 class Tree:
@@ -299,7 +335,7 @@ def near_duplicates(documents: DataFrame, size: int = SHINGLE, percent: int = PE
     found = settled(_classes(documents, size))
     total = found.agg(F.sum("n_shingles")).first()[0] or 0
     classes = found.where("n_shingles > 0 and doc_id is not null").groupBy("one", "two").agg(F.min("doc_id").alias("id"), F.max("n_shingles").alias("n"))
-    candidates = _candidates(documents, total // 3, size, percent, frequent_shingles(documents, total, size))
+    candidates = _candidates(documents, total, size, percent)
     groups = classes.join(components(candidates).withColumnRenamed("id", "one"), "one").select(F.col("id").alias("doc_id"), "component", "n")
     sizes = groups.groupBy("component").agg(F.sum("n").alias("size"), F.count("*").alias("sets")).where("sets > 1").drop("sets")
 
