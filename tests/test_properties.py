@@ -2,7 +2,7 @@
 
 from urllib.parse import urljoin
 
-from hypothesis import HealthCheck, given, settings
+from hypothesis import HealthCheck, example, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
@@ -39,6 +39,7 @@ PATHS = st.lists(st.text(alphabet=list("ab./?#: "), max_size=12), min_size=1, ma
 
 @SETTINGS
 @given(PATHS)
+@example([" b:", "b: #", " //x", "b:?"])
 def test_link_resolution_agrees_with_urljoin(spark, refs):
     base = "https://h.example/a/b/c?q=1"
     df = spark.createDataFrame([(r,) for r in refs], "r string")

@@ -105,13 +105,14 @@ def resolve_url(base: Column | str, ref: Column | str) -> Column:
         return p.withField("path", _remove_dots(cleaned))
 
     def assemble(p: Column) -> Column:
-        r, path = p["r"], p["path"]
+        path = p["path"]
         path = F.when(path.startswith("/"), path).otherwise(F.concat(F.lit("/"), path))
         prefix = F.concat(p["b_scheme"], F.lit("://"), p["b_netloc"])
         same_scheme = (p["r_scheme"] == "") | (F.lower(p["r_scheme"]) == F.lower(p["b_scheme"]))
         relative_ok = F.lower(p["b_scheme"]).isin(*_RELATIVE_SCHEMES)
         return (
-            F.when(~same_scheme | ~relative_ok, r)
+            # A link with a scheme of its own stays as it is written.
+            F.when(~same_scheme | ~relative_ok, r0)
             .when(
                 p["r_netloc"] != "",
                 F.concat(p["b_scheme"], F.lit("://"), p["r_netloc"], p["r_path"], p["r_query"], p["r_frag"]),
