@@ -35,13 +35,17 @@ def quoted(name: str) -> Column:
 SENT_ROWS = 1_000_000
 
 
+def sent(ids: DataFrame) -> DataFrame:
+    """A settled table of ids, marked to go to every task that joins it if it has at most `SENT_ROWS` rows."""
+    return F.broadcast(ids) if ids.limit(SENT_ROWS + 1).count() <= SENT_ROWS else ids
+
+
 def join_ids(df: DataFrame, ids: DataFrame, on: str, how: str = "inner") -> DataFrame:
     """``df`` joined with a table of ids, which goes to every task if it has at most `SENT_ROWS` rows.
 
     Wide rows of ``df`` then stay where they are. A longer table is joined by shuffling both.
     """
-    ids = settled(ids)
-    return df.join(F.broadcast(ids) if ids.limit(SENT_ROWS + 1).count() <= SENT_ROWS else ids, on, how)
+    return df.join(sent(settled(ids)), on, how)
 
 
 def slices(batches: Iterable[pa.RecordBatch], column: str = "text", limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:

@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitrina.llm.common import join_ids, settled, slices
+from vitrina.llm.common import sent, settled, slices
 from vitrina.llm.components import components
 from vitrina.llm.words import mixed, words
 from vitrina.plans.base import table
@@ -33,6 +33,8 @@ SHINGLE = 4
 PERCENT = 85
 #: Parts of sets that a task counts at once, about.
 BUCKET = 2_000_000
+#: Most size ranges that `parts_of` can write down.
+RANGES = 128
 #: Shingles of the sets that a task compares with each other at once, about.
 BLOCK = 2_000_000
 LEAF = 32
@@ -61,10 +63,15 @@ def size_ranges(n: int, percent: int = PERCENT) -> list[int]:
     return out
 
 
+def differences(top: int, percent: int) -> int:
+    """In how many shingles two similar sets of up to ``top`` differ at the utmost."""
+    return 2 * top * (100 - percent) // (100 + percent)
+
+
 def parts_of(one: np.ndarray, percent: int = PERCENT) -> list[tuple[np.ndarray, np.ndarray]]:
     """Hashes of a set's parts, and what `_candidates` needs to know of each, for each size range with similar sets.
 
-    Sets up to ``top`` shingles differ in ``most`` at the utmost, and so do their parts. The second array holds the
+    Similar sets of a range differ in ``most`` shingles at the utmost, and so do their parts. The second array holds the
     range, whether the part is empty, and how many parts there are beyond ``most + 1``. Empty parts are left out
     where the others are enough to have one in common with every similar set.
     """
@@ -72,8 +79,7 @@ def parts_of(one: np.ndarray, percent: int = PERCENT) -> list[tuple[np.ndarray,
     own = int(np.searchsorted(starts, n, "right")) - 1
     sums = np.concatenate([[np.uint64(0)], np.cumsum(mixed(one + np.uint64(1)))])
     for k in sorted({own, own + 1 if 100 * n >= percent * starts[own + 1] else own}):
-        top = starts[k + 1] - 1
-        most = 2 * top * (100 - percent) // (100 + percent)
+        most = differences(starts[k + 1] - 1, percent)
         parts = 2 * most + 1
         edges = np.arange(1, parts, dtype=np.uint64) * np.uint64(((1 << 64) - 1) // parts)
         cut = np.concatenate([[0], np.searchsorted(one, edges), [n]])
@@ -108,12 +114,25 @@ def _classes(documents: DataFrame, size: int) -> DataFrame:
     return documents.select("doc_id", "text").mapInArrow(run, "doc_id bigint, n_shingles bigint, one bigint, two bigint")
 
 
-def _dealt(by: np.ndarray, buckets: int, *columns: np.ndarray) -> pa.RecordBatch:
-    """The rows of ``columns`` as arrays, one row for each bucket that ``by`` puts them in.
+def parts_by_range(found: DataFrame, percent: int) -> np.ndarray:
+    """About how many parts there are in each size range; ``found`` has n_shingles of each document."""
+    starts = size_ranges(found.agg(F.max("n_shingles")).first()[0] or 0, percent)
+    own = F.size(F.filter(F.array(*map(F.lit, starts)), lambda x: x <= F.col("n_shingles"))) - 1
+    sets, parts = np.zeros(len(starts), np.int64), np.zeros(RANGES, np.int64)
+    for k, n in found.where("n_shingles > 0").groupBy(own).count().collect():
+        sets[k] = n
+    for k, top in enumerate(starts[1:]):
+        # Sets at the upper end of a range have parts in the next one, too.
+        parts[k] = sets[max(0, k - 1) : k + 1].sum() * (2 * differences(top - 1, percent) + 1)
+    return parts
+
+
+def _dealt(bucket: np.ndarray, *columns: np.ndarray) -> pa.RecordBatch:
+    """The rows of ``columns`` as arrays, one row for each bucket.
 
     A row for each would take several times the space.
     """
-    bucket = (by % np.uint64(buckets)).astype(np.int64)
+    bucket = bucket.astype(np.int64)
     order = np.argsort(bucket, kind="stable")
     there, start = np.unique(bucket[order], return_index=True)
     groups = [order[a:b] for a, b in zip(start, [*start[1:], len(order)])]
@@ -144,14 +163,19 @@ def _by_bucket(dealt: DataFrame, kinds: list[type], run: Callable[..., pa.Record
     return dealt.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(gather, schema)
 
 
-def _candidates(documents: DataFrame, total: int, size: int, percent: int) -> DataFrame:
+def _candidates(documents: DataFrame, total: int | np.ndarray, size: int, percent: int) -> DataFrame:
     """Links (a, b) between classes with a common signature, each to the smallest such; a and b are first halves of names.
 
     In the order of how many classes have a part, empty ones last, the first part that two similar sets have in common comes
     after none but different ones in either set. So it is among the first ``most + 1`` of both (see `parts_of`), and only
     those of them that other classes have too can be common.
+
+    ``total`` is the number of parts in each size range, or in any at most. Only parts of one range are compared, so each
+    range has buckets of its own. A set's parts then go to few of them however large the corpus is, and its name and the
+    like, written beside each part, take little space there.
     """
-    buckets = max(1, total // BUCKET)
+    first_bucket = np.cumsum([0, *(1 + np.broadcast_to(total, RANGES) // BUCKET)])
+    buckets = np.uint64(first_bucket[-1])
 
     def deal(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
@@ -163,10 +187,11 @@ def _candidates(documents: DataFrame, total: int, size: int, percent: int) -> Da
             if not new:
                 continue
             found = [(x, *pair) for x in new for pair in parts_of(names[x], percent)]
-            marks = np.concatenate([x[1] for x in found])
+            marks, about = (np.concatenate([x[i] for x in found]) for i in (1, 2))
             ids = np.repeat(np.array([x[0] for x in found], np.uint64), [len(x[1]) for x in found])
             # One half of a hash gives the bucket, the other is compared there. Chance matches only add candidates.
-            yield _dealt(marks >> np.uint64(32), buckets, marks.astype(np.uint32), ids, np.concatenate([x[2] for x in found]))
+            start, end = (first_bucket[(about >> 25) + i].astype(np.uint64) for i in (0, 1))
+            yield _dealt(start + (marks >> np.uint64(32)) % (end - start), marks.astype(np.uint32), ids, about)
 
     def count(bucket: int, marks: np.ndarray, ids: np.ndarray, about: np.ndarray) -> pa.RecordBatch | None:
         order = np.argsort(marks, kind="stable")
@@ -184,7 +209,7 @@ def _candidates(documents: DataFrame, total: int, size: int, percent: int) -> Da
             return None
         n = np.where(about >> 24 & 1, np.iinfo(np.uint32).max, n).astype(np.uint32)
         marks = marks.astype(np.uint64) | np.uint64(bucket) << np.uint64(32)
-        return _dealt(ids[shared], buckets, marks[shared], ids[shared], about[shared], n[shared])
+        return _dealt(ids[shared] % buckets, marks[shared], ids[shared], about[shared], n[shared])
 
     def choose(_: int, marks: np.ndarray, ids: np.ndarray, about: np.ndarray, n: np.ndarray) -> pa.RecordBatch | None:
         order = np.lexsort((marks, n, about >> 25, ids))
@@ -194,7 +219,7 @@ def _candidates(documents: DataFrame, total: int, size: int, percent: int) -> Da
         # One more than needed, as two parts of a set may have the same hash.
         wanted = shared - (about[first] & ((1 << 24) - 1)).astype(np.int64) + 1
         keep = np.arange(len(ids)) - np.repeat(first, shared) < np.repeat(wanted, shared)
-        return _dealt(mixed(marks[keep]), buckets, marks[keep], ids[keep]) if keep.any() else None
+        return _dealt(mixed(marks[keep]) % buckets, marks[keep], ids[keep]) if keep.any() else None
 
     def link(_: int, marks: np.ndarray, ids: np.ndarray) -> pa.RecordBatch:
         ids = ids.view(np.int64)
@@ -333,9 +358,8 @@ def near_duplicates(documents: DataFrame, size: int = SHINGLE, percent: int = PE
     documents of equal sets is ever written out.
     """
     found = settled(_classes(documents, size))
-    total = found.agg(F.sum("n_shingles")).first()[0] or 0
     classes = found.where("n_shingles > 0 and doc_id is not null").groupBy("one", "two").agg(F.min("doc_id").alias("id"), F.max("n_shingles").alias("n"))
-    candidates = _candidates(documents, total, size, percent)
+    candidates = _candidates(documents, parts_by_range(found, percent), size, percent)
     groups = classes.join(components(candidates).withColumnRenamed("id", "one"), "one").select(F.col("id").alias("doc_id"), "component", "n")
     sizes = groups.groupBy("component").agg(F.sum("n").alias("size"), F.count("*").alias("sets")).where("sets > 1").drop("sets")
 
@@ -345,10 +369,15 @@ def near_duplicates(documents: DataFrame, size: int = SHINGLE, percent: int = PE
             names = ["doc_id", "component", "size"]
             yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in names), pa.array([x.tobytes() for x in sets], pa.binary())], ["id", *names[1:], "shingles"])
 
-    texts = join_ids(documents.select("doc_id", "text"), groups.drop("n").join(sizes, "component"), "doc_id").select("doc_id", "component", "size", "text")
-    sets = texts.mapInArrow(cut, "id bigint, component bigint, size bigint, shingles binary")
-    small = sets.where(F.col("size") <= BLOCK).select("component", "id", "shingles").groupBy("component").applyInArrow(_compare(percent), "a bigint, b bigint")
-    links = small.unionByName(_large_links(sets.where(F.col("size") > BLOCK), percent))
+    def sets_of(chosen: DataFrame) -> DataFrame:
+        texts = documents.select("doc_id", "text").join(sent(chosen), "doc_id").select("doc_id", "component", "size", "text")
+        return texts.mapInArrow(cut, "id bigint, component bigint, size bigint, shingles binary").select("component", "id", "shingles")
+
+    placed = settled(groups.drop("n").join(sizes, "component"))
+    links = sets_of(placed.where(F.col("size") <= BLOCK)).groupBy("component").applyInArrow(_compare(percent), "a bigint, b bigint")
+    large = placed.where(F.col("size") > BLOCK)
+    if not large.isEmpty():
+        links = links.unionByName(_large_links(sets_of(large), percent))
     names = classes.join(components(links), "id", "left").select("one", "two", F.coalesce("component", "id").alias("component_id"))
     return found.join(names, ["one", "two"], "left").select("doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"))
 
