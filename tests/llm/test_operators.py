@@ -133,6 +133,14 @@ def test_word_ids_equal_those_of_whole_texts():
         assert np.frombuffer(encode(text), "<u4").tolist() == encoder(tokenizer_json()).tokenizer.encode(text, add_special_tokens=False).ids
 
 
+@pytest.mark.parametrize("word", ["schön", "später", "über", "été", "мир", "вода"])
+def test_words_of_letters_need_no_whole_tokenizer(word):
+    own = tokens.WordEncoder(tokenizer_json())
+    ids = own.tokenizer.encode(word, add_special_tokens=False).ids
+    own.tokenizer = None
+    assert np.frombuffer(own.encode(word), "<u4").tolist() == ids
+
+
 def test_random_texts_have_the_ids_of_the_tokenizer(monkeypatch):
     """Made-up texts, mostly of characters that change when lowered or that accents join; few words are kept."""
     monkeypatch.setattr(tokens, "KEPT_WORDS", 50)

@@ -40,11 +40,12 @@ class WordEncoder(dict):
         self.ignores_case = normalizer is not None and normalizer.normalize_str("A") == "a"
         #: How the model sees the bytes of letters, for words that reach it in one piece.
         self.letters: dict[int, str] = {}
-        for letter in map(chr, [*range(97, 123), *range(0x100, 0x140), *range(0xDF, 0x530, 0x40)]):
+        for letter in map(chr, [*range(97, 123), *range(0xDF, 0x140), *range(0x430, 0x460), *range(0xDF, 0x530, 0x40)]):
             small = letter.lower()
             pieces = [] if cutter is None else cutter.pre_tokenize_str(small)
             if len(pieces) == 1 and len(pieces[0][0]) == len(small.encode()) and (normalizer is None or normalizer.normalize_str(letter) in (letter, small)):
                 self.letters |= dict(zip(small.encode(), pieces[0][0]))
+        self.known_bytes = bytes(self.letters)
         self.marks = "".join(x for x in ".,;:!?" if cutter is not None and len(cutter.pre_tokenize_str("a" + x)) == 2).encode()
 
     def ends_in_letter(self, word: bytes) -> bool:
@@ -56,18 +57,21 @@ class WordEncoder(dict):
         if (known := self.earlier.get(word)) is not None:
             self[word] = known
             return known
-        stem = word.rstrip(self.marks)
-        marks = word[len(stem) :] if len(stem) < len(word) and self.ends_in_letter(stem) else b""
-        stem = word[: len(word) - len(marks)]
-        stem = stem.lower() if self.ignores_case else stem  # of bytes, this changes A-Z alone
-        if stem != word:
-            ids = self[word] = self[stem] + (self[marks] if marks else b"")
-            return ids
-        text = word.decode()
-        if text.isalpha() and text == text.lower() and is_normalized("NFC", text) and self.letters.keys() >= set(word):
-            found = [token.id for token in self.model.tokenize("".join(map(self.letters.__getitem__, word)))]
+        one_piece = word.isalpha() and word.islower()  # of bytes, this is true of a-z alone
+        if not one_piece:
+            stem = word.rstrip(self.marks)
+            marks = word[len(stem) :] if len(stem) < len(word) and self.ends_in_letter(stem) else b""
+            stem = word[: len(word) - len(marks)]
+            stem = stem.lower() if self.ignores_case else stem  # of bytes, this changes A-Z alone
+            if stem != word:
+                ids = self[word] = self[stem] + (self[marks] if marks else b"")
+                return ids
+            text = word.decode()
+            one_piece = text.isalpha() and text == text.lower() and is_normalized("NFC", text)
+        if one_piece and not word.translate(None, self.known_bytes):
+            found = [token.id for token in self.model.tokenize(word.decode("latin-1").translate(self.letters))]
         else:
-            found = self.tokenizer.encode(text, add_special_tokens=False).ids
+            found = self.tokenizer.encode(word.decode(), add_special_tokens=False).ids
         ids = self[word] = pack(f"<{len(found)}I", *found)
         return ids
 
