@@ -87,6 +87,16 @@ def test_a_passage_of_two_texts_makes_no_candidates(spark):
     assert jaccard_join._candidates(docs, sum(len(shingles(x)) for x in texts), 4, 85).count() < 5
 
 
+def test_names_are_written_once_for_all_parts_in_a_bucket():
+    ids, buckets = np.repeat(np.arange(10, dtype=np.uint64), 1000), np.arange(10_000) % 3
+    found = jaccard_join._dealt(buckets, np.arange(10_000, dtype=np.uint32), alike=(ids,))
+    assert found.nbytes < 5 * 10_000
+    for bucket, marks, lengths, names in zip(*(x.to_pylist() for x in found.columns)):
+        marks = np.frombuffer(marks, np.uint32)
+        assert marks.tolist() == np.flatnonzero(buckets == bucket).tolist()
+        assert np.repeat(np.frombuffer(names, np.uint64), np.frombuffer(lengths, np.uint32)).tolist() == ids[marks].tolist()
+
+
 def test_similar_sets_share_a_signature():
     r = np.random.default_rng(5)
     for n in [*range(1, 60), 200, 1000]:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from vitrina.session import checkpoint_root
 
 #: Text that a Python task holds at once, besides a single longer text.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
 
 
 def settled(df: DataFrame) -> DataFrame:

@@ -127,16 +127,26 @@ def parts_by_range(found: DataFrame, percent: int) -> np.ndarray:
     return parts
 
 
-def _dealt(bucket: np.ndarray, *columns: np.ndarray) -> pa.RecordBatch:
+def _dealt(bucket: np.ndarray, *columns: np.ndarray, alike: tuple[np.ndarray, ...] = ()) -> pa.RecordBatch:
     """The rows of ``columns`` as arrays, one row for each bucket.
 
-    A row for each would take several times the space.
+    A row for each would take several times the space. Columns in ``alike`` have long runs of equal values; they
+    come last and once for each run, after a column of the runs' lengths.
     """
-    bucket = bucket.astype(np.int64)
-    order = np.argsort(bucket, kind="stable")
-    there, start = np.unique(bucket[order], return_index=True)
-    groups = [order[a:b] for a, b in zip(start, [*start[1:], len(order)])]
-    return pa.RecordBatch.from_arrays([pa.array(there), *(pa.array([c[g].tobytes() for g in groups], pa.binary()) for c in columns)], ["bucket", *"abcd"[: len(columns)]])
+    order = np.argsort(bucket.astype(np.int64), kind="stable")
+    there, start = np.unique(bucket[order].astype(np.int64), return_index=True)
+    out = [(c[order], start) for c in columns]
+    if alike:
+        alike = tuple(c[order] for c in alike)
+        new = np.zeros(len(order), bool)
+        new[start] = True
+        for c in alike:
+            new[1:] |= c[1:] != c[:-1]
+        first = np.flatnonzero(new)
+        lengths = np.diff(first, append=len(order)).astype(np.uint32)
+        out += [(c, np.searchsorted(first, start)) for c in (lengths, *(c[first] for c in alike))]
+    arrays = [pa.array([c[a:b].tobytes() for a, b in zip(at, [*at[1:], len(c)])], pa.binary()) for c, at in out]
+    return pa.RecordBatch.from_arrays([pa.array(there), *arrays], ["bucket", *"abcd"[: len(arrays)]])
 
 
 def _by_bucket(dealt: DataFrame, kinds: list[type], run: Callable[..., pa.RecordBatch | None], schema: str) -> DataFrame:
@@ -152,11 +162,13 @@ def _by_bucket(dealt: DataFrame, kinds: list[type], run: Callable[..., pa.Record
                 yield out
 
         for batch in batches:
-            for b, *row in zip(*(x.to_pylist() for x in batch.columns)):
+            for i, b in enumerate(batch.column(0).to_pylist()):
                 if b != bucket and held:
                     yield from done()
                 bucket = b
-                held.append(row)
+                held.append([x[i].as_py() for x in batch.columns[1:]])
+            # Else it would stay until the next one is there.
+            del batch
         if held:
             yield from done()
 
@@ -172,7 +184,7 @@ def _candidates(documents: DataFrame, total: int | np.ndarray, size: int, percen
 
     ``total`` is the number of parts in each size range, or in any at most. Only parts of one range are compared, so each
     range has buckets of its own. A set's parts then go to few of them however large the corpus is, and its name and the
-    like, written beside each part, take little space there.
+    like, written once in each, take little space there.
     """
     first_bucket = np.cumsum([0, *(1 + np.broadcast_to(total, RANGES) // BUCKET)])
     buckets = np.uint64(first_bucket[-1])
@@ -191,13 +203,16 @@ def _candidates(documents: DataFrame, total: int | np.ndarray, size: int, percen
             ids = np.repeat(np.array([x[0] for x in found], np.uint64), [len(x[1]) for x in found])
             # One half of a hash gives the bucket, the other is compared there. Chance matches only add candidates.
             start, end = (first_bucket[(about >> 25) + i].astype(np.uint64) for i in (0, 1))
-            yield _dealt(start + (marks >> np.uint64(32)) % (end - start), marks.astype(np.uint32), ids, about)
+            yield _dealt(start + (marks >> np.uint64(32)) % (end - start), marks.astype(np.uint32), alike=(ids, about))
 
-    def count(bucket: int, marks: np.ndarray, ids: np.ndarray, about: np.ndarray) -> pa.RecordBatch | None:
+    def count(bucket: int, marks: np.ndarray, lengths: np.ndarray, ids: np.ndarray, about: np.ndarray) -> pa.RecordBatch | None:
         order = np.argsort(marks, kind="stable")
-        same = np.concatenate([[False], marks[order][1:] == marks[order][:-1], [False]])
+        ordered = marks[order]
+        same = np.concatenate([[False], ordered[1:] == ordered[:-1], [False]])
         order = order[same[1:] | same[:-1]]
-        order = order[np.lexsort((ids[order], marks[order]))]
+        run = np.repeat(np.arange(len(ids), dtype=np.uint32), lengths)[order]
+        marks, ids, about = marks[order], ids[run], about[run]
+        order = np.lexsort((ids, marks))
         marks, ids, about = marks[order], ids[order], about[order]
         # A class that several tasks found counts once.
         once = np.concatenate([[True], (marks[1:] != marks[:-1]) | (ids[1:] != ids[:-1])])[: len(marks)]
@@ -230,8 +245,8 @@ def _candidates(documents: DataFrame, total: int | np.ndarray, size: int, percen
         pairs = np.unique(np.column_stack([ids, least])[ids != least], axis=0)
         return pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["a", "b"])
 
-    parts = documents.select("text").mapInArrow(deal, "bucket bigint, a binary, b binary, c binary")
-    shared = _by_bucket(parts, [np.uint32, np.uint64, np.uint32], count, "bucket bigint, a binary, b binary, c binary, d binary")
+    parts = documents.select("text").mapInArrow(deal, "bucket bigint, a binary, b binary, c binary, d binary")
+    shared = _by_bucket(parts, [np.uint32, np.uint32, np.uint64, np.uint32], count, "bucket bigint, a binary, b binary, c binary, d binary")
     chosen = _by_bucket(shared, [np.uint64, np.uint64, np.uint32, np.uint32], choose, "bucket bigint, a binary, b binary")
     return _by_bucket(chosen, [np.uint64, np.uint64], link, "a bigint, b bigint").distinct()
 

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vitrina.llm.common import settled, slices
-from vitrina.llm.tokens import encoder, tokenizer_json
+from vitrina.llm.tokens import WordEncoder, tokenizer_json
 from vitrina.plans.base import table
 
 CAPACITY = 2048
@@ -107,7 +107,8 @@ def cut(documents: DataFrame, tokenizer: bytes, capacity: int = CAPACITY, end_id
     """
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, end = encoder(tokenizer).encode, np.array([end_id], "<u4").tobytes()
+        # It is of this task alone: later steps get the worker without the words and the vocabulary.
+        encode, end = WordEncoder(tokenizer).encode, np.array([end_id], "<u4").tobytes()
         for batch in slices(batches):
             rows = []
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist()):
