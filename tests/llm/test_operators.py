@@ -139,11 +139,11 @@ def fewest(lengths: list[int], capacity: int) -> int:
 def test_word_ids_equal_those_of_whole_texts():
     """Made-up texts with capitals, marks, accents and white space of several kinds."""
     encode = encoder(tokenizer_json()).encode
-    for text in ("", "Ab, ab ab. AB?! a... $,. x,y", "It's IT'S don't,.", "É, ÉA. İstanbul! ΟΔΟΣ. A\u0301, ½, x²; ʰ. ǅ!", "a\x0bb\x1cC,\u0085d\xa0e. 7, 12.5;"):
+    for text in ("", "Ab, ab ab. AB?! a... $,. x,y", "It's IT'S don't,.", "É, ÉA. İstanbul! ΟΔΟΣ. A\u0301, ½, x²; ʰ. ǅ!", "a\x0bb\x1cC,\u0085d\xa0e. 7, 12.5;", "A <|ENDOFTEXT|>, B<|endoftext|>."):
         assert np.frombuffer(encode(text), "<u4").tolist() == encoder(tokenizer_json()).tokenizer.encode(text, add_special_tokens=False).ids
 
 
-@pytest.mark.parametrize("word", ["schön", "später", "über", "été", "мир", "вода"])
+@pytest.mark.parametrize("word", ["schön", "später", "über", "été", "мир", "вода", "Ñandú", "ÉTÉ"])
 def test_words_of_letters_need_no_whole_tokenizer(word):
     own = tokens.WordEncoder(tokenizer_json())
     ids = own.tokenizer.encode(word, add_special_tokens=False).ids
@@ -151,6 +151,14 @@ def test_words_of_letters_need_no_whole_tokenizer(word):
     assert np.frombuffer(own.encode(word), "<u4").tolist() == ids
 
 
+def test_any_marks_after_a_known_word_need_no_tokenizer():
+    own = tokens.WordEncoder(tokenizer_json())
+    ids = own.tokenizer.encode("Later.*** later$$$", add_special_tokens=False).ids
+    own.encode("later .*** $$$")
+    own.tokenizer = None
+    assert np.frombuffer(own.encode("Later.*** later$$$"), "<u4").tolist() == ids
+
+
 def test_random_texts_have_the_ids_of_the_tokenizer(monkeypatch):
     """Made-up texts, mostly of characters that change when lowered or that accents join; few words are kept."""
     monkeypatch.setattr(tokens, "KEPT_WORDS", 50)

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import os
-from struct import pack
+from string import punctuation
+from struct import Struct
 from unicodedata import is_normalized
 
 #: Words whose ids a worker keeps twice over at most, in about 80 MB: the latest ones and those before.
 KEPT_WORDS = 200_000
 _ENCODERS: dict[bytes, "WordEncoder"] = {}
+_PACKERS = [Struct(f"<{n}I").pack for n in range(64)]
 
 
 def tokenizer_json(folder: str | None = None, name: str = "word_bpe_49k.json") -> bytes:
@@ -46,41 +48,68 @@ class WordEncoder(dict):
             if len(pieces) == 1 and len(pieces[0][0]) == len(small.encode()) and (normalizer is None or normalizer.normalize_str(letter) in (letter, small)):
                 self.letters |= dict(zip(small.encode(), pieces[0][0]))
         self.known_bytes = bytes(self.letters)
-        self.marks = "".join(x for x in ".,;:!?" if cutter is not None and len(cutter.pre_tokenize_str("a" + x)) == 2).encode()
+        #: Whether the model sees the letters a-z as they are.
+        self.plain = all(self.letters.get(x) == chr(x) for x in range(97, 123))
+        #: Tokens that are found in texts as they are written, before anything is lowered or parted.
+        self.added = [str(token.content).encode() for token in self.tokenizer.get_added_tokens_decoder().values()]
+        apart = [x for x in punctuation if x != "'" and not any(x.encode() in token for token in self.added)]
+        self.marks = "".join(x for x in apart if cutter is not None and len(cutter.pre_tokenize_str("a" + x)) == 2).encode()
 
     def ends_in_letter(self, word: bytes) -> bool:
         """Whether the tokenizer sees a letter at the word's end; some capitals end in an accent when lowered."""
+        if word[-1:].isalpha():  # of bytes, this is true of A-Z and a-z alone
+            return True
         last = word.decode()[-1:]
-        return last.isalpha() and (last.isascii() or self.tokenizer.normalizer is None or self.tokenizer.normalizer.normalize_str(last)[-1:].isalpha())
+        return last.isalpha() and (self.tokenizer.normalizer is None or self.tokenizer.normalizer.normalize_str(last)[-1:].isalpha())
+
+    def lowered(self, text: bytes) -> bytes:
+        """``text`` with a-z for A-Z if that changes none of its tokens."""
+        small = text.lower() if self.ignores_case else text
+        return text if any(token in small for token in self.added) else small
 
     def __missing__(self, word: bytes) -> bytes:
-        if (known := self.earlier.get(word)) is not None:
-            self[word] = known
-            return known
-        one_piece = word.isalpha() and word.islower()  # of bytes, this is true of a-z alone
-        if not one_piece:
-            stem = word.rstrip(self.marks)
-            marks = word[len(stem) :] if len(stem) < len(word) and self.ends_in_letter(stem) else b""
-            stem = word[: len(word) - len(marks)]
-            stem = stem.lower() if self.ignores_case else stem  # of bytes, this changes A-Z alone
-            if stem != word:
-                ids = self[word] = self[stem] + (self[marks] if marks else b"")
-                return ids
-            text = word.decode()
-            one_piece = text.isalpha() and text == text.lower() and is_normalized("NFC", text)
-        if one_piece and not word.translate(None, self.known_bytes):
-            found = [token.id for token in self.model.tokenize(word.decode("latin-1").translate(self.letters))]
-        else:
-            found = self.tokenizer.encode(word.decode(), add_special_tokens=False).ids
-        ids = self[word] = pack(f"<{len(found)}I", *found)
+        ids = self.earlier.get(word)
+        if ids is None:
+            if self.plain and word.isalpha() and word.islower():
+                ids = self.modelled(word.decode())
+            else:
+                stem = word.rstrip(self.marks)
+                if stem and len(stem) < len(word) and self.ends_in_letter(stem):
+                    known = stem in self
+                    ids = self[stem] + self[word[len(stem) :]]
+                    if not known:  # most such words don't come again
+                        return ids
+                else:
+                    ids = self.other(word)
+        self[word] = ids
         return ids
 
+    def modelled(self, piece: str) -> bytes:
+        """The ids of a piece, written as the model sees it."""
+        found = [token.id for token in self.model.tokenize(piece)]
+        return _PACKERS[len(found)](*found) if len(found) < len(_PACKERS) else Struct(f"<{len(found)}I").pack(*found)
+
+    def other(self, word: bytes) -> bytes:
+        """The ids of a word that may have capitals, letters outside ASCII and anything else."""
+        small = self.lowered(word)
+        if small != word:
+            return self[small]
+        text = word.decode()
+        if text.isalpha() and is_normalized("NFC", text):
+            # Letter by letter, as the tokenizer does it; Python lowers a sigma at a word's end in its own way.
+            seen = "".join(map(str.lower, text)) if self.ignores_case else text
+            letters = seen.encode()
+            if seen.isalpha() and seen.islower() and not letters.translate(None, self.known_bytes):
+                return self.modelled(letters.decode("latin-1").translate(self.letters))
+        found = self.tokenizer.encode(text, add_special_tokens=False).ids
+        return Struct(f"<{len(found)}I").pack(*found)
+
     def encode(self, text: str | None) -> bytes:
         """The ids of a text; None counts as empty."""
         if len(self) > KEPT_WORDS:
             self.earlier = dict(self)
             self.clear()
-        return b"".join(map(self.__getitem__, (text or "").encode().split()))
+        return b"".join(map(self.__getitem__, self.lowered((text or "").encode()).split()))
 
 
 def encoder(definition: bytes) -> WordEncoder:
