@@ -7,6 +7,8 @@ import pytest
 
 from tests import plain_reading as R
 from tests.conftest import data_dir, parsed_cards
+from vitrina.functions.html import with_page_tree
+from vitrina.operators.pages import with_cards
 from vitrina.plans import pages
 
 SCALES = ["sf0.01", "odd"]
@@ -199,3 +201,12 @@ def test_rendered_capture_queue(spark, scale_pages):
                 expected.add((url, c["capture_id"]))
     got = {(r["url"], r["capture_id"]) for r in pages.rendered_capture_queue(spark, data_dir(scale)).collect()}
     assert got == expected
+
+
+def test_a_filter_on_cards_does_not_search_them_again(spark):
+    """Made-up page; pushed below the search, a filter would repeat it for every element."""
+    page = spark.createDataFrame([(1, "<div class='x'>a</div>" * 3)], "capture_id bigint, html string")
+    empty = with_cards(with_page_tree(page)).filter("coalesce(size(card_texts), 0) = 0")
+    plan = empty._jdf.queryExecution().optimizedPlan().toString()
+    assert not [line for line in plan.split("\n") if "Filter" in line.split("(")[0] and "lambda" in line]
+    assert [r["capture_id"] for r in empty.collect()] == [1]
